@@ -106,22 +106,28 @@ _RE = (r'^(\S+) (\S+) (\S+) \[([^\]]+)\] "(?:(\w+) (\S+)(?: HTTP/([\d.]+))?|(.*?
        r'(\d+|-) (\d+|-) "((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"$')
 
 
-def _g(i: int) -> str:
-    return f"nullif(regexp_extract(message, '{_RE}', {i}), '')"
+_NAMES = ["clientip", "ident", "auth", "tstext", "verb", "request", "httpversion", "rawrequest",
+          "response", "bytes", "referrer", "agent"]
+_NAME_LIST = "[" + ", ".join(f"'{n}'" for n in _NAMES) + "]"
+
+
+def _g(name: str) -> str:
+    return f"CASE WHEN ok THEN nullif(g.{name}, '') END"
 
 
 PARSED_LOG_SQL = f"""
 SELECT host, path, line_no,
-  CASE WHEN ok THEN {_g(1)} END AS clientip, CASE WHEN ok THEN {_g(2)} END AS ident,
-  CASE WHEN ok THEN {_g(3)} END AS auth,
-  CASE WHEN ok THEN try_strptime({_g(4)}, '%d/%b/%Y:%H:%M:%S %z') END AS ts,
-  CASE WHEN ok THEN {_g(5)} END AS verb, CASE WHEN ok THEN {_g(6)} END AS request,
-  CASE WHEN ok THEN {_g(7)} END AS httpversion, CASE WHEN ok THEN {_g(8)} END AS rawrequest,
-  CASE WHEN ok THEN TRY_CAST(nullif({_g(9)}, '-') AS INTEGER) END AS response,
-  CASE WHEN ok THEN TRY_CAST(nullif({_g(10)}, '-') AS BIGINT) END AS bytes,
-  CASE WHEN ok THEN {_g(11)} END AS referrer, CASE WHEN ok THEN {_g(12)} END AS agent,
+  {_g('clientip')} AS clientip, {_g('ident')} AS ident, {_g('auth')} AS auth,
+  CASE WHEN ok THEN try_strptime(nullif(g.tstext, ''), '%d/%b/%Y:%H:%M:%S %z') END AS ts,
+  {_g('verb')} AS verb, {_g('request')} AS request, {_g('httpversion')} AS httpversion,
+  {_g('rawrequest')} AS rawrequest,
+  CASE WHEN ok THEN TRY_CAST(nullif(nullif(g.response, ''), '-') AS INTEGER) END AS response,
+  CASE WHEN ok THEN TRY_CAST(nullif(nullif(g.bytes, ''), '-') AS BIGINT) END AS bytes,
+  {_g('referrer')} AS referrer, {_g('agent')} AS agent,
   ok AS parse_ok
-FROM (SELECT *, coalesce(regexp_matches(message, '{_RE}'), false) AS ok FROM access_lines)
+FROM (SELECT host, path, line_no, coalesce(regexp_matches(message, '{_RE}'), false) AS ok,
+             regexp_extract(message, '{_RE}', {_NAME_LIST}) AS g
+      FROM access_lines)
 """
 
 URL_PATH_COUNTS_SQL = f"""

@@ -203,7 +203,8 @@ SELECT add_time::DATE AS day, count(DISTINCT user_id) AS buyers FROM shop_orders
 
 KPI_MESSAGE_SQL = f"""
 SELECT CAST(NULL AS VARCHAR) AS key,
-       CAST(json_object('mem_total_nums', mem_total_nums, 'mem_order_nums', mem_order_nums,
-                        'order_nums', order_nums, 'buy_rate', buy_rate, 'current_dt', current_dt) AS VARCHAR) AS value
+       '{{"mem_total_nums":' || mem_total_nums || ',"mem_order_nums":' || mem_order_nums
+       || ',"order_nums":' || order_nums || ',"buy_rate":' || coalesce(CAST(buy_rate AS VARCHAR), 'null')
+       || ',"current_dt":"' || current_dt || '"}}' AS value
 FROM ({BUY_RATE_SQL})
 """
