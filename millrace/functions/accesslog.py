@@ -3,7 +3,12 @@
 The pattern below is the combined access-log layout (client, ident, auth, [time],
 "request", status, bytes, "referrer", "agent"). A request line is either
 ``VERB TARGET[ HTTP/version]`` or any other quoted text, kept as ``rawrequest``.
-Every field is a built-in ``regexp_extract`` on the JVM; the whole message must match.
+The whole message must match.
+
+Parsing is two regex passes per line on the JVM: a match test, and one
+``regexp_replace`` that rewrites the line into its twelve groups joined by a
+control character, which ``split`` then cuts apart. A row whose fields contain that
+character falls back to one ``regexp_extract`` per field, so the result is exact.
 """
 
 from __future__ import annotations
@@ -12,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import parse_log_time
+from millrace.operators.relational import compute_once
 
 # Combined access-log line; twelve groups in the order of ACCESS_FIELDS.
 COMBINED_LOG_PATTERN = (
@@ -26,37 +32,54 @@ ACCESS_FIELDS = ["clientip", "ident", "auth", "timestamp", "verb", "request", "h
 PARSED_COLUMNS = ["clientip", "ident", "auth", "ts", "verb", "request", "httpversion",
                   "rawrequest", "response", "bytes", "referrer", "agent", "parse_ok"]
 
+GROUP_SEP = "\u0001"
+_REWRITE = GROUP_SEP.join(f"${i}" for i in range(1, len(ACCESS_FIELDS) + 1))
 
-def _group(message: Column, idx: int) -> Column:
-    text = F.regexp_extract(message, COMBINED_LOG_PATTERN, idx)
-    return F.when(text != F.lit(""), text)
 
+def _match(m: Column) -> Column:
+    return F.coalesce(m.rlike(COMBINED_LOG_PATTERN), F.lit(False))
 
-def access_fields(message: Column | str) -> list[Column]:
-    """Typed columns for one message, in ``PARSED_COLUMNS`` order.
 
-    Unmatched or empty groups, and ``-`` for status or bytes, give NULL; a line that
-    does not match has every field NULL and ``parse_ok`` false.
-    """
-    m = F.col(message) if isinstance(message, str) else message
-    ok = F.coalesce(m.rlike(COMBINED_LOG_PATTERN), F.lit(False))
-    g = {name: _group(m, i + 1) for i, name in enumerate(ACCESS_FIELDS)}
+def _groups(m: Column) -> Column:
+    return F.split(F.regexp_replace(m, COMBINED_LOG_PATTERN, _REWRITE), GROUP_SEP, -1)
+
 
-    def when_ok(c: Column) -> Column:
-        return F.when(ok, c)
+def _fields_from(m: Column, ok: Column, parts: Column) -> list[Column]:
+    clean = F.size(parts) == F.lit(len(ACCESS_FIELDS))
 
-    response = F.when(g["response"] != F.lit("-"), g["response"]).try_cast("int")
-    size = F.when(g["bytes"] != F.lit("-"), g["bytes"]).try_cast("bigint")
+    def group(i: int) -> Column:
+        text = F.when(clean, parts.getItem(i)).otherwise(F.regexp_extract(m, COMBINED_LOG_PATTERN, i + 1))
+        return F.when(ok & (text != F.lit("")), text)
+
+    g = {name: group(i) for i, name in enumerate(ACCESS_FIELDS)}
     cols = {
         "clientip": g["clientip"], "ident": g["ident"], "auth": g["auth"],
         "ts": parse_log_time(g["timestamp"]), "verb": g["verb"], "request": g["request"],
-        "httpversion": g["httpversion"], "rawrequest": g["rawrequest"], "response": response,
-        "bytes": size, "referrer": g["referrer"], "agent": g["agent"],
+        "httpversion": g["httpversion"], "rawrequest": g["rawrequest"],
+        "response": F.when(g["response"] != F.lit("-"), g["response"]).try_cast("int"),
+        "bytes": F.when(g["bytes"] != F.lit("-"), g["bytes"]).try_cast("bigint"),
+        "referrer": g["referrer"], "agent": g["agent"],
     }
-    out = [when_ok(cols[name]).alias(name) for name in PARSED_COLUMNS[:-1]]
-    return out + [ok.alias("parse_ok")]
+    return [cols[name].alias(name) for name in PARSED_COLUMNS[:-1]] + [ok.alias("parse_ok")]
+
+
+def access_fields(message: Column | str) -> list[Column]:
+    """Typed columns for one message, in ``PARSED_COLUMNS`` order.
+
+    Unmatched or empty groups, and ``-`` for status or bytes, give NULL; a line that
+    does not match has every field NULL and ``parse_ok`` false.
+    """
+    m = F.col(message) if isinstance(message, str) else message
+    return _fields_from(m, _match(m), _groups(m))
 
 
 def parse_access_log(df: DataFrame, message: str = "message", keep: tuple[str, ...] = ()) -> DataFrame:
-    """One typed row per input row; ``keep`` columns are carried through unchanged."""
-    return df.select(*keep, *access_fields(message))
+    """One typed row per input row; ``keep`` columns are carried through unchanged.
+
+    The match test and the rewrite are computed once per row (see
+    ``compute_once``), so each field is an array lookup and filters on the fields
+    never re-run the regex.
+    """
+    m = F.col(message)
+    staged = compute_once(df, keep, {"_msg": m, "_ok": _match(m), "_parts": _groups(m)})
+    return staged.select(*keep, *_fields_from(F.col("_msg"), F.col("_ok"), F.col("_parts")))

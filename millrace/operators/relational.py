@@ -38,3 +38,16 @@ def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
 def as_insert_changelog(df: DataFrame, kind_col: str = "row_kind") -> DataFrame:
     """Tag an insert-only stream as a changelog: every row is an insertion (+I)."""
     return df.withColumn(kind_col, F.lit("+I"))
+
+
+def compute_once(df: DataFrame, keep: Iterable[str], exprs: dict) -> DataFrame:
+    """Add expensive columns (regex rewrites, JSON parses) that are evaluated once per row.
+
+    A later filter on a column derived from these would otherwise be pushed below
+    the projection with the expression inlined, running the parse twice (and before
+    any redistribution of the input). Producing the columns from a one-element
+    ``inline`` generator keeps them where they are: predicates can move above a
+    generator's output, not below it.
+    """
+    packed = F.struct(*[e.alias(name) for name, e in exprs.items()])
+    return df.select(*keep, F.inline(F.array(packed)))

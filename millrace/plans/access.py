@@ -12,7 +12,7 @@ from millrace.operators.windows import window_count
 from millrace.session import fresh_dir
 from millrace.sinks.tables import create_declared_table, insert_by_name
 from millrace.sinks.topics import Topic
-from millrace.sources.tables import read_table, stream_table
+from millrace.sources.tables import read_table, spread, stream_table
 from millrace.streaming.runner import drain, run_append
 
 LOG_KEYS = ("host", "path", "line_no")
@@ -24,7 +24,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return parsed_lines(read_table(spark, folder, "access_lines"))
+    return parsed_lines(spread(read_table(spark, folder, "access_lines")))
 
 
 def requests_by_url_path(parsed: DataFrame) -> DataFrame:

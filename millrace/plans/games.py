@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.json import array_elements, field, is_object, parse_json, string_field
 from millrace.functions.text import join_fields
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_table, spread
 
 # Separator of the formatted game line: the full-width colon U+FF1A.
 GAME_LINE_SEP = "："
@@ -39,7 +39,7 @@ def failed_responses(responses: DataFrame) -> DataFrame:
 
 
 def game_schedule_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return scheduled_games(read_table(spark, folder, "game_responses"))
+    return scheduled_games(spread(read_table(spark, folder, "game_responses")))
 
 
 def game_status_count(spark: SparkSession, folder: str) -> DataFrame:

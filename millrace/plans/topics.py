@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from millrace.functions.json import (has_field, is_object, number_field, parse_json, string_field)
 from millrace.functions.times import parse_local_datetime
 from millrace.operators.dedupe import dedupe_records
-from millrace.operators.relational import as_insert_changelog
+from millrace.operators.relational import as_insert_changelog, compute_once
 from millrace.operators.windows import window_aggregate
 from millrace.session import fresh_dir
 from millrace.sinks.tables import merge_new_rows, read_merged
 from millrace.sinks.topics import Topic, json_value
-from millrace.sources.tables import read_table, stream_table
+from millrace.sources.tables import read_table, spread, stream_table
 from millrace.streaming.runner import drain, run_update_aggregate
 
 RECORD_KEYS = ["topic", "partition", "offset"]
@@ -42,9 +42,9 @@ def offset_bucket() -> F.Column:
 
 def decode_sensor(records: DataFrame) -> DataFrame:
     """partition, offset, msg_key, sensor_id, temperature, create_time, broker_time, is_json_object."""
-    v = parse_json("value")
-    staged = records.select("partition", "offset", F.col("key").alias("msg_key"),
-                            F.col("timestamp").alias("broker_time"), v.alias("v"))
+    staged = compute_once(records.select("partition", "offset", F.col("key").alias("msg_key"),
+                                         F.col("timestamp").alias("broker_time"), "value"),
+                          ["partition", "offset", "msg_key", "broker_time"], {"v": parse_json("value")})
     return staged.select(
         "partition", "offset", "msg_key",
         string_field("v", "sensorId").alias("sensor_id"),
@@ -78,8 +78,7 @@ def read_alert_messages(messages: DataFrame) -> DataFrame:
 
 def decode_kpi(records: DataFrame) -> DataFrame:
     """partition, offset, five KPI fields and is_good (valid JSON object with all five fields)."""
-    v = parse_json("value")
-    staged = records.select("partition", "offset", v.alias("v"))
+    staged = compute_once(records, ["partition", "offset"], {"v": parse_json("value")})
     good = is_object("v")
     for name in KPI_FIELDS:
         good = good & has_field("v", name)
@@ -94,7 +93,7 @@ def decode_kpi(records: DataFrame) -> DataFrame:
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "topic_messages")
+    return spread(read_table(spark, folder, "topic_messages"))
 
 
 def _alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from millrace.functions.text import after_marker, has_non_blank
 from millrace.functions.times import parse_visit_time
 from millrace.operators.running import keyed_running_total
 from millrace.session import fresh_dir
-from millrace.sources.tables import read_table, stream_table
+from millrace.sources.tables import read_table, spread, stream_table
 from millrace.streaming.runner import run_update_aggregate
 
 # Marker of the url field when scanning lines without parsing JSON.
@@ -65,16 +65,16 @@ def url_maps_per_address(visits: DataFrame) -> DataFrame:
 
 
 def url_visit_count(spark: SparkSession, folder: str) -> DataFrame:
-    return visits_per_url(read_table(spark, folder, "visit_files"))
+    return visits_per_url(spread(read_table(spark, folder, "visit_files")))
 
 
 def url_visit_count_by_line(spark: SparkSession, folder: str) -> DataFrame:
-    return visits_per_url_by_line(read_table(spark, folder, "visit_files"))
+    return visits_per_url_by_line(spread(read_table(spark, folder, "visit_files")))
 
 
 def visit_records_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the typed visit table and return it; invalid files are listed in a side table."""
-    files = read_table(spark, folder, "visit_files")
+    files = spread(read_table(spark, folder, "visit_files"))
     out_dir = out_dir or fresh_dir(spark, "visit-records")
     visit_records(files).write.mode("errorifexists").parquet(out_dir)
     invalid_files(files).write.mode("errorifexists").parquet(out_dir + "-invalid-files")
@@ -83,7 +83,7 @@ def visit_records_table(spark: SparkSession, folder: str, out_dir: str | None =
 
 def url_visit_running_count(spark: SparkSession, folder: str) -> DataFrame:
     """For every visit in arrival order (file time, path, position), its url's visits so far."""
-    visits = visits_with_url(read_table(spark, folder, "visit_files"), keep=("path", "modified_at"))
+    visits = visits_with_url(spread(read_table(spark, folder, "visit_files")), keep=("path", "modified_at"))
     counted = keyed_running_total(visits, ["url"], ["modified_at", "path", "pos"], None, out="n")
     return counted.select("path", "pos", "url", "n")
 
