@@ -20,7 +20,8 @@ def members_as_messages(members: DataFrame) -> DataFrame:
 
 
 def orders_as_messages(orders: DataFrame) -> DataFrame:
-    return orders.select("order_id", json_value(orders, ORDER_COLUMNS).alias("value"))
+    """order_id, value = every column of the order as JSON with NULLs kept."""
+    return orders.select("order_id", json_value(orders).alias("value"))
 
 
 def publish_new_orders(orders_reader, topic: Topic, cursor: CursorStore, start=0) -> DataFrame:
