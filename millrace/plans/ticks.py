@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from millrace.operators.running import keyed_running_total
 from millrace.operators.windows import count_window_sum as count_window_groups
 from millrace.operators.windows import window_sum
-from millrace.sources.tables import read_table
+from millrace.session import fresh_dir
+from millrace.sources.tables import read_table, stream_table
+from millrace.streaming.state_tables import count_window_batches, read_all_versions, running_total_batches
 
 
 def parity(value: str) -> F.Column:
@@ -39,8 +41,20 @@ def keyed_sliding_sum(spark: SparkSession, folder: str, size: str = "10 seconds"
 
 
 def count_window_sum(spark: SparkSession, folder: str, size: int = 5) -> DataFrame:
-    """Sums over consecutive groups of ``size`` ticks in tick_id order; only complete groups."""
-    return count_window_groups(_ticks(spark, folder), "tick_id", "num", size).select(
+    """Sums over consecutive groups of ``size`` ticks in arrival (tick_id) order; only complete groups.
+
+    Runs as a stream: each micro-batch numbers its ticks after those already seen,
+    emits the groups it completes and carries the unfinished tail in a state table.
+    """
+    out, state = fresh_dir(spark, "count-windows"), fresh_dir(spark, "count-window-state")
+    count_window_batches(stream_table(spark, folder, "number_ticks"), "tick_id", "num", size, out, state,
+                         fresh_dir(spark, "count-window-ckpt"), "tick_id bigint, num int")
+    return read_all_versions(spark, out).select("group_no", "first_tick_id", "last_tick_id", "total")
+
+
+def count_window_sum_batch(ticks: DataFrame, size: int = 5) -> DataFrame:
+    """The same groups computed over a whole table at once."""
+    return count_window_groups(ticks, "tick_id", "num", size).select(
         "group_no", "first_tick_id", "last_tick_id", "total")
 
 
@@ -49,12 +63,20 @@ def event_time_window_sum(spark: SparkSession, folder: str, size: str = "5 secon
     return window_sum(_ticks(spark, folder), "birth_time", "num", size)
 
 
-def running_sum(spark: SparkSession, folder: str) -> DataFrame:
+def source_running_totals(ticks: DataFrame) -> DataFrame:
     """For every tick, the running total of its source's numbers up to it in tick_id order."""
-    totals = keyed_running_total(_ticks(spark, folder), ["source"], ["tick_id"], "num")
+    totals = keyed_running_total(ticks, ["source"], ["tick_id"], "num")
     return totals.select("tick_id", "source", "running_total")
 
 
+def running_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Running totals per source over a stream of ticks; per-source totals carry across batches."""
+    out, state = fresh_dir(spark, "running-sum"), fresh_dir(spark, "running-sum-state")
+    running_total_batches(stream_table(spark, folder, "number_ticks"), ["source"], ["tick_id"], "num",
+                          "running_total", out, state, fresh_dir(spark, "running-sum-ckpt"), "source string")
+    return read_all_versions(spark, out).select("tick_id", "source", "running_total")
+
+
 # Reference SQL (DuckDB dialect) over the number_ticks table, used by the tests.
 
 TUMBLING_SUMS_SQL = """

@@ -12,6 +12,7 @@ from millrace.operators.running import keyed_running_total
 from millrace.session import fresh_dir
 from millrace.sources.tables import read_table, spread, stream_table
 from millrace.streaming.runner import run_update_aggregate
+from millrace.streaming.state_tables import read_all_versions, running_total_batches
 
 # Marker of the url field when scanning lines without parsing JSON.
 URL_MARKER = '"url":'
@@ -81,13 +82,22 @@ def visit_records_table(spark: SparkSession, folder: str, out_dir: str | None =
     return spark.read.parquet(out_dir)
 
 
-def url_visit_running_count(spark: SparkSession, folder: str) -> DataFrame:
+def url_running_counts(files: DataFrame) -> DataFrame:
     """For every visit in arrival order (file time, path, position), its url's visits so far."""
-    visits = visits_with_url(spread(read_table(spark, folder, "visit_files")), keep=("path", "modified_at"))
+    visits = visits_with_url(files, keep=("path", "modified_at"))
     counted = keyed_running_total(visits, ["url"], ["modified_at", "path", "pos"], None, out="n")
     return counted.select("path", "pos", "url", "n")
 
 
+def url_visit_running_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-visit url counts over a stream of visit files; per-url counters carry across batches."""
+    out, state = fresh_dir(spark, "url-running"), fresh_dir(spark, "url-running-state")
+    visits = visits_with_url(stream_table(spark, folder, "visit_files"), keep=("path", "modified_at"))
+    running_total_batches(visits, ["url"], ["modified_at", "path", "pos"], None, "n", out, state,
+                          fresh_dir(spark, "url-running-ckpt"), "url string")
+    return read_all_versions(spark, out).select("path", "pos", "url", "n")
+
+
 def map_state_count(spark: SparkSession, folder: str) -> DataFrame:
     """Per visiting address, a map url -> visits, kept as streaming state while files arrive."""
     files = stream_table(spark, folder, "visit_files")

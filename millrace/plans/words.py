@@ -17,6 +17,7 @@ from millrace.session import fresh_dir
 from millrace.sinks.files import save_text_lines
 from millrace.sources.tables import read_table, stream_table
 from millrace.streaming.runner import run_update_aggregate
+from millrace.streaming.state_tables import read_all_versions, running_total_batches
 
 # Text written for each word count: (word,count)
 COUNT_LINE_FORMAT = "(%s,%d)"
@@ -82,13 +83,20 @@ def distinct_word_total(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_words(read_table(spark, folder, "text_lines"))
 
 
-def running_line_count(spark: SparkSession, folder: str) -> DataFrame:
+def line_running_counts(lines: DataFrame) -> DataFrame:
     """For every line in arrival order, how many times that exact line has arrived so far."""
-    lines = read_table(spark, folder, "text_lines")
     counted = keyed_running_total(lines, ["value"], ["arrived_at", "path", "line_no"], None, out="n")
     return counted.select("path", "line_no", F.col("value").alias("line"), "n")
 
 
+def running_line_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-line arrival counts over a landing stream; per-line counters carry across batches."""
+    out, state = fresh_dir(spark, "line-running"), fresh_dir(spark, "line-running-state")
+    running_total_batches(stream_table(spark, folder, "text_lines"), ["value"], ["arrived_at", "path", "line_no"],
+                          None, "n", out, state, fresh_dir(spark, "line-running-ckpt"), "value string")
+    return read_all_versions(spark, out).select("path", "line_no", F.col("value").alias("line"), "n")
+
+
 def stream_line_count(spark: SparkSession, folder: str) -> DataFrame:
     """Live count per distinct whole line over a landing stream; returns the state after it drains."""
     lines = stream_table(spark, folder, "text_lines")

@@ -14,11 +14,17 @@ from millrace.streaming.runner import drain, latest_state, run_append, run_updat
 LINE_SCHEMA = "path string, line_no long, value string"
 
 
+_CLOCK = [1_700_000_000]
+
+
 def land(folder, name, values):
-    """Drop one complete file of lines into a landing folder."""
+    """Drop one complete file of lines into a landing folder, newer than the files before it."""
     os.makedirs(folder, exist_ok=True)
     table = pa.table({"path": [name] * len(values), "line_no": list(range(1, len(values) + 1)), "value": values})
-    pq.write_table(table, os.path.join(folder, name + ".parquet"))
+    path = os.path.join(folder, name + ".parquet")
+    pq.write_table(table, path)
+    _CLOCK[0] += 10
+    os.utime(path, (_CLOCK[0], _CLOCK[0]))
 
 
 def test_line_counts_resume_after_stop_without_recounting(spark, scratch):
