@@ -10,6 +10,7 @@ from millrace.operators.windows import count_window_sum as count_window_groups
 from millrace.operators.windows import window_sum
 from millrace.session import fresh_dir
 from millrace.sources.tables import read_table, stream_table
+from millrace.streaming.runner import run_append
 from millrace.streaming.state_tables import count_window_batches, read_all_versions, running_total_batches
 
 
@@ -69,6 +70,28 @@ def source_running_totals(ticks: DataFrame) -> DataFrame:
     return totals.select("tick_id", "source", "running_total")
 
 
+def watermarked_sums(stream: DataFrame, time_col: str, value: str, size: str, delay: str) -> DataFrame:
+    """Tumbling event-time sums behind a watermark of ``delay`` (local times are read as UTC)."""
+    timed = stream.withColumn("event_time", F.col(time_col).cast("timestamp"))
+    return window_sum(timed.withWatermark("event_time", delay), "event_time", value, size)
+
+
+def watermarked_window_sum(spark: SparkSession, folder: str, size: str = "5 seconds",
+                           delay: str = "3 seconds") -> DataFrame:
+    """Event-time window sums of a tick stream behind a watermark; only closed windows are emitted.
+
+    The watermark trails the largest event time seen by ``delay``. A window is written
+    once the watermark passes its end (append mode), and rows that arrive after their
+    window was closed are left out; state for closed windows is dropped, so it stays
+    bounded however long the stream runs. Event time is the local birth time read
+    as UTC, since watermarks need instants.
+    """
+    sums = watermarked_sums(stream_table(spark, folder, "number_ticks"), "birth_time", "num", size, delay)
+    table = run_append(sums, fresh_dir(spark, "watermarked-sums"), fresh_dir(spark, "watermarked-sums-ckpt"))
+    return table.select(F.col("window_start").cast("timestamp_ntz").alias("window_start"),
+                        F.col("window_end").cast("timestamp_ntz").alias("window_end"), "total")
+
+
 def running_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Running totals per source over a stream of ticks; per-source totals carry across batches."""
     out, state = fresh_dir(spark, "running-sum"), fresh_dir(spark, "running-sum-state")
@@ -110,6 +133,11 @@ SELECT make_timestamp(s) AS window_start, make_timestamp(s + 5000000) AS window_
 FROM (SELECT (epoch_us(birth_time) // 5000000) * 5000000 AS s, num FROM number_ticks) GROUP BY s
 """
 
+WATERMARKED_SUMS_SQL = f"""
+SELECT * FROM ({EVENT_TIME_SUMS_SQL})
+WHERE window_end <= (SELECT max(birth_time) FROM number_ticks) - INTERVAL 3 SECOND
+"""
+
 RUNNING_SUMS_SQL = """
 SELECT tick_id, source,
        CAST(sum(num) OVER (PARTITION BY source ORDER BY tick_id

@@ -73,3 +73,28 @@ def test_retried_batch_replaces_its_own_output(spark, scratch):
     assert [tuple(r) for r in read_version_before(spark, path, 2, "k string, v long").collect()] == [("k", 3)]
     assert [tuple(r) for r in read_version_before(spark, path, 1, "k string, v long").collect()] == [("k", 1)]
     assert read_version_before(spark, path, 0, "k string, v long").count() == 0
+
+
+def test_watermark_closes_windows_and_drops_rows_after_close(spark, scratch):
+    import datetime as dt
+
+    from millrace.plans.ticks import watermarked_sums
+    from millrace.streaming.runner import run_append
+
+    t0 = dt.datetime(2024, 1, 1)
+    landing = f"{scratch}/in"
+    batches = [[(1, 1), (6, 2)], [(4, 4), (9, 8)], [(2, 16)], [(3, 32), (5, 64)], [(20, 128)]]
+    for i, rows in enumerate(batches):
+        os.makedirs(landing, exist_ok=True)
+        table = pa.table({"num": pa.array([n for _, n in rows], pa.int32()),
+                          "birth_time": pa.array([t0 + dt.timedelta(seconds=s) for s, _ in rows], pa.timestamp("us"))})
+        path = os.path.join(landing, f"b{i}.parquet")
+        pq.write_table(table, path)
+        _CLOCK[0] += 10
+        os.utime(path, (_CLOCK[0], _CLOCK[0]))
+    stream = stream_folder(spark, landing, "num int, birth_time timestamp_ntz", max_files_per_trigger=1)
+    out = run_append(watermarked_sums(stream, "birth_time", "num", "5 seconds", "3 seconds"),
+                     f"{scratch}/out", f"{scratch}/ckpt")
+    got = {int(r["window_start"].timestamp() - t0.replace(tzinfo=dt.timezone.utc).timestamp()): r["total"]
+           for r in out.collect()}
+    assert got == {0: 21, 5: 74}
