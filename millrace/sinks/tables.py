@@ -116,3 +116,8 @@ def insert_by_name(df: DataFrame, table: str) -> None:
     """Insert rows into a declared table, binding columns by name rather than position."""
     target = df.sparkSession.table(table)
     df.select(*[F.col(c).cast(target.schema[c].dataType) for c in target.columns]).write.insertInto(table)
+
+
+def insert_stream_into(df: DataFrame, table: str, checkpoint: str):
+    """Append a stream to a declared table; SQL INSERT cannot read a streaming view, so use the writer."""
+    return df.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True).toTable(table)

@@ -1,0 +1,37 @@
+"""Seeded, distributed generators of sample rows (users, numbers, timed numbers).
+
+Rows come from ``spark.range`` and each field is a hash of (seed, row id, field), so
+generation is spread over tasks and the same seed always gives the same rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Sexes written by the user generator.
+SEXES = ["男", "女"]
+
+
+def _draw(seed: int, field: str, modulus: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.lit(field)), F.lit(modulus))
+
+
+def users(spark: SparkSession, n: int, seed: int = 0) -> DataFrame:
+    """name (five letters a-z), age (18 to 69), sex."""
+    letters = [F.char(F.lit(97) + _draw(seed, f"c{i}", 26)) for i in range(5)]
+    return spark.range(n).select(
+        "id", F.concat(*letters).alias("name"), (F.lit(18) + _draw(seed, "age", 52)).cast("int").alias("age"),
+        F.element_at(F.array(*[F.lit(s) for s in SEXES]), (_draw(seed, "sex", 2) + 1).cast("int")).alias("sex"))
+
+
+def numbers(spark: SparkSession, n: int, seed: int = 0, low: int = 1, high: int = 10) -> DataFrame:
+    """num between ``low`` and ``high``, one per id."""
+    return spark.range(n).select("id", (F.lit(low) + _draw(seed, "num", high - low + 1)).cast("int").alias("num"))
+
+
+def timed_numbers(spark: SparkSession, n: int, start: str, step_ms: int = 1000, seed: int = 0) -> DataFrame:
+    """num (1 to 10) with a local birth time ``step_ms`` apart from ``start``."""
+    t0 = F.lit(start).cast("timestamp_ntz")
+    return numbers(spark, n, seed).withColumn(
+        "birth_time", t0 + F.make_dt_interval(secs=(F.col("id") * F.lit(step_ms) / F.lit(1000)).cast("decimal(18,6)")))
