@@ -1,4 +1,4 @@
-"""Distinct counts: approximate per group, exact where the group is small."""
+"""Distinct counts per group in one pass: exact for small groups, estimated for large ones."""
 
 from __future__ import annotations
 
@@ -7,24 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Nominal entries of the theta sketch, as a power of two: 2^14 = 16384 retained hashes,
+# a relative standard error of about 0.8% above that size.
+THETA_LG_ENTRIES = 14
 
-def approx_distinct_by(df: DataFrame, groups: Sequence[str | Column], value: str, out: str,
-                       rsd: float = 0.01, exact_upto: int = 100) -> DataFrame:
-    """Estimated distinct ``value`` per group, exact for groups with at most ``exact_upto``.
-
-    The estimate is a HyperLogLog++ sketch merged across tasks (relative standard
-    deviation ``rsd``; 1% keeps every group well inside a 5% error). Groups whose
-    estimate is below twice ``exact_upto`` (a bound that the true count of a small
-    group cannot exceed at this accuracy) are recounted exactly on their own rows;
-    the recount's input is restricted by a semi-join, so large groups are never
-    shuffled value by value.
+
+def distinct_estimate(value: Column | str, lg_entries: int = THETA_LG_ENTRIES) -> Column:
+    """Aggregate: number of distinct non-NULL values, from a theta sketch.
+
+    The sketch keeps every 64-bit hash until it holds ``2^lg_entries`` of them, so
+    the count is exact for smaller groups; beyond that it keeps the smallest hashes
+    and estimates. Partial sketches merge across tasks, so one group spread over
+    many tasks costs one small sketch per task, and no value is shuffled.
     """
+    v = F.col(value) if isinstance(value, str) else value
+    return F.theta_sketch_estimate(F.theta_sketch_agg(v, lg_entries)).cast("bigint")
+
+
+def approx_distinct_by(df: DataFrame, groups: Sequence[str | Column], value: str, out: str,
+                       lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
+    """Estimated distinct ``value`` per group (exact below ``2^lg_entries`` distinct values)."""
     group_cols = [F.col(g) if isinstance(g, str) else g for g in groups]
-    keyed = df.select(*group_cols, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    names = [c for c in keyed.columns if c != "_v"]
-    est = keyed.groupBy(*names).agg(F.approx_count_distinct("_v", rsd).alias("_est"))
-    small = est.where(F.col("_est") <= F.lit(2 * exact_upto)).select(*names)
-    exact = (keyed.join(small, on=names, how="left_semi")
-             .groupBy(*names).agg(F.count_distinct("_v").alias("_exact")))
-    return (est.join(exact, on=names, how="left")
-            .select(*names, F.coalesce("_exact", "_est").cast("bigint").alias(out)))
+    keyed = df.where(F.col(value).isNotNull()).groupBy(*group_cols)
+    return keyed.agg(distinct_estimate(value, lg_entries).alias(out))

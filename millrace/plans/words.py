@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import full_match, space_tokens
+from millrace.operators.distinct import distinct_estimate
 from millrace.operators.running import keyed_running_total
 from millrace.operators.windows import window_count
 from millrace.session import fresh_dir
@@ -111,11 +112,11 @@ def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
                                 fresh_dir(spark, "word-count-ckpt"))
 
 
-def stream_distinct_words_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Live HyperLogLog estimate of the number of distinct words over a landing stream."""
+def stream_distinct_words_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Live estimate of the number of distinct words over a landing stream (a theta sketch in state)."""
     lines = stream_table(spark, folder, "text_lines")
     tokens = lines.select(F.explode(space_tokens("value")).alias("word"))
-    estimate = tokens.agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("distinct_words"))
+    estimate = tokens.agg(distinct_estimate("word").alias("distinct_words"))
     state = run_update_aggregate(estimate.withColumn("_one", F.lit(1)), ["_one"],
                                  fresh_dir(spark, "distinct-words-log"), fresh_dir(spark, "distinct-words-ckpt"))
     return state.select("distinct_words")

@@ -88,7 +88,7 @@ def test_sensor_decoding_and_threshold(spark):
     assert sorted(r["offset"] for r in sensor_alerts_of(decode_sensor(df)).collect()) == [0, 2]
 
 
-def test_approx_distinct_is_exact_for_small_groups_and_close_for_large(spark):
+def test_distinct_estimate_is_exact_for_small_groups_and_close_for_large(spark):
     rng = random.Random(11)
     rows = [("big", rng.randint(0, 40000)) for _ in range(60000)]
     rows += [("small", i % 90) for i in range(5000)] + [("small", None)] + [("tiny", 1)] * 50
