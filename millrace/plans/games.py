@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.json import array_elements, field, is_object, parse_json, string_field
 from millrace.functions.text import join_fields
+from millrace.session import fresh_dir
 from millrace.sources.tables import read_table, spread
 
 # Separator of the formatted game line: the full-width colon U+FF1A.
@@ -39,7 +40,10 @@ def failed_responses(responses: DataFrame) -> DataFrame:
 
 
 def game_schedule_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return scheduled_games(spread(read_table(spark, folder, "game_responses")))
+    """One record per scheduled game; responses whose status is not 200 are reported aside."""
+    responses = spread(read_table(spark, folder, "game_responses"))
+    failed_responses(responses).write.parquet(fresh_dir(spark, "game-failed-responses"))
+    return scheduled_games(responses)
 
 
 def game_status_count(spark: SparkSession, folder: str) -> DataFrame:

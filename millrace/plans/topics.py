@@ -17,8 +17,9 @@ from millrace.operators.windows import window_aggregate
 from millrace.session import fresh_dir
 from millrace.sinks.tables import merge_new_rows, read_merged
 from millrace.sinks.topics import Topic, json_value
-from millrace.sources.tables import read_table, spread, stream_table
+from millrace.sources.tables import read_table, stream_table
 from millrace.streaming.runner import drain, run_update_aggregate
+from millrace.streaming.state_tables import read_all_versions, write_version
 
 RECORD_KEYS = ["topic", "partition", "offset"]
 SENSOR_TOPIC = "sensor-readings"
@@ -31,8 +32,9 @@ OFFSETS_PER_BUCKET = 1_000_000
 
 
 def records_of(records: DataFrame, topic: str, delay: str | None = None) -> DataFrame:
-    """One topic's records, each (topic, partition, offset) once."""
-    return dedupe_records(records.where(F.col("topic") == F.lit(topic)), RECORD_KEYS, "timestamp", delay)
+    """One topic's records, each (topic, partition, offset) once (redelivered copies are identical rows)."""
+    return dedupe_records(records.where(F.col("topic") == F.lit(topic)), RECORD_KEYS, "timestamp", delay,
+                          copies_identical=True)
 
 
 def offset_bucket() -> F.Column:
@@ -93,7 +95,8 @@ def decode_kpi(records: DataFrame) -> DataFrame:
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "topic_messages"))
+    # The dedupe shuffle redistributes records before any parsing, so no spreading is needed.
+    return read_table(spark, folder, "topic_messages")
 
 
 def _alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,13 +108,25 @@ def _alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_topic_decode(spark: SparkSession, folder: str, view: str = "sensor_readings") -> DataFrame:
-    """Decode readings into a typed SQL view; records that are not JSON objects are quarantined."""
-    decoded = decode_sensor(records_of(_records(spark, folder), SENSOR_TOPIC))
-    decoded.where(~F.col("is_json_object")).select("partition", "offset").write.parquet(
-        fresh_dir(spark, "sensor-quarantine"))
-    decoded.createOrReplaceTempView(view)
-    return spark.sql(f"SELECT partition, offset, msg_key, sensor_id, temperature, create_time, broker_time "
-                     f"FROM {view} WHERE is_json_object")
+    """Decode the readings stream through a SQL view into a typed table; non-objects are quarantined.
+
+    Each micro-batch is decoded once and written as its own version of the typed
+    table and of the quarantine table, so a retried batch replaces its own output.
+    """
+    table, quarantine = fresh_dir(spark, "sensor-readings"), fresh_dir(spark, "sensor-quarantine")
+    records = records_of(stream_table(spark, folder, "topic_messages"), SENSOR_TOPIC)
+    decode_sensor(records).createOrReplaceTempView(view)
+    decoded = spark.sql(f"SELECT partition, offset, msg_key, sensor_id, temperature, create_time, broker_time, "
+                        f"is_json_object FROM {view}")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        write_version(batch.where("is_json_object").drop("is_json_object"), table, batch_id)
+        write_version(batch.where("NOT is_json_object").select("partition", "offset"), quarantine, batch_id)
+        batch.unpersist()
+
+    drain(decoded.writeStream.foreachBatch(store), fresh_dir(spark, "sensor-readings-ckpt"))
+    return read_all_versions(spark, table)
 
 
 def sensor_reading_window_count(spark: SparkSession, folder: str, size: str = "1 hour") -> DataFrame:
@@ -195,11 +210,11 @@ def kpi_history_load(spark: SparkSession, folder: str) -> DataFrame:
     records = stream_table(spark, folder, "topic_messages").where(F.col("topic") == F.lit(KPI_TOPIC))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_kpi(batch.dropDuplicates(["partition", "offset"]))
+        decoded = decode_kpi(batch.dropDuplicates(["partition", "offset"])).persist()
         good = decoded.where("is_good").drop("is_good").withColumn("topic", F.lit(KPI_TOPIC))
         merge_new_rows(good, history, ["topic", "partition", "offset"], bucket=offset_bucket())
-        bad = decoded.where(~F.col("is_good")).select("partition", "offset", F.lit(batch_id).alias("batch_id"))
-        bad.write.mode("append").parquet(quarantine)
+        write_version(decoded.where(~F.col("is_good")).select("partition", "offset"), quarantine, batch_id)
+        decoded.unpersist()
 
     drain(records.writeStream.foreachBatch(load_batch), fresh_dir(spark, "kpi-history-ckpt"))
     return read_merged(spark, history).select("partition", "offset", *KPI_FIELDS)

@@ -66,7 +66,10 @@ def url_maps_per_address(visits: DataFrame) -> DataFrame:
 
 
 def url_visit_count(spark: SparkSession, folder: str) -> DataFrame:
-    return visits_per_url(spread(read_table(spark, folder, "visit_files")))
+    """Visits per URL over all files; paths of files that are not a valid JSON array are listed aside."""
+    files = spread(read_table(spark, folder, "visit_files"))
+    invalid_files(files).write.parquet(fresh_dir(spark, "visit-invalid-files"))
+    return visits_per_url(files)
 
 
 def url_visit_count_by_line(spark: SparkSession, folder: str) -> DataFrame:
