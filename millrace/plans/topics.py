@@ -16,7 +16,7 @@ from millrace.operators.relational import as_insert_changelog, compute_once
 from millrace.operators.windows import window_aggregate
 from millrace.session import fresh_dir
 from millrace.sinks.tables import merge_new_rows, read_merged
-from millrace.sinks.topics import Topic, json_value
+from millrace.sinks.topics import Topic
 from millrace.sources.tables import read_table, stream_table
 from millrace.streaming.runner import drain, run_update_aggregate
 from millrace.streaming.state_tables import read_all_versions, write_version
@@ -149,25 +149,28 @@ def sensor_alert_sliding_count(spark: SparkSession, folder: str, size: str = "10
     return out.select("sensor_id", "window_start", "window_end", "alerts")
 
 
-def sensor_alerts(spark: SparkSession, folder: str, alert_topic: Topic | None = None) -> DataFrame:
+def sensor_alerts(spark: SparkSession, folder: str, alert_topic: Topic | None = None,
+                  dedupe_delay: str | None = None) -> DataFrame:
     """Route readings above the threshold to an alert topic (stream), then read it back as a changelog."""
     alert_topic = alert_topic or Topic("sensor-alerts", folder=fresh_dir(spark, "alert-topic"))
-    records = records_of(stream_table(spark, folder, "topic_messages"), SENSOR_TOPIC)
+    records = records_of(stream_table(spark, folder, "topic_messages"), SENSOR_TOPIC, dedupe_delay)
     alerts = sensor_alerts_of(decode_sensor(records))
     drain(alert_topic.write_stream(alert_message(alerts)), fresh_dir(spark, "sensor-alerts-ckpt"))
     return read_alert_messages(alert_topic.read(spark))
 
 
-def stream_sensor_alert_count(spark: SparkSession, folder: str) -> DataFrame:
-    records = records_of(stream_table(spark, folder, "topic_messages"), SENSOR_TOPIC)
+def stream_sensor_alert_count(spark: SparkSession, folder: str, dedupe_delay: str | None = None) -> DataFrame:
+    """Live alert totals per sensor; ``dedupe_delay`` bounds the redelivery state (exact when None)."""
+    records = records_of(stream_table(spark, folder, "topic_messages"), SENSOR_TOPIC, dedupe_delay)
     alerts = sensor_alerts_of(decode_sensor(records)).where(F.col("sensor_id").isNotNull())
     counts = alerts.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("alerts"))
     return run_update_aggregate(counts, ["sensor_id"], fresh_dir(spark, "alert-count-log"),
                                 fresh_dir(spark, "alert-count-ckpt"))
 
 
-def topic_message_count(spark: SparkSession, folder: str) -> DataFrame:
-    records = records_of(stream_table(spark, folder, "topic_messages"), TEXT_TOPIC)
+def topic_message_count(spark: SparkSession, folder: str, dedupe_delay: str | None = None) -> DataFrame:
+    """Live count per distinct text message; ``dedupe_delay`` bounds the redelivery state (exact when None)."""
+    records = records_of(stream_table(spark, folder, "topic_messages"), TEXT_TOPIC, dedupe_delay)
     counts = (records.where(F.col("value").isNotNull())
               .groupBy(F.col("value").alias("message")).agg(F.count(F.lit(1)).alias("count")))
     return run_update_aggregate(counts, ["message"], fresh_dir(spark, "message-count-log"),
