@@ -31,10 +31,15 @@ KPI_FIELDS = ["mem_total_nums", "mem_order_nums", "order_nums", "buy_rate", "cur
 OFFSETS_PER_BUCKET = 1_000_000
 
 
-def records_of(records: DataFrame, topic: str, delay: str | None = None) -> DataFrame:
-    """One topic's records, each (topic, partition, offset) once (redelivered copies are identical rows)."""
-    return dedupe_records(records.where(F.col("topic") == F.lit(topic)), RECORD_KEYS, "timestamp", delay,
-                          copies_identical=True)
+def records_of(records: DataFrame, topic: str, delay: str | None = None,
+               columns: tuple[str, ...] = ("timestamp", "key", "value")) -> DataFrame:
+    """One topic's records with the given columns, each (topic, partition, offset) once.
+
+    Redelivered copies are identical rows, so the dedupe runs over the identity and
+    only the columns the job needs (a job that does not parse values never reads them).
+    """
+    picked = records.where(F.col("topic") == F.lit(topic)).select(*RECORD_KEYS, *columns)
+    return dedupe_records(picked, RECORD_KEYS, "timestamp", delay, copies_identical=True)
 
 
 def offset_bucket() -> F.Column:
@@ -130,7 +135,7 @@ def sensor_topic_decode(spark: SparkSession, folder: str, view: str = "sensor_re
 
 
 def sensor_reading_window_count(spark: SparkSession, folder: str, size: str = "1 hour") -> DataFrame:
-    records = records_of(_records(spark, folder), SENSOR_TOPIC)
+    records = records_of(_records(spark, folder), SENSOR_TOPIC, columns=("timestamp", "key"))
     out = window_aggregate(records, "timestamp", size, [F.count(F.lit(1)).alias("records")],
                            keys=[F.col("key").alias("msg_key")])
     return out.select("msg_key", "window_start", "window_end", "records")
