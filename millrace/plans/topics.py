@@ -17,7 +17,7 @@ from millrace.operators.windows import window_aggregate
 from millrace.session import fresh_dir
 from millrace.sinks.tables import merge_new_rows, read_merged
 from millrace.sinks.topics import Topic
-from millrace.sources.tables import read_table, stream_table
+from millrace.sources.tables import read_table, spread, stream_table
 from millrace.streaming.runner import drain, run_update_aggregate
 from millrace.streaming.state_tables import read_all_versions, write_version
 
@@ -47,13 +47,14 @@ def offset_bucket() -> F.Column:
                        F.floor(F.col("offset") / F.lit(OFFSETS_PER_BUCKET)).cast("string"))
 
 
-def decode_sensor(records: DataFrame) -> DataFrame:
+def decode_sensor(records: DataFrame, keep_topic: bool = False) -> DataFrame:
     """partition, offset, msg_key, sensor_id, temperature, create_time, broker_time, is_json_object."""
-    staged = compute_once(records.select("partition", "offset", F.col("key").alias("msg_key"),
+    ids = ["topic", "partition", "offset"] if keep_topic else ["partition", "offset"]
+    staged = compute_once(records.select(*ids, F.col("key").alias("msg_key"),
                                          F.col("timestamp").alias("broker_time"), "value"),
-                          ["partition", "offset", "msg_key", "broker_time"], {"v": parse_json("value")})
+                          [*ids, "msg_key", "broker_time"], {"v": parse_json("value")})
     return staged.select(
-        "partition", "offset", "msg_key",
+        *ids, "msg_key",
         string_field("v", "sensorId").alias("sensor_id"),
         number_field("v", "temperature", numeric_strings=True).alias("temperature"),
         parse_local_datetime(string_field("v", "create_time")).alias("create_time"),
@@ -100,13 +101,28 @@ def decode_kpi(records: DataFrame) -> DataFrame:
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    # The dedupe shuffle redistributes records before any parsing, so no spreading is needed.
     return read_table(spark, folder, "topic_messages")
 
 
+def alert_records(records: DataFrame, threshold: float = ALERT_THRESHOLD, delay: str | None = None) -> DataFrame:
+    """Alert readings, each (partition, offset) once: partition, offset, sensor_id, temperature, create_time.
+
+    Copies of a record are identical, so they decode identically and pass or fail the
+    threshold together; the readings are therefore decoded and filtered first, and
+    only the few typed alert columns are deduplicated (a smaller shuffle in batch, a
+    smaller state on a stream).
+    """
+    picked = records.where(F.col("topic") == F.lit(SENSOR_TOPIC)).select(
+        "topic", "partition", "offset", "timestamp", "key", "value")
+    alerts = sensor_alerts_of(decode_sensor(picked, keep_topic=True), threshold).select(
+        "topic", "partition", "offset", "broker_time", "sensor_id", "temperature", "create_time")
+    deduped = dedupe_records(alerts, RECORD_KEYS, "broker_time", delay, copies_identical=True)
+    return deduped.drop("topic", "broker_time")
+
+
 def _alerts(spark: SparkSession, folder: str) -> DataFrame:
-    decoded = decode_sensor(records_of(_records(spark, folder), SENSOR_TOPIC))
-    return sensor_alerts_of(decoded).where(F.col("sensor_id").isNotNull() & F.col("create_time").isNotNull())
+    alerts = alert_records(spread(_records(spark, folder)))
+    return alerts.where(F.col("sensor_id").isNotNull() & F.col("create_time").isNotNull())
 
 
 # Entry points: (spark, folder) -> DataFrame
@@ -158,16 +174,15 @@ def sensor_alerts(spark: SparkSession, folder: str, alert_topic: Topic | None =
                   dedupe_delay: str | None = None) -> DataFrame:
     """Route readings above the threshold to an alert topic (stream), then read it back as a changelog."""
     alert_topic = alert_topic or Topic("sensor-alerts", folder=fresh_dir(spark, "alert-topic"))
-    records = records_of(stream_table(spark, folder, "topic_messages"), SENSOR_TOPIC, dedupe_delay)
-    alerts = sensor_alerts_of(decode_sensor(records))
+    alerts = alert_records(stream_table(spark, folder, "topic_messages"), delay=dedupe_delay)
     drain(alert_topic.write_stream(alert_message(alerts)), fresh_dir(spark, "sensor-alerts-ckpt"))
     return read_alert_messages(alert_topic.read(spark))
 
 
 def stream_sensor_alert_count(spark: SparkSession, folder: str, dedupe_delay: str | None = None) -> DataFrame:
     """Live alert totals per sensor; ``dedupe_delay`` bounds the redelivery state (exact when None)."""
-    records = records_of(stream_table(spark, folder, "topic_messages"), SENSOR_TOPIC, dedupe_delay)
-    alerts = sensor_alerts_of(decode_sensor(records)).where(F.col("sensor_id").isNotNull())
+    alerts = alert_records(stream_table(spark, folder, "topic_messages"), delay=dedupe_delay).where(
+        F.col("sensor_id").isNotNull())
     counts = alerts.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("alerts"))
     return run_update_aggregate(counts, ["sensor_id"], fresh_dir(spark, "alert-count-log"),
                                 fresh_dir(spark, "alert-count-ckpt"))
