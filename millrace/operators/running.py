@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
+from millrace.functions.times import local_epoch_micros
+
 
 def _ordinal(df: DataFrame, name: str) -> Column:
     """A double that rises with the column's order (timestamps as epoch microseconds)."""
@@ -31,7 +33,7 @@ def _ordinal(df: DataFrame, name: str) -> Column:
     if isinstance(dtype, TimestampType):
         c = F.unix_micros(c)
     elif isinstance(dtype, TimestampNTZType):
-        c = F.unix_micros(c.cast("timestamp"))
+        c = local_epoch_micros(c)
     elif isinstance(dtype, DateType):
         c = F.unix_date(c)
     return F.coalesce(c.cast("double"), F.lit(-math.inf))

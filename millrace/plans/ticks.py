@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.times import local_as_utc_instant, utc_instant_as_local
 from millrace.operators.running import keyed_running_total
 from millrace.operators.windows import count_window_sum as count_window_groups
 from millrace.operators.windows import window_sum
@@ -71,9 +72,15 @@ def source_running_totals(ticks: DataFrame) -> DataFrame:
 
 
 def watermarked_sums(stream: DataFrame, time_col: str, value: str, size: str, delay: str) -> DataFrame:
-    """Tumbling event-time sums behind a watermark of ``delay`` (local times are read as UTC)."""
-    timed = stream.withColumn("event_time", F.col(time_col).cast("timestamp"))
-    return window_sum(timed.withWatermark("event_time", delay), "event_time", value, size)
+    """Tumbling event-time sums behind a watermark of ``delay``.
+
+    Watermarks need instants, so local times are read as UTC wall clocks (zone-free)
+    and the window bounds are turned back into local times.
+    """
+    timed = stream.withColumn("event_time", local_as_utc_instant(time_col))
+    sums = window_sum(timed.withWatermark("event_time", delay), "event_time", value, size)
+    return sums.select(utc_instant_as_local("window_start").alias("window_start"),
+                       utc_instant_as_local("window_end").alias("window_end"), "total")
 
 
 def watermarked_window_sum(spark: SparkSession, folder: str, size: str = "5 seconds",
@@ -87,9 +94,7 @@ def watermarked_window_sum(spark: SparkSession, folder: str, size: str = "5 seco
     as UTC, since watermarks need instants.
     """
     sums = watermarked_sums(stream_table(spark, folder, "number_ticks"), "birth_time", "num", size, delay)
-    table = run_append(sums, fresh_dir(spark, "watermarked-sums"), fresh_dir(spark, "watermarked-sums-ckpt"))
-    return table.select(F.col("window_start").cast("timestamp_ntz").alias("window_start"),
-                        F.col("window_end").cast("timestamp_ntz").alias("window_end"), "total")
+    return run_append(sums, fresh_dir(spark, "watermarked-sums"), fresh_dir(spark, "watermarked-sums-ckpt"))
 
 
 def running_sum(spark: SparkSession, folder: str) -> DataFrame:

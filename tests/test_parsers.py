@@ -98,3 +98,21 @@ def test_distinct_estimate_is_exact_for_small_groups_and_close_for_large(spark):
     assert got["small"] == 90 and got["tiny"] == 1
     assert abs(got["big"] - exact_big) <= 0.05 * exact_big
     assert df.where(F.col("g") == "tiny").count() == 50
+
+
+def test_local_times_do_not_depend_on_session_zone(spark):
+    from millrace.functions.times import local_as_utc_instant, local_epoch_micros, parse_visit_time, utc_instant_as_local
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("10/Mar/2024:02:30:00",), ("03/nov/2024:01:30:00",), ("31/Feb/2024:00:00:00",)],
+                                   "t string")
+        got = [r[0] for r in df.select(parse_visit_time("t")).collect()]
+        assert got == [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 11, 3, 1, 30), None]
+        local = df.select(parse_visit_time("t").alias("x")).where("x IS NOT NULL")
+        back = local.select("x", utc_instant_as_local(local_as_utc_instant("x")).alias("y"),
+                            local_epoch_micros("x").alias("m")).collect()
+        assert all(r["x"] == r["y"] for r in back)
+        assert back[0]["m"] == 1710037800000000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

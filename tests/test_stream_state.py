@@ -95,6 +95,5 @@ def test_watermark_closes_windows_and_drops_rows_after_close(spark, scratch):
     stream = stream_folder(spark, landing, "num int, birth_time timestamp_ntz", max_files_per_trigger=1)
     out = run_append(watermarked_sums(stream, "birth_time", "num", "5 seconds", "3 seconds"),
                      f"{scratch}/out", f"{scratch}/ckpt")
-    got = {int(r["window_start"].timestamp() - t0.replace(tzinfo=dt.timezone.utc).timestamp()): r["total"]
-           for r in out.collect()}
+    got = {int((r["window_start"] - t0).total_seconds()): r["total"] for r in out.collect()}
     assert got == {0: 21, 5: 74}
