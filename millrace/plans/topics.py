@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.json import (has_field, is_object, number_field, parse_json, string_field)
+from millrace.functions.json import has_field, is_object, number_field, parse_json, string_field
 from millrace.functions.times import parse_local_datetime
 from millrace.operators.dedupe import dedupe_records
 from millrace.operators.relational import as_insert_changelog, compute_once
@@ -201,7 +201,7 @@ def _merge_stream(records: DataFrame, table: str, keys: list[str], checkpoint: s
     spark = records.sparkSession
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_new_rows(batch, table, keys, bucket=offset_bucket())
+        merge_new_rows(batch, table, keys, bucket=offset_bucket(), copies_identical=True)
         if report:
             size = spark.read.parquet(table).count()
             spark.createDataFrame([(batch_id, size)], "batch_id bigint, size bigint").write.mode(
@@ -233,9 +233,10 @@ def kpi_history_load(spark: SparkSession, folder: str) -> DataFrame:
     records = stream_table(spark, folder, "topic_messages").where(F.col("topic") == F.lit(KPI_TOPIC))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_kpi(batch.dropDuplicates(["partition", "offset"])).persist()
+        decoded = decode_kpi(batch.select("partition", "offset", "value").distinct()).persist()
         good = decoded.where("is_good").drop("is_good").withColumn("topic", F.lit(KPI_TOPIC))
-        merge_new_rows(good, history, ["topic", "partition", "offset"], bucket=offset_bucket())
+        merge_new_rows(good, history, ["topic", "partition", "offset"], bucket=offset_bucket(),
+                       copies_identical=True)
         write_version(decoded.where(~F.col("is_good")).select("partition", "offset"), quarantine, batch_id)
         decoded.unpersist()
 

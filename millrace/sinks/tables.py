@@ -23,19 +23,22 @@ def key_bucket(keys: Sequence[str], buckets: int):
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
-def merge_new_rows(batch: DataFrame, path: str, keys: Sequence[str], bucket=None, buckets: int = 64) -> None:
+def merge_new_rows(batch: DataFrame, path: str, keys: Sequence[str], bucket=None, buckets: int = 64,
+                   copies_identical: bool = False) -> None:
     """Append the batch's rows whose ``keys`` are not in the table yet.
 
     ``bucket`` is the storage partition of a row, computed from its keys; by default a
     hash bucket. Sources whose batches cover narrow key ranges (topic offsets) should
     pass a range bucket so a merge reads only the few buckets it touches. The batch is
-    first reduced to one row per key; stored keys are read only from touched buckets
-    (a semi-join on the partition column, which Spark prunes at the file level).
+    first reduced to one row per key (a plain distinct when copies of a key are
+    identical rows); stored keys are read only from touched buckets (a semi-join on
+    the partition column, which Spark prunes at the file level).
     """
     spark = batch.sparkSession
     keys = list(keys)
     bucket = key_bucket(keys, buckets) if bucket is None else bucket
-    fresh = batch.dropDuplicates(keys).withColumn(BUCKET_COL, bucket)
+    unique = batch.distinct() if copies_identical else batch.dropDuplicates(keys)
+    fresh = unique.withColumn(BUCKET_COL, bucket)
     if path_exists(spark, path):
         touched = fresh.select(BUCKET_COL).distinct()
         stored = (spark.read.parquet(path).select(BUCKET_COL, *keys)
