@@ -17,8 +17,8 @@ from millrace.operators.windows import window_count
 from millrace.session import fresh_dir
 from millrace.sinks.files import save_text_lines
 from millrace.sources.tables import read_table, stream_table
-from millrace.streaming.runner import run_update_aggregate
-from millrace.streaming.state_tables import read_all_versions, running_total_batches
+from millrace.streaming.keyed_state import running_totals_in_state
+from millrace.streaming.runner import run_append, run_update_aggregate
 
 # Text written for each word count: (word,count)
 COUNT_LINE_FORMAT = "(%s,%d)"
@@ -91,11 +91,16 @@ def line_running_counts(lines: DataFrame) -> DataFrame:
 
 
 def running_line_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-line arrival counts over a landing stream; per-line counters carry across batches."""
-    out, state = fresh_dir(spark, "line-running"), fresh_dir(spark, "line-running-state")
-    running_total_batches(stream_table(spark, folder, "text_lines"), ["value"], ["arrived_at", "path", "line_no"],
-                          None, "n", out, state, fresh_dir(spark, "line-running-ckpt"), "value string")
-    return read_all_versions(spark, out).select("path", "line_no", F.col("value").alias("line"), "n")
+    """Per-line arrival counts over a landing stream; per-line counters live in the state store.
+
+    Lines are many distinct keys, so the counters use Spark's keyed streaming state,
+    which touches only the lines a micro-batch contains.
+    """
+    lines = stream_table(spark, folder, "text_lines")
+    counted = running_totals_in_state(lines, ["value"], ["arrived_at", "path", "line_no"], None, "n",
+                                      ["path", "line_no", "value"])
+    table = run_append(counted, fresh_dir(spark, "line-running"), fresh_dir(spark, "line-running-ckpt"))
+    return table.select("path", "line_no", F.col("value").alias("line"), "n")
 
 
 def stream_line_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,3 +97,27 @@ def test_watermark_closes_windows_and_drops_rows_after_close(spark, scratch):
                      f"{scratch}/out", f"{scratch}/ckpt")
     got = {int((r["window_start"] - t0).total_seconds()): r["total"] for r in out.collect()}
     assert got == {0: 21, 5: 74}
+
+
+def test_state_store_running_totals_across_batches_and_restart(spark, scratch):
+    from millrace.streaming.keyed_state import running_totals_in_state
+    from millrace.streaming.runner import run_append
+
+    rows = ticks(260, 21)
+    landing, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    land_ticks(landing, "a", rows[:90])
+    land_ticks(landing, "b", rows[90:200])
+
+    def run():
+        stream = stream_folder(spark, landing, TICKS, max_files_per_trigger=1)
+        totals = running_totals_in_state(stream, ["source"], ["tick_id"], "num", "running_total",
+                                         ["tick_id", "source"])
+        return run_append(totals, out, ckpt)
+
+    run()
+    land_ticks(landing, "c", rows[200:])  # arrives after a stop; state is restored from the checkpoint
+    got = sorted(tuple(r) for r in run().select("tick_id", "source", "running_total").collect())
+    whole = spark.createDataFrame(rows, TICKS)
+    expected = sorted(tuple(r) for r in keyed_running_total(whole, ["source"], ["tick_id"], "num")
+                      .select("tick_id", "source", "running_total").collect())
+    assert got == expected
