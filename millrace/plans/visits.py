@@ -11,8 +11,8 @@ from millrace.functions.times import parse_visit_time
 from millrace.operators.running import keyed_running_total
 from millrace.session import fresh_dir
 from millrace.sources.tables import read_table, spread, stream_table
-from millrace.streaming.keyed_state import running_totals_in_state
-from millrace.streaming.runner import run_append, run_update_aggregate
+from millrace.streaming.runner import run_update_aggregate
+from millrace.streaming.state_tables import read_all_versions, running_total_batches
 
 # Marker of the url field when scanning lines without parsing JSON.
 URL_MARKER = '"url":'
@@ -93,11 +93,16 @@ def url_running_counts(files: DataFrame) -> DataFrame:
 
 
 def url_visit_running_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-visit url counts over a stream of visit files; per-url counters live in the state store."""
+    """Per-visit url counts over a stream of visit files; per-url counters carry across batches.
+
+    A site has few distinct URLs but very uneven traffic, so the counters are kept as a
+    small state table and each micro-batch is counted with the skew-safe operator.
+    """
+    out, state = fresh_dir(spark, "url-running"), fresh_dir(spark, "url-running-state")
     visits = visits_with_url(stream_table(spark, folder, "visit_files"), keep=("path", "modified_at"))
-    counted = running_totals_in_state(visits, ["url"], ["modified_at", "path", "pos"], None, "n",
-                                      ["path", "pos", "url"])
-    return run_append(counted, fresh_dir(spark, "url-running"), fresh_dir(spark, "url-running-ckpt"))
+    running_total_batches(visits, ["url"], ["modified_at", "path", "pos"], None, "n", out, state,
+                          fresh_dir(spark, "url-running-ckpt"), "url string")
+    return read_all_versions(spark, out).select("path", "pos", "url", "n")
 
 
 def map_state_count(spark: SparkSession, folder: str) -> DataFrame:
