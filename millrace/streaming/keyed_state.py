@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -33,15 +34,24 @@ def running_totals_in_state(stream: DataFrame, keys: Sequence[str], order_cols:
     out_schema = StructType([schema[c] for c in columns] + [StructField(out, LongType(), True)])
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values(order_cols, kind="stable")
+        parts = list(chunks)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        if len(rows) > 1:
+            rows = rows.sort_values(order_cols, kind="stable")
         total, seen = state.get if state.exists else (0, False)
-        vals = rows[value] if value else pd.Series(1, index=rows.index)
-        running = vals.fillna(0).astype("int64").cumsum() + int(total)
-        seen_so_far = vals.notna().cumsum().gt(0) | bool(seen)
-        result = rows[columns].copy()
-        result[out] = running.where(seen_so_far, None).astype("Int64")
-        state.update((int(running.iloc[-1]) if len(running) else int(total), bool(seen_so_far.any() or seen)))
-        yield result
+        if value:
+            vals = rows[value].to_numpy(dtype="float64", na_value=np.nan)
+            present = ~np.isnan(vals)
+            running = np.cumsum(np.where(present, vals, 0)).astype("int64") + int(total)
+            seen_so_far = (np.cumsum(present) > 0) | bool(seen)
+        else:
+            running = np.arange(int(total) + 1, int(total) + len(rows) + 1, dtype="int64")
+            seen_so_far = np.ones(len(rows), dtype=bool)
+        result = {c: rows[c].to_numpy() for c in columns}
+        result[out] = pd.array(np.where(seen_so_far, running, 0), dtype="Int64")
+        result[out][~seen_so_far] = pd.NA
+        state.update((int(running[-1]), bool(seen_so_far[-1])))
+        yield pd.DataFrame(result)
 
     return stream.select(*needed).groupBy(*keys).applyInPandasWithState(
         update, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
