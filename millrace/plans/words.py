@@ -19,6 +19,7 @@ from millrace.sinks.files import save_text_lines
 from millrace.sources.tables import read_table, stream_table
 from millrace.streaming.keyed_state import running_totals_in_state
 from millrace.streaming.runner import run_append, run_update_aggregate
+from millrace.streaming.state_tables import read_all_versions, running_total_batches
 
 # Text written for each word count: (word,count)
 COUNT_LINE_FORMAT = "(%s,%d)"
@@ -90,16 +91,25 @@ def line_running_counts(lines: DataFrame) -> DataFrame:
     return counted.select("path", "line_no", F.col("value").alias("line"), "n")
 
 
-def running_line_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-line arrival counts over a landing stream; per-line counters live in the state store.
+def running_line_count(spark: SparkSession, folder: str, keyed_state: bool = False) -> DataFrame:
+    """Per-line arrival counts over a landing stream; per-line counters carry across batches.
 
-    Lines are many distinct keys, so the counters use Spark's keyed streaming state,
-    which touches only the lines a micro-batch contains.
+    By default each micro-batch is counted with the skew-safe operator and the
+    counters are kept as a state table (fast, JVM-side; each batch rewrites the
+    counters of all lines seen so far). With ``keyed_state`` the counters live in
+    Spark's streaming state store instead, which touches only the lines of a batch,
+    at a higher cost per line; use it when the number of distinct lines keeps growing.
     """
     lines = stream_table(spark, folder, "text_lines")
-    counted = running_totals_in_state(lines, ["value"], ["arrived_at", "path", "line_no"], None, "n",
-                                      ["path", "line_no", "value"])
-    table = run_append(counted, fresh_dir(spark, "line-running"), fresh_dir(spark, "line-running-ckpt"))
+    if keyed_state:
+        counted = running_totals_in_state(lines, ["value"], ["arrived_at", "path", "line_no"], None, "n",
+                                          ["path", "line_no", "value"])
+        table = run_append(counted, fresh_dir(spark, "line-running"), fresh_dir(spark, "line-running-ckpt"))
+    else:
+        out, state = fresh_dir(spark, "line-running"), fresh_dir(spark, "line-running-state")
+        running_total_batches(lines, ["value"], ["arrived_at", "path", "line_no"], None, "n", out, state,
+                              fresh_dir(spark, "line-running-ckpt"), "value string")
+        table = read_all_versions(spark, out)
     return table.select("path", "line_no", F.col("value").alias("line"), "n")
 
 

@@ -11,9 +11,13 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "millrace") -> SparkSession:
-    """A session configured the way the jobs expect: UTC, ANSI, adaptive execution, no UI."""
-    return (
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "millrace",
+                  **conf: str) -> SparkSession:
+    """A session configured the way the jobs expect: UTC, ANSI, adaptive execution, no UI.
+
+    Extra settings (``conf``, e.g. ``{"spark.driver.memory": "16g"}``) are applied as given.
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
@@ -26,8 +30,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-        .getOrCreate()
     )
+    for key, value in conf.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
 
 
 def work_root(spark: SparkSession) -> str:

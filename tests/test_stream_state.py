@@ -121,3 +121,11 @@ def test_state_store_running_totals_across_batches_and_restart(spark, scratch):
     expected = sorted(tuple(r) for r in keyed_running_total(whole, ["source"], ["tick_id"], "num")
                       .select("tick_id", "source", "running_total").collect())
     assert got == expected
+
+
+def test_running_line_count_forms_agree(spark, data_root):
+    from millrace.plans.words import running_line_count
+    folder = os.path.join(data_root, "sf0.001")
+    table = sorted(tuple(r) for r in running_line_count(spark, folder).collect())
+    keyed = sorted(tuple(r) for r in running_line_count(spark, folder, keyed_state=True).collect())
+    assert table == keyed and len(table) > 0
