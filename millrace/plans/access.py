@@ -39,9 +39,15 @@ def bytes_per_client(parsed: DataFrame) -> DataFrame:
 
 
 def user_requests(lines: DataFrame, user_name: str) -> DataFrame:
-    """user, url of every parsed request whose auth field equals ``user_name`` exactly."""
+    """user, url of every parsed request whose auth field equals ``user_name`` exactly.
+
+    In a combined log line the auth field is followed by `` [`` and preceded by a
+    space, so a matching line always contains `` <user_name> [``; that cheap literal
+    test runs first and only the lines passing it are parsed.
+    """
     require_columns(lines, ["message"])
-    parsed = parse_access_log(lines, "message")
+    candidates = lines.where(F.col("message").contains(f" {user_name} ["))
+    parsed = parse_access_log(candidates, "message")
     return parsed.where(F.col("parse_ok") & (F.col("auth") == F.lit(user_name))).select(
         F.col("auth").alias("user"), F.col("request").alias("url"))
 

@@ -52,3 +52,17 @@ def test_unreadable_time_is_null(spark):
 def test_separator_inside_field_falls_back_exactly(spark):
     r = parsed(spark)[6]
     assert r.agent == f"a{GROUP_SEP}b" and r.request == "/d" and r.bytes == 5
+
+
+def test_user_requests_match_auth_exactly(spark):
+    from millrace.plans.access import user_requests
+    lines = [
+        '192.0.2.1 - Mora [10/Oct/2020:13:55:36 +0000] "GET /a?x=1 HTTP/1.1" 200 5 "-" "x"',
+        '192.0.2.1 - mora [10/Oct/2020:13:55:36 +0000] "GET /b HTTP/1.1" 200 5 "-" "x"',
+        '192.0.2.1 - - [10/Oct/2020:13:55:36 +0000] "GET /c HTTP/1.1" 200 5 "-" "Mora ["',
+        '192.0.2.1 - Mora [10/Oct/2020:13:55:36 +0000] "-" 400 - "-" "x"',
+        'junk - Mora [',
+    ]
+    df = spark.createDataFrame([(m,) for m in lines], "message string")
+    got = sorted((r["user"], r["url"]) for r in user_requests(df, "Mora").collect())
+    assert got == [("Mora", None), ("Mora", "/a?x=1")]
