@@ -65,4 +65,4 @@ def test_user_requests_match_auth_exactly(spark):
     ]
     df = spark.createDataFrame([(m,) for m in lines], "message string")
     got = sorted(((r["user"], r["url"]) for r in user_requests(df, "Mora").collect()), key=repr)
-    assert got == [("Mora", None), ("Mora", "/a?x=1")]
+    assert got == sorted([("Mora", None), ("Mora", "/a?x=1")], key=repr)
