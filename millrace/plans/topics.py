@@ -19,7 +19,7 @@ from millrace.sinks.tables import merge_new_rows, read_merged
 from millrace.sinks.topics import Topic
 from millrace.sources.tables import read_table, spread, stream_table
 from millrace.streaming.runner import drain, run_update_aggregate
-from millrace.streaming.state_tables import read_all_versions, write_version
+from millrace.streaming.state_tables import read_all_versions, running_total_batches, write_version
 
 RECORD_KEYS = ["topic", "partition", "offset"]
 SENSOR_TOPIC = "sensor-readings"
@@ -197,6 +197,21 @@ def topic_message_count(spark: SparkSession, folder: str, dedupe_delay: str | No
                                 fresh_dir(spark, "message-count-ckpt"))
 
 
+def topic_message_running_count(spark: SparkSession, folder: str) -> DataFrame:
+    """For every test-topic record, how many records with the same text have arrived so far.
+
+    Records are taken once per identity, in broker-time order (then partition and
+    offset); NULL values are skipped. Per-text counters carry across micro-batches in
+    a state table, and each batch is counted with the skew-safe operator, so a message
+    repeated very often is still spread over many tasks.
+    """
+    out, state = fresh_dir(spark, "message-running"), fresh_dir(spark, "message-running-state")
+    records = records_of(stream_table(spark, folder, "topic_messages"), TEXT_TOPIC, columns=("timestamp", "value"))
+    running_total_batches(records.where(F.col("value").isNotNull()), ["value"], ["timestamp", "partition", "offset"],
+                          None, "n", out, state, fresh_dir(spark, "message-running-ckpt"), "value string")
+    return read_all_versions(spark, out).select("partition", "offset", F.col("value").alias("message"), "n")
+
+
 def _merge_stream(records: DataFrame, table: str, keys: list[str], checkpoint: str, report: str | None = None):
     spark = records.sparkSession
 
@@ -297,6 +312,13 @@ SELECT value AS message, count(*) AS count
 FROM (SELECT DISTINCT * FROM topic_messages WHERE topic = 'test-topic') WHERE value IS NOT NULL GROUP BY value
 """
 
+MESSAGE_RUNNING_COUNTS_SQL = """
+SELECT "partition", "offset", value AS message,
+       count(*) OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset"
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
+FROM (SELECT DISTINCT * FROM topic_messages WHERE topic = 'test-topic') WHERE value IS NOT NULL
+"""
+
 ARCHIVED_RECORDS_SQL = """
 SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM topic_messages
 """

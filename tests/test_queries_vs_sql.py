@@ -40,6 +40,7 @@ CASES = [
     (topics.stream_sensor_alert_count, topics.ALERT_TOTALS_SQL),
     (topics.sensor_reading_window_count, topics.KEY_HOUR_COUNTS_SQL),
     (topics.topic_message_count, topics.TEXT_MESSAGE_COUNTS_SQL),
+    (topics.topic_message_running_count, topics.MESSAGE_RUNNING_COUNTS_SQL),
     (topics.topic_archive_dedup, topics.ARCHIVED_RECORDS_SQL), (topics.recoverable_buffer, topics.SENSOR_BUFFER_SQL),
     (topics.kpi_history_load, topics.KPI_HISTORY_SQL),
     (roster.csv_user_table, roster.CSV_USERS_SQL), (roster.people_over_age, roster.PEOPLE_TEXT_OVER_20_SQL),
