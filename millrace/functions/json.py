@@ -1,7 +1,7 @@
 """Typed access to JSON text through Spark's VARIANT type.
 
-``try_parse_json`` parses once into a VARIANT (NULL for invalid JSON); the helpers
-then read fields with an exact JSON type check, so a quoted number is not taken as a
+``parse_json`` parses once into a VARIANT (NULL for invalid JSON); the helpers then
+read fields with an exact JSON type check, so a quoted number is not taken as a
 number and a number is not taken as a string.
 """
 
@@ -16,8 +16,17 @@ def _c(x: Column | str) -> Column:
 
 
 def parse_json(text: Column | str) -> Column:
-    """VARIANT of the text, NULL when the text is not valid JSON."""
-    return F.try_parse_json(_c(text))
+    """VARIANT of the text, NULL when the text is not one valid JSON value.
+
+    Spark's parser stops after the first complete value and ignores what follows
+    (``{"a":1}x`` would pass). The text is therefore parsed inside ``[`` ... ``,0]``:
+    valid text gives exactly two elements, the first being its value, while trailing
+    content either breaks the parse or changes the element count (a stray ``]``
+    closes the array after one element). One parse serves both the check and the value.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(",0]")))
+    items = F.try_variant_get(wrapped, "$", "array<variant>")
+    return F.when(F.size(items) == F.lit(2), F.element_at(items, 1))
 
 
 def json_kind(v: Column | str) -> Column:

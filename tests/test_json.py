@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
-from millrace.functions.json import (array_elements, has_field, integer_field, is_object, number_field,
-                                     parse_json, string_field)
+from millrace.functions.json import (array_elements, has_field, integer_field, is_object, json_kind,
+                                     number_field, parse_json, string_field)
 
 
 def test_typed_fields(spark):
@@ -27,3 +27,14 @@ def test_number_field_rejects_non_numbers(spark):
            .collect()]
     assert got == [None, None, None, 31.5]
     assert df.select(F.lit(1)).count() == 4
+
+
+def test_trailing_content_is_not_valid_json(spark):
+    valid = ['{"a":1}', ' {"a":1}\n', '[1, 2]', '"s"', "null", "3.5", '{"a":[1,{"b":null}]}']
+    invalid = ['{"a":1}x', '{"a":1} x', '{"a":1}}', '{"a":1}]', '[1]]', '[1] [2]', '{"a":1},{"b":2}',
+               '{"a":1}{"b":2}', "1 2", '"s"x', "", "   ", '{"a":1', "1,", ",1", '{"a":1}/']
+    df = spark.createDataFrame([(v,) for v in valid + invalid], "value string")
+    got = {r["value"]: r["ok"] for r in df.select("value", parse_json("value").isNotNull().alias("ok")).collect()}
+    assert [v for v in valid if not got[v]] == [] and [v for v in invalid if got[v]] == []
+    kinds = {r["value"]: r["k"] for r in df.select("value", json_kind(parse_json("value")).alias("k")).collect()}
+    assert kinds['{"a":1}'] == "OBJECT" and kinds["[1, 2]"] == "ARRAY" and kinds["null"] == "VOID"
