@@ -62,3 +62,50 @@ def test_log_parse_matches_python_regex_on_real_and_mutated_lines(spark, data_ro
         assert row["response"] == (None if status in (None, "-") else int(status))
         size = groups["bytes"]
         assert row["bytes"] == (None if size in (None, "-") else int(size))
+
+
+def _strict_json(text):
+    import json
+
+    def reject(name):
+        raise ValueError(name)
+
+    try:
+        return True, json.loads(text, parse_constant=reject)
+    except ValueError:
+        return False, None
+
+
+def test_visit_parsing_matches_python_json_on_corrupted_files(spark, data_root):
+    from collections import Counter
+
+    from millrace.plans.visits import invalid_files, visits_per_url
+
+    files = [(r["path"], r["content"]) for r in spark.read.parquet(
+        os.path.join(data_root, "sf0.01", "visit_files.parquet")).select("path", "content").collect()]
+    rng = random.Random(9)
+    corrupted = []
+    for i in range(150):
+        path, content = rng.choice(files)
+        kind = i % 3
+        if kind == 0 and content:  # made-up damage: cut the file short
+            content = content[:rng.randrange(len(content))]
+        elif kind == 1:  # made-up damage: bytes after the array
+            content = content + rng.choice(["x", "]", "}", " ]", ",[]", "\n\n", "  "])
+        elif content:  # made-up damage: one character replaced
+            j = rng.randrange(len(content))
+            content = content[:j] + rng.choice(['"', "{", "}", ",", ":", " "]) + content[j + 1:]
+        corrupted.append((f"{path}#{i}", content))
+    allf = files + corrupted
+    df = spark.createDataFrame(allf, "path string, content string")
+    expected_invalid, expected_urls = set(), Counter()
+    for path, content in allf:
+        ok, value = _strict_json(content)
+        if not ok or not isinstance(value, list):
+            expected_invalid.add(path)
+            continue
+        for e in value:
+            if isinstance(e, dict) and isinstance(e.get("url"), str):
+                expected_urls[e["url"]] += 1
+    assert {r["path"] for r in invalid_files(df).collect()} == expected_invalid
+    assert {r["url"]: r["count"] for r in visits_per_url(df).collect()} == dict(expected_urls)
