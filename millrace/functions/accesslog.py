@@ -5,10 +5,13 @@ The pattern below is the combined access-log layout (client, ident, auth, [time]
 ``VERB TARGET[ HTTP/version]`` or any other quoted text, kept as ``rawrequest``.
 The whole message must match.
 
-Parsing is two regex passes per line on the JVM: a match test, and one
-``regexp_replace`` that rewrites the line into its twelve groups joined by a
-control character, which ``split`` then cuts apart. A row whose fields contain that
-character falls back to one ``regexp_extract`` per field, so the result is exact.
+Parsing is one regex pass per line on the JVM: ``regexp_replace`` rewrites a
+matching line into its twelve groups joined by a control character, which ``split``
+then cuts apart, and leaves any other line unchanged. A rewritten line is always
+shorter than the original (the brackets, quotes and spaces of the layout are dropped
+and only eleven separators added), so "the rewrite differs from the line" is an
+exact match test. A row whose fields contain the separator falls back to one
+``regexp_extract`` per field, so the result is exact.
 """
 
 from __future__ import annotations
@@ -36,12 +39,16 @@ GROUP_SEP = "\u0001"
 _REWRITE = GROUP_SEP.join(f"${i}" for i in range(1, len(ACCESS_FIELDS) + 1))
 
 
-def _match(m: Column) -> Column:
-    return F.coalesce(m.rlike(COMBINED_LOG_PATTERN), F.lit(False))
+def _rewrite(m: Column) -> Column:
+    return F.regexp_replace(m, COMBINED_LOG_PATTERN, _REWRITE)
 
 
-def _groups(m: Column) -> Column:
-    return F.split(F.regexp_replace(m, COMBINED_LOG_PATTERN, _REWRITE), GROUP_SEP, -1)
+def _groups(rewritten: Column) -> Column:
+    return F.split(rewritten, GROUP_SEP, -1)
+
+
+def _matched(m: Column, rewritten: Column) -> Column:
+    return F.coalesce(rewritten != m, F.lit(False))
 
 
 def _fields_from(m: Column, ok: Column, parts: Column) -> list[Column]:
@@ -70,16 +77,18 @@ def access_fields(message: Column | str) -> list[Column]:
     does not match has every field NULL and ``parse_ok`` false.
     """
     m = F.col(message) if isinstance(message, str) else message
-    return _fields_from(m, _match(m), _groups(m))
+    rewritten = _rewrite(m)
+    return _fields_from(m, _matched(m, rewritten), _groups(rewritten))
 
 
 def parse_access_log(df: DataFrame, message: str = "message", keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per input row; ``keep`` columns are carried through unchanged.
 
-    The match test and the rewrite are computed once per row (see
-    ``compute_once``), so each field is an array lookup and filters on the fields
-    never re-run the regex.
+    The rewrite and its split are computed once per row (see ``compute_once``), so
+    each field is an array lookup and filters on the fields never re-run the regex.
     """
     m = F.col(message)
-    staged = compute_once(df, keep, {"_msg": m, "_ok": _match(m), "_parts": _groups(m)})
+    staged = compute_once(df, keep, {"_msg": m, "_rw": _rewrite(m)})
+    staged = compute_once(staged, keep, {"_msg": F.col("_msg"), "_ok": _matched(F.col("_msg"), F.col("_rw")),
+                                         "_parts": _groups(F.col("_rw"))})
     return staged.select(*keep, *_fields_from(F.col("_msg"), F.col("_ok"), F.col("_parts")))

@@ -24,9 +24,23 @@ def parse_json(text: Column | str) -> Column:
     content either breaks the parse or changes the element count (a stray ``]``
     closes the array after one element). One parse serves both the check and the value.
     """
+    return json_value_of(json_items(text))
+
+
+def json_items(text: Column | str) -> Column:
+    """The text parsed inside ``[`` ... ``,0]``, as ARRAY<VARIANT> (see ``parse_json``).
+
+    Compute this once per row (``operators.relational.compute_once``) when its value
+    is used several times, then take ``json_value_of``.
+    """
     wrapped = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(",0]")))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(items) == F.lit(2), F.element_at(items, 1))
+    return F.try_variant_get(wrapped, "$", "array<variant>")
+
+
+def json_value_of(items: Column | str) -> Column:
+    """The parsed value from ``json_items``, NULL when the text was not one valid JSON value."""
+    i = _c(items)
+    return F.when(F.size(i) == F.lit(2), F.element_at(i, 1))
 
 
 def json_kind(v: Column | str) -> Column:

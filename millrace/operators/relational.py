@@ -51,3 +51,12 @@ def compute_once(df: DataFrame, keep: Iterable[str], exprs: dict) -> DataFrame:
     """
     packed = F.struct(*[e.alias(name) for name, e in exprs.items()])
     return df.select(*keep, F.inline(F.array(packed)))
+
+
+def with_json(df: DataFrame, keep: Iterable[str], text: str, out: str = "v") -> DataFrame:
+    """``keep`` columns plus ``out``, the strict JSON parse of ``text`` (a VARIANT), parsed once per row."""
+    from millrace.functions.json import json_items, json_value_of
+
+    keep = list(keep)
+    staged = compute_once(df, keep, {"_items": json_items(text)})
+    return staged.select(*keep, json_value_of("_items").alias(out))

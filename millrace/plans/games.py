@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.json import array_elements, field, is_object, parse_json, string_field
+from millrace.functions.json import array_elements, field, is_object, string_field
+from millrace.operators.relational import with_json
 from millrace.functions.text import join_fields
 from millrace.session import fresh_dir
 from millrace.sources.tables import read_table, spread
@@ -21,8 +22,9 @@ def scheduled_games(responses: DataFrame) -> DataFrame:
     ``results`` element whose ``list`` is an array gives one row per object in it.
     """
     ok = responses.where(F.col("status") == F.lit(200))
-    results = ok.select("request_id", F.posexplode(array_elements(field(parse_json("body"), "results")))
-                        .alias("result_pos", "r"))
+    parsed = with_json(ok, ["request_id"], "body", out="_json")
+    results = parsed.select("request_id", F.posexplode(array_elements(field("_json", "results")))
+                            .alias("result_pos", "r"))
     items = results.select("request_id", "result_pos",
                            F.posexplode(array_elements(field("r", "list"))).alias("item_pos", "g"))
     games = items.where(is_object("g")).select(

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.json import has_field, is_object, number_field, parse_json, string_field
+from millrace.functions.json import has_field, is_object, number_field, string_field
 from millrace.functions.times import parse_local_datetime
 from millrace.operators.dedupe import dedupe_records
-from millrace.operators.relational import as_insert_changelog, compute_once
+from millrace.operators.relational import as_insert_changelog, with_json
 from millrace.operators.windows import window_aggregate
 from millrace.session import fresh_dir
 from millrace.sinks.tables import merge_new_rows, read_merged
@@ -50,9 +50,8 @@ def offset_bucket() -> F.Column:
 def decode_sensor(records: DataFrame, keep_topic: bool = False) -> DataFrame:
     """partition, offset, msg_key, sensor_id, temperature, create_time, broker_time, is_json_object."""
     ids = ["topic", "partition", "offset"] if keep_topic else ["partition", "offset"]
-    staged = compute_once(records.select(*ids, F.col("key").alias("msg_key"),
-                                         F.col("timestamp").alias("broker_time"), "value"),
-                          [*ids, "msg_key", "broker_time"], {"v": parse_json("value")})
+    staged = with_json(records.select(*ids, F.col("key").alias("msg_key"), F.col("timestamp").alias("broker_time"),
+                                      "value"), [*ids, "msg_key", "broker_time"], "value")
     return staged.select(
         *ids, "msg_key",
         string_field("v", "sensorId").alias("sensor_id"),
@@ -75,8 +74,7 @@ def alert_message(alerts: DataFrame) -> DataFrame:
 
 def read_alert_messages(messages: DataFrame) -> DataFrame:
     """Alert topic records back to typed rows, tagged as an insert-only changelog."""
-    v = parse_json("value")
-    rows = messages.select(F.split("key", "-").alias("k"), v.alias("v")).select(
+    rows = with_json(messages.select(F.split("key", "-").alias("k"), "value"), ["k"], "value").select(
         F.col("k")[0].cast("int").alias("partition"), F.col("k")[1].cast("bigint").alias("offset"),
         string_field("v", "sensorId").alias("sensor_id"),
         number_field("v", "temperature").alias("temperature"),
@@ -86,7 +84,7 @@ def read_alert_messages(messages: DataFrame) -> DataFrame:
 
 def decode_kpi(records: DataFrame) -> DataFrame:
     """partition, offset, five KPI fields and is_good (valid JSON object with all five fields)."""
-    staged = compute_once(records, ["partition", "offset"], {"v": parse_json("value")})
+    staged = with_json(records, ["partition", "offset"], "value")
     good = is_object("v")
     for name in KPI_FIELDS:
         good = good & has_field("v", name)
