@@ -137,10 +137,19 @@ def stream_distinct_words_approx(spark: SparkSession, folder: str) -> DataFrame:
     return state.select("distinct_words")
 
 
-def lowercase_window_count(spark: SparkSession, folder: str, size: str = "5 seconds") -> DataFrame:
-    """Per arrival-time window, the number of arriving all-lower-case lines (stream, drained)."""
-    lines = stream_table(spark, folder, "text_lines")
-    counts = window_count(lowercase_lines(lines), "arrived_at", size)
+def lowercase_window_count(spark: SparkSession, folder: str, size: str = "5 seconds",
+                           watermark: str | None = None) -> DataFrame:
+    """Per arrival-time window, the number of arriving all-lower-case lines (stream, drained).
+
+    Without ``watermark`` every window stays in state, so lines arriving in any order
+    are all counted. With it, windows older than the newest arrival time minus the
+    delay are dropped from state and lines arriving later than that are ignored,
+    which keeps state bounded on an endless stream.
+    """
+    lines = lowercase_lines(stream_table(spark, folder, "text_lines"))
+    if watermark:
+        lines = lines.withWatermark("arrived_at", watermark)
+    counts = window_count(lines, "arrived_at", size)
     return run_update_aggregate(counts, ["window_start", "window_end"], fresh_dir(spark, "lowercase-log"),
                                 fresh_dir(spark, "lowercase-ckpt"))
 
