@@ -3,8 +3,8 @@
 A plain ``sum(...) OVER (PARTITION BY key ORDER BY t)`` sends every row of a key to
 one task; one key holding a third of the data would stall the job. Instead:
 
-1. cut the first order column into quantile blocks (``approxQuantile``, a bounded
-   list of split points, then a JVM-side binary search per row);
+1. cut the first order column into quantile blocks (``approxQuantile`` on a sample,
+   a bounded list of split points, then a JVM-side binary search per row);
 2. aggregate each (key, block) to one subtotal and prefix-sum those subtotals per key
    (a key has at most one subtotal per block);
 3. run the window inside each (key, block) and add the carried-in subtotal.
@@ -39,16 +39,46 @@ def _ordinal(df: DataFrame, name: str) -> Column:
     return F.coalesce(c.cast("double"), F.lit(-math.inf))
 
 
+# Target input bytes per block, and the largest number of blocks (split points are
+# computed and shipped to every task, so their number is bounded).
+BLOCK_BYTES = 256 * 1024 * 1024
+MAX_BLOCKS = 1 << 16
+# Sampled rows per block used to place the split points.
+SAMPLE_ROWS_PER_BLOCK = 64
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of the DataFrame (file sizes for scans); 0 if unknown."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return 0
+
+
 def default_blocks(df: DataFrame) -> int:
-    """Blocks per job: four per shuffle partition, so each block is a fraction of a task."""
+    """Blocks per job: at least four per shuffle partition, and enough that a block holds
+    about ``BLOCK_BYTES`` of input, up to ``MAX_BLOCKS``."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(4, 4 * parts)
+    by_size = _estimated_bytes(df) // BLOCK_BYTES
+    return int(min(MAX_BLOCKS, max(4, 4 * parts, by_size)))
 
 
 def quantile_block(df: DataFrame, ordinal_col: str, out: str, blocks: int) -> DataFrame:
-    """Add ``out``: the quantile block (0, 1, ...) of ``ordinal_col``, rising with it."""
+    """Add ``out``: the quantile block (0, 1, ...) of ``ordinal_col``, rising with it.
+
+    Split points come from ``approxQuantile`` on a seeded sample of about
+    ``SAMPLE_ROWS_PER_BLOCK`` rows per block (the whole column when it is small), so
+    their cost does not grow with the input. Uneven split points only unbalance
+    blocks; the running totals stay exact whatever they are.
+    """
     probs = [i / blocks for i in range(1, blocks)]
-    bounds = df.approxQuantile(ordinal_col, probs, 1.0 / (10.0 * blocks)) if probs else []
+    column = df.select(ordinal_col)
+    bytes_estimate = _estimated_bytes(df)
+    rows_estimate = bytes_estimate // 16 if bytes_estimate else 0
+    wanted = SAMPLE_ROWS_PER_BLOCK * blocks
+    if rows_estimate > 4 * wanted:
+        column = column.sample(withReplacement=False, fraction=wanted / rows_estimate, seed=17)
+    bounds = column.approxQuantile(ordinal_col, probs, 1.0 / (4.0 * blocks)) if probs else []
     splits = sorted({b for b in bounds if b is not None and math.isfinite(b)})
     splits = [-math.inf, *splits, math.inf]
     if len(splits) < 3:
