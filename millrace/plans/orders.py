@@ -12,6 +12,9 @@ from millrace.sources.jdbc import rows_after
 from millrace.sources.tables import read_table
 
 ORDER_COLUMNS = ["order_id", "order_sn", "user_id", "order_status", "goods_amount", "add_time", "update_time"]
+# Orders per mirror bucket: order ids rise with time and changes hit recent orders most,
+# so a run rewrites few buckets.
+ORDERS_PER_BUCKET = 1_000_000
 
 
 def members_as_messages(members: DataFrame) -> DataFrame:
@@ -56,7 +59,8 @@ def mirror_changes(orders_reader, mirror: str, cursor: CursorStore, staging_root
     newest = batch.agg(F.max("update_time")).first()[0]
     if newest is None:
         return
-    upsert_rows(batch, mirror, ["order_id"], "update_time", staging=fresh_dir(spark, "mirror-stage"))
+    upsert_rows(batch, mirror, ["order_id"], "update_time", staging=fresh_dir(spark, "mirror-stage"),
+                bucket=F.floor(F.col("order_id") / F.lit(ORDERS_PER_BUCKET)))
     cursor.save(newest)
 
 

@@ -52,19 +52,22 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upsert_rows(batch: DataFrame, path: str, keys: Sequence[str], version_col: str, staging: str,
-                buckets: int = 64) -> None:
+                bucket=None, buckets: int = 64) -> None:
     """Insert new keys and replace stored rows with the batch's row for the same key.
 
     Rows of the touched buckets are recombined (stored rows not in the batch, plus
     the newest batch row per key), staged, then swapped in with a dynamic partition
-    overwrite, so untouched buckets are never rewritten. Applying the same batch twice
-    gives the same table.
+    overwrite, so untouched buckets are never rewritten. ``bucket`` computes a row's
+    bucket from its keys (a hash bucket by default); a range of a rising key keeps
+    the changes of one run in few buckets. Applying the same batch twice gives the
+    same table.
     """
     spark = batch.sparkSession
     keys = list(keys)
     newest = Window.partitionBy(*keys).orderBy(F.col(version_col).desc())
+    bucket = key_bucket(keys, buckets) if bucket is None else bucket
     incoming = (batch.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).drop("_rn")
-                .withColumn(BUCKET_COL, key_bucket(keys, buckets)))
+                .withColumn(BUCKET_COL, bucket))
     if path_exists(spark, path):
         stored = spark.read.parquet(path)
         touched = incoming.select(BUCKET_COL).distinct()
