@@ -96,11 +96,17 @@ def user_url_filter_insert(spark: SparkSession, folder: str, user_name: str = "M
     return spark.table(table)
 
 
-def log_shipping(spark: SparkSession, folder: str, topic: Topic | None = None) -> DataFrame:
-    """Forward every raw log line, unparsed and without shipper metadata, to a text topic."""
+def log_shipping(spark: SparkSession, folder: str, topic: Topic | None = None,
+                 random_keys: bool = False) -> DataFrame:
+    """Forward every raw log line, unparsed and without shipper metadata, to a text topic.
+
+    Messages carry no key, or a random UUID key with ``random_keys`` (spreading them
+    over the topic's partitions).
+    """
     topic = topic or Topic("access-log", folder=fresh_dir(spark, "log-topic"))
     lines = stream_table(spark, folder, "access_lines")
-    drain(topic.write_stream(lines.select(F.lit(None).cast("string").alias("key"), F.col("message").alias("value"))),
+    key = F.expr("uuid()") if random_keys else F.lit(None).cast("string")
+    drain(topic.write_stream(lines.select(key.alias("key"), F.col("message").alias("value"))),
           fresh_dir(spark, "log-shipping-ckpt"))
     return topic.read(spark).select("value")
 

@@ -70,3 +70,14 @@ def test_kpi_feed_round_trip(spark, small, scratch):
     assert (loaded["mem_total_nums"], loaded["mem_order_nums"], loaded["order_nums"], loaded["buy_rate"],
             loaded["current_dt"]) == (expected["mem_total_nums"], expected["mem_order_nums"], expected["order_nums"],
                                       expected["buy_rate"], "2024-03-01T08:30:00.123Z")
+
+
+def test_log_shipping_keeps_every_line_and_can_key_randomly(spark, small, scratch):
+    from millrace.plans.access import log_shipping
+    from millrace.sources.tables import read_table
+    topic = Topic("log-lines", folder=f"{scratch}/topic")
+    shipped = log_shipping(spark, small, topic=topic, random_keys=True)
+    source = read_table(spark, small, "access_lines").select("message")
+    assert shipped.exceptAll(source).count() == 0 and source.exceptAll(shipped).count() == 0
+    keys = topic.read(spark).select("key")
+    assert keys.where("key IS NULL").count() == 0 and keys.distinct().count() == keys.count()
