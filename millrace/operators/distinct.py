@@ -21,7 +21,10 @@ def distinct_estimate(value: Column | str, lg_entries: int = THETA_LG_ENTRIES) -
     many tasks costs one small sketch per task, and no value is shuffled.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.theta_sketch_estimate(F.theta_sketch_agg(v, lg_entries)).cast("bigint")
+    sketched = F.theta_sketch_estimate(F.theta_sketch_agg(v, lg_entries)).cast("bigint")
+    # The sketch skips empty strings; an empty value present counts as one more.
+    empty_seen = F.coalesce(F.max((v.cast("string") == F.lit("")).cast("bigint")), F.lit(0).cast("bigint"))
+    return sketched + empty_seen
 
 
 def approx_distinct_by(df: DataFrame, groups: Sequence[str | Column], value: str, out: str,

@@ -116,3 +116,9 @@ def test_local_times_do_not_depend_on_session_zone(spark):
         assert back[0]["m"] == 1710037800000000
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_distinct_estimate_counts_the_empty_string(spark):
+    df = spark.createDataFrame([("g", ""), ("g", "a"), ("g", ""), ("g", None), ("h", "b")], "g string, v string")
+    got = {r["g"]: r["n"] for r in approx_distinct_by(df, ["g"], "v", "n").collect()}
+    assert got == {"g": 2, "h": 1}

@@ -20,6 +20,7 @@ CASES = [
     (words.tokenize_lines, words.TOKENS_SQL), (words.word_count, words.WORD_COUNTS_SQL),
     (words.distinct_word_total, words.DISTINCT_WORDS_SQL), (words.running_line_count, words.RUNNING_LINE_COUNTS_SQL),
     (words.stream_line_count, words.LINE_COUNTS_SQL), (words.stream_word_count, words.WORD_COUNTS_SQL),
+    (words.stream_distinct_words_approx, words.DISTINCT_WORDS_SQL),
     (words.lowercase_window_count, words.LOWERCASE_WINDOW_COUNTS_SQL),
     (ticks.tumbling_sum, ticks.TUMBLING_SUMS_SQL), (ticks.sliding_sum, ticks.SLIDING_SUMS_SQL),
     (ticks.keyed_sliding_sum, ticks.PARITY_SLIDING_SUMS_SQL), (ticks.count_window_sum, ticks.COUNT_WINDOW_SUMS_SQL),
