@@ -91,3 +91,43 @@ def test_kpi_decoding_goodness(spark):
     assert str(got[0]["buy_rate"]) == "0.5000" and got[0]["current_dt"] == "2024-01-27T09:18:03.000Z"
     assert got[1]["buy_rate"] is None
     assert df.where(F.col("offset") >= 0).count() == 4
+
+
+def land_records(folder, name, rows):
+    """One landed file of topic records (made-up readings for the test)."""
+    os.makedirs(folder, exist_ok=True)
+    cols = list(zip(*rows, strict=True))
+    table = pa.table({"topic": list(cols[0]), "partition": pa.array(cols[1], pa.int32()),
+                      "offset": pa.array(cols[2], pa.int64()),
+                      "timestamp": pa.array(cols[3], pa.timestamp("us", tz="UTC")),
+                      "key": list(cols[4]), "value": list(cols[5])})
+    path = os.path.join(folder, name + ".parquet")
+    pq.write_table(table, path)
+    _CLOCK[0] += 10
+    os.utime(path, (_CLOCK[0], _CLOCK[0]))
+
+
+def test_alert_counts_drop_copies_redelivered_in_later_batches(spark, scratch):
+    from millrace.plans.topics import alert_records
+
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+    def reading(offset, sensor, temp):
+        value = '{"sensorId":"%s","temperature":%s,"create_time":"2024-01-01 00:00:0%d"}' % (sensor, temp, offset % 10)
+        return ("sensor-readings", 0, offset, t + dt.timedelta(seconds=offset), sensor, value)
+
+    first = [reading(1, "s1", 31.0), reading(2, "s1", 30.0), reading(3, "s2", 35.5)]
+    second = [reading(1, "s1", 31.0), reading(4, "s1", 40.0), reading(3, "s2", 35.5), reading(5, "s2", "null")]
+    landing, log, ckpt = f"{scratch}/in", f"{scratch}/log", f"{scratch}/ckpt"
+    schema = "topic string, partition int, offset long, timestamp timestamp, key string, value string"
+
+    def run():
+        stream = stream_folder(spark, landing, schema, max_files_per_trigger=1)
+        counts = alert_records(stream).groupBy("sensor_id").count()
+        return run_update_aggregate(counts, ["sensor_id"], log, ckpt)
+
+    land_records(landing, "a", first)
+    run()
+    land_records(landing, "b", second)  # copies of offsets 1 and 3 arrive again after a restart
+    got = {r["sensor_id"]: r["count"] for r in run().collect()}
+    assert got == {"s1": 2, "s2": 1}
