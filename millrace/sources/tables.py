@@ -50,7 +50,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     it would then use one core. When the input has fewer partitions than the
     cluster's default parallelism, rows are redistributed round-robin. Large inputs
     (many files) already have enough partitions and are left untouched, so this
-    adds no shuffle at scale. Streams are left as they are.
+    adds no shuffle at scale. Streams are left as they are. Call it on a scan (as the
+    jobs do): counting the partitions of a plan with exchanges would run those stages.
     """
     if df.isStreaming:
         return df
