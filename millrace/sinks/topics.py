@@ -49,20 +49,20 @@ class Topic:
         return records.writeStream.format("parquet").option("path", self.folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All records published so far."""
+        """All records published so far (from Kafka also with their partition and offset)."""
         if self.bootstrap_servers:
             return (spark.read.format("kafka").option("kafka.bootstrap.servers", self.bootstrap_servers)
                     .option("subscribe", self.name).options(**self.options).load()
-                    .select("topic", F.col("key").cast("string").alias("key"),
+                    .select("topic", "partition", "offset", F.col("key").cast("string").alias("key"),
                             F.col("value").cast("string").alias("value"), "timestamp"))
         return spark.read.schema(RECORD_SCHEMA).parquet(self.folder).where(F.col("topic") == self.name)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The topic as a stream."""
+        """The topic as a stream (from Kafka also with each record's partition and offset)."""
         if self.bootstrap_servers:
             return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.bootstrap_servers)
                     .option("subscribe", self.name).options(**self.options).load()
-                    .select("topic", F.col("key").cast("string").alias("key"),
+                    .select("topic", "partition", "offset", F.col("key").cast("string").alias("key"),
                             F.col("value").cast("string").alias("value"), "timestamp"))
         return spark.readStream.schema(RECORD_SCHEMA).parquet(self.folder).where(F.col("topic") == self.name)
 
