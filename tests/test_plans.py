@@ -81,3 +81,12 @@ def test_log_shipping_keeps_every_line_and_can_key_randomly(spark, small, scratc
     assert shipped.exceptAll(source).count() == 0 and source.exceptAll(shipped).count() == 0
     keys = topic.read(spark).select("key")
     assert keys.where("key IS NULL").count() == 0 and keys.distinct().count() == keys.count()
+
+
+def test_command_line_resolves_jobs():
+    from millrace.__main__ import resolve
+    assert resolve("kpi.member_buy_rate") is kpi.member_buy_rate
+    with pytest.raises(SystemExit):
+        resolve("member_buy_rate")
+    with pytest.raises(SystemExit):
+        resolve("kpi.no_such_job")
