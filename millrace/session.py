@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -39,25 +39,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, state tables and job outputs.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory), which every executor can reach. Only when neither is set,
-    as in local tests, a fresh local folder is created and registered.
+    This is the folder named by ``spark.checkpoint.dir`` (or the context's checkpoint
+    directory), which every executor can reach. Only on a ``local`` master, where the
+    executors share the machine with the driver, is a new local folder used when neither
+    is set; on a cluster that is an error.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get(CHECKPOINT_CONF, None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-    if not root:
-        root = tempfile.mkdtemp(prefix="millrace-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        if not root:
+            if not re.match(r"local(\[|$)", spark.sparkContext.master):
+                raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
+            root = tempfile.mkdtemp(prefix="millrace-")
+            spark.conf.set(CHECKPOINT_CONF, root)
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder path under the working root, unique to this call."""
-    root = work_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
