@@ -14,6 +14,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -66,9 +67,12 @@ class Toxicity:
         return math.log(share / (1 - share)) - math.log(self.rate / (1 - self.rate)) - DRIFT
 
     def token_scores(self, text: str | None, label: int | None = None) -> np.ndarray:
+        """The scores of a text's tokens in order. One that only repeats the token before it is no new evidence."""
         tokens = (text or "").lower().split()
         scores = self.scores if label is None else {t: self.score(t, label) for t in set(tokens)}
-        return np.fromiter(map(scores.__getitem__, tokens), np.float64, len(tokens))
+        found = np.fromiter(map(scores.__getitem__, tokens), np.float64, len(tokens))
+        found[1:][np.fromiter(map(eq, tokens[1:], tokens), bool, max(0, len(tokens) - 1))] = -DRIFT
+        return found
 
     def significance(self, segments: list[float], n: int) -> float:
         """The summed surprise (negative log of the expected number by chance) of all significant segments."""
