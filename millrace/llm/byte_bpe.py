@@ -12,6 +12,7 @@ import base64
 import hashlib
 from functools import lru_cache
 from heapq import heappop, heappush
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import BinaryType
 
-from millrace.llm.words import Memory, spaced_parts
+from millrace.llm.words import TokenMemory, spaced_parts
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
@@ -93,8 +94,12 @@ class ByteBPE:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         pieces = regex.compile(pattern).findall
-        encode = Memory(lambda piece: np.array(merge(piece.encode(), self.ranks), "<u4").tobytes())
-        self.parts = Memory(lambda part: b"".join([encode[p] for p in pieces(part)]))
+
+        def encode(part: str) -> bytes:
+            ids = [i for piece in pieces(part) for i in merge(piece.encode(), self.ranks)]
+            return pack(f"<{len(ids)}I", *ids)
+
+        self.parts = TokenMemory(encode)
 
     def encode(self, text: str) -> bytes:
         """The text's token ids as little-endian unsigned 32-bit integers."""

@@ -14,6 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from millrace.llm.files import create, open_random
-from millrace.llm.words import Memory, spaced_parts
+from millrace.llm.words import TokenMemory, spaced_parts
 
 MAGIC = {2: b"TOKREC02", 4: b"TOKREC04"}
 FRAME = 16
@@ -56,10 +57,10 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.known = Memory(lambda part: self._pack(self.tokenizer.encode(part, add_special_tokens=False).ids))
+        self.known = TokenMemory(lambda part: self._pack(self.tokenizer.encode(part, add_special_tokens=False).ids))
 
     def _pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, f"<u{self.width}").tobytes()
+        return pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
     def encode(self, text: str, end: int) -> bytes:
         return b"".join(map(self.known.__getitem__, spaced_parts(text))) + self._pack([end])

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-MOST_PARTS = 400_000
+MOST_PARTS = 1_200_000
 LONG_PART = 200
 _CUT = "\0 "
 _two_blanks = re.compile(r"\s\s").search
@@ -40,3 +40,21 @@ class Memory(dict):
                 self.clear()
             self[part] = made
         return made
+
+
+class TokenMemory(Memory):
+    """Packed token ids of parts, where parts that are several words and marks are put together from these.
+
+    Between a letter and the punctuation that ends a part, and around a single line break, byte-level
+    tokenizers always have a token border. So only plain words take up memory and work.
+    """
+
+    def __missing__(self, part: str) -> bytes:
+        word = part.rstrip(".,;:!?")
+        if len(word) < len(part) and word[-1:].isalpha():
+            return self[word] + self[part[len(word):]]
+        if "\n" in part:
+            lines = part.split("\n")
+            if not any(not line or line[0].isspace() or line[-1].isspace() for line in lines):
+                return self["\n"].join([self[line] for line in lines])
+        return super().__missing__(part)
