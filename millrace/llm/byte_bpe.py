@@ -96,7 +96,8 @@ class ByteBPE:
         pieces = regex.compile(pattern).findall
 
         def encode(part: str) -> bytes:
-            ids = [i for piece in pieces(part) for i in merge(piece.encode(), self.ranks)]
+            whole = part[1:].isalpha() and (part[0] == " " or part[0].isalpha())  # one word is one pre-token
+            ids = [i for piece in ([part] if whole else pieces(part)) for i in merge(piece.encode(), self.ranks)]
             return pack(f"<{len(ids)}I", *ids)
 
         self.parts = TokenMemory(encode)

@@ -37,7 +37,9 @@ class PrefixCounter:
             raise ValueError("only models without normalisation and without spaces inside pieces can be counted by parts")
         self.longest = max(map(len, self.score))
         self.stable = Memory(lambda pair: self._merge(pair[0] + pair[1]) == [t for t in pair if t])
-        self.totals = Memory(lambda part: int(self.part_counts(part)[-1]))
+        self.totals = Memory(self._total)
+        self.marks = "".join(m for m in ".,;:!?" if not any(a.isalpha() and b == m for p in self.score for a, b in zip(p, p[1:])))
+        self.breaks = not any("\n" in p for p in self.score)
 
     def _merge(self, text: str) -> list[str]:
         """BPE of a few characters."""
@@ -49,12 +51,21 @@ class PrefixCounter:
             i = min(pairs)[1]
             run[i:i + 2] = [run[i] + run[i + 1]]
 
-    def part_counts(self, part: str) -> np.ndarray:
+    def _total(self, part: str) -> int:
+        """The count of one part, put together where no piece crosses a line break or the border to closing marks."""
+        if self.breaks and "\n" in part:
+            return sum(self.totals[line] for line in part.split("\n") if line) + part.count("\n")
+        word = part.rstrip(self.marks) if self.marks else part
+        if len(word) < len(part) and word[-1:].isalpha():
+            return self.totals[word] + self.totals[part[len(word):]]
+        return self.part_counts(part)[-1]
+
+    def part_counts(self, part: str) -> list[int]:
         """Token counts of the prefixes of one part, from the empty one on."""
         n, score, stable = len(part), self.score, self.stable
-        counts, last = np.zeros(n + 1, np.int64), [""] * (n + 1)
+        counts, last = [0] * (n + 1), [""] * (n + 1)
         for end in range(1, n + 1):
-            for start in range(max(0, end - self.longest), end):
+            for start in range(end - 1, max(0, end - self.longest) - 1, -1):  # only one token fits; most are short
                 token = part[start:end]
                 if (token in score or start == end - 1) and stable[last[start], token]:
                     counts[end] = counts[start] + (1 if token in score else len(token.encode()))
@@ -68,12 +79,12 @@ class PrefixCounter:
 
     def prefix_counts(self, text: str) -> np.ndarray:
         """``result[i]`` is the number of tokens of ``text[:i]``, for i from 0 to the length."""
-        total, found = 0, [np.zeros(1, np.int64)]
+        total, found = 0, [0]
         for k, part in enumerate(self._cut(text)):
             counts = self.part_counts(part)
-            found.append(total + counts[1 + (k == 0):])  # the first space stands before the text
+            found += [total + n for n in counts[1 + (k == 0):]]  # the first space stands before the text
             total += counts[-1]
-        return np.concatenate(found)
+        return np.array(found)
 
     def longest_prefix(self, text: str, budget: int) -> int:
         """How many characters of ``text`` fit into ``budget`` tokens."""

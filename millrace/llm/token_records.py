@@ -72,6 +72,11 @@ def load(path: str) -> Encoder:
     return Encoder(path)
 
 
+def _as_text(rows: DataFrame, id: str) -> DataFrame:
+    """pandas would turn a column of integers with nulls into rounded floats."""
+    return rows.withColumn(id, F.col(id).cast("string"))
+
+
 def write_records(docs: DataFrame, tokenizer: str, folder: str, end: int = 2, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode every text (null: empty), append the id ``end`` and write the records under ``folder``.
 
@@ -94,8 +99,8 @@ def write_records(docs: DataFrame, tokenizer: str, folder: str, end: int = 2, id
                 yield pd.DataFrame(rows, columns=[id, "part", "file", "offset", "length"])
 
     ordered = docs.select(F.col(id), F.col(text).alias("_text")).repartitionByRange(id).sortWithinPartitions(id)
-    kind = docs.schema[id].dataType.simpleString()
-    ordered.mapInPandas(write, f"`{id}` {kind}, {INDEX_SCHEMA}").write.parquet(f"{folder}/index")
+    index = _as_text(ordered, id).mapInPandas(write, f"`{id}` string, {INDEX_SCHEMA}")
+    index.withColumn(id, F.col(id).cast(docs.schema[id].dataType)).write.parquet(f"{folder}/index")
     return docs.sparkSession.read.parquet(f"{folder}/index")
 
 
@@ -115,8 +120,8 @@ def read_records(index: DataFrame, id: str = "doc_id") -> DataFrame:
                                for at, n in zip(some["offset"], some["length"])]
                         yield some[[id, "part", "offset"]].assign(ids=ids)
 
-    kind = index.schema[id].dataType.simpleString()
-    return index.mapInPandas(read, f"`{id}` {kind}, part int, offset long, ids binary")
+    records = _as_text(index, id).mapInPandas(read, f"`{id}` string, part int, offset long, ids binary")
+    return records.withColumn(id, F.col(id).cast(index.schema[id].dataType))
 
 
 def with_starts(records: DataFrame) -> DataFrame:

@@ -104,8 +104,10 @@ def write_archives(pages: DataFrame, folder: str, segment_bytes: int = 1 << 14,
                           F.coalesce(html, F.lit("")).alias("html"), F.sha1(F.coalesce(html, F.lit(""))).alias("digest"))
     repeated = (bodies.where(F.octet_length("html") >= least_bytes).groupBy("digest")
                 .agg(F.min("page").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    # ids travel as text: pandas would turn integers with nulls into rounded floats
     planned = bodies.join(repeated, "digest", "left").select(
-        "page", "url", "html", F.when(F.col("page").eqNullSafe(F.col("original")), None).otherwise(F.col("original")).alias("original"))
+        F.col("page").cast("string"), "url", "html",
+        F.when(~F.col("page").eqNullSafe(F.col("original")), F.col("original").cast("string")).alias("original"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, n = TaskContext.get(), 0
@@ -122,8 +124,8 @@ def write_archives(pages: DataFrame, folder: str, segment_bytes: int = 1 << 14,
     return planned.mapInPandas(write, "file string, pages long").checkpoint()
 
 
-def _id(value) -> int | None:
-    return None if pd.isna(value) else int(value)
+def _id(value: str | None) -> int | None:
+    return None if value is None else int(value)
 
 
 def parse_records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
