@@ -25,7 +25,7 @@ from millrace.operators.relational import compute_once
 # Combined access-log line; twelve groups in the order of ACCESS_FIELDS.
 COMBINED_LOG_PATTERN = (
     r'^(\S+) (\S+) (\S+) \[([^\]]+)\] "(?:(\w+) (\S+)(?: HTTP/([\d.]+))?|(.*?))" '
-    r'(\d+|-) (\d+|-) "((?:[^"\\]|\\.)*+)" "((?:[^"\\]|\\.)*+)"$'
+    r'(\d+|-) (\d+|-) "((?:[^"\\]|\\.)*+)" "((?:[^"\\]|\\.)*+)"\z'
 )
 
 # Group names, in pattern order.

@@ -9,10 +9,10 @@ from millrace.functions.accesslog import parse_access_log
 from millrace.operators.distinct import approx_distinct_by
 from millrace.operators.relational import require_columns
 from millrace.operators.windows import window_count
-from millrace.session import fresh_dir
+from millrace.session import fresh_dir, job_folders
 from millrace.sinks.tables import create_declared_table, insert_by_name
 from millrace.sinks.topics import Topic
-from millrace.sources.tables import read_table, spread, stream_table
+from millrace.sources.tables import read_table, stream_table
 from millrace.streaming.runner import drain, run_append
 
 LOG_KEYS = ("host", "path", "line_no")
@@ -24,7 +24,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return parsed_lines(spread(read_table(spark, folder, "access_lines")))
+    return parsed_lines(read_table(spark, folder, "access_lines"))
 
 
 def requests_by_url_path(parsed: DataFrame) -> DataFrame:
@@ -62,10 +62,11 @@ def access_log_parse(spark: SparkSession, folder: str, out_dir: str | None = Non
     return spark.read.parquet(out_dir)
 
 
-def access_log_stream_parse(spark: SparkSession, folder: str) -> DataFrame:
+def access_log_stream_parse(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Parse lines as they are shipped and append them to the typed log table (exactly once)."""
+    place = job_folders(spark, "access-log-stream-parse", work)
     lines = stream_table(spark, folder, "access_lines")
-    return run_append(parsed_lines(lines), fresh_dir(spark, "access-log-table"), fresh_dir(spark, "access-log-ckpt"))
+    return run_append(parsed_lines(lines), place("access-log-table"), place("access-log-ckpt"))
 
 
 def access_url_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,17 +98,18 @@ def user_url_filter_insert(spark: SparkSession, folder: str, user_name: str = "M
 
 
 def log_shipping(spark: SparkSession, folder: str, topic: Topic | None = None,
-                 random_keys: bool = False) -> DataFrame:
+                 random_keys: bool = False, work: str | None = None) -> DataFrame:
     """Forward every raw log line, unparsed and without shipper metadata, to a text topic.
 
     Messages carry no key, or a random UUID key with ``random_keys`` (spreading them
     over the topic's partitions).
     """
-    topic = topic or Topic("access-log", folder=fresh_dir(spark, "log-topic"))
+    place = job_folders(spark, "log-shipping", work or (topic and topic.work_folder))
+    topic = topic or Topic("access-log", folder=place("log-topic"))
     lines = stream_table(spark, folder, "access_lines")
     key = F.expr("uuid()") if random_keys else F.lit(None).cast("string")
     drain(topic.write_stream(lines.select(key.alias("key"), F.col("message").alias("value"))),
-          fresh_dir(spark, "log-shipping-ckpt"))
+          place("log-shipping-ckpt"))
     return topic.read(spark).select("value")
 
 
@@ -115,7 +117,7 @@ def log_shipping(spark: SparkSession, folder: str, topic: Topic | None = None,
 # DuckDB's regex engine has no possessive quantifiers; here they match like greedy ones,
 # because a backslash can only be consumed as the start of an escape pair.
 _RE = (r'^(\S+) (\S+) (\S+) \[([^\]]+)\] "(?:(\w+) (\S+)(?: HTTP/([\d.]+))?|(.*?))" '
-       r'(\d+|-) (\d+|-) "((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"$')
+       r'(\d+|-) (\d+|-) "((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"\z')
 
 
 _NAMES = ["clientip", "ident", "auth", "tstext", "verb", "request", "httpversion", "rawrequest",

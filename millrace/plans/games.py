@@ -9,7 +9,7 @@ from millrace.functions.json import array_elements, field, is_object, string_fie
 from millrace.operators.relational import with_json
 from millrace.functions.text import join_fields
 from millrace.session import fresh_dir
-from millrace.sources.tables import read_table, spread
+from millrace.sources.tables import read_table
 
 # Separator of the formatted game line: the full-width colon U+FF1A.
 GAME_LINE_SEP = "："
@@ -43,7 +43,7 @@ def failed_responses(responses: DataFrame) -> DataFrame:
 
 def game_schedule_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """One record per scheduled game; responses whose status is not 200 are reported aside."""
-    responses = spread(read_table(spark, folder, "game_responses"))
+    responses = read_table(spark, folder, "game_responses")
     failed_responses(responses).write.parquet(fresh_dir(spark, "game-failed-responses"))
     return scheduled_games(responses)
 

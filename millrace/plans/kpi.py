@@ -148,8 +148,7 @@ def kpi_feed_publish(spark: SparkSession, folder: str, as_of: dt.datetime = DEFA
     """One scheduled run: compute the KPI snapshot, publish it, and return the published message."""
     topic = topic or Topic(ORDER_TOPIC, folder=fresh_dir(spark, "order-topic"))
     message = kpi_message(member_buy_rate(spark, folder, as_of))
-    topic.write(message)
-    return topic.read(spark).select("key", "value")
+    return topic.write(message)
 
 
 # Reference SQL (DuckDB dialect) over the members and shop_orders tables, used by the tests.

@@ -69,8 +69,7 @@ def mirror_changes(orders_reader, mirror: str, cursor: CursorStore, staging_root
 
 def members_to_topic_json(spark: SparkSession, folder: str, topic: Topic | None = None) -> DataFrame:
     topic = topic or Topic("members", folder=fresh_dir(spark, "members-topic"))
-    topic.write(members_as_messages(read_table(spark, folder, "members")))
-    return topic.read(spark).select("key", "value")
+    return topic.write(members_as_messages(read_table(spark, folder, "members")))
 
 
 def orders_to_topic_incremental(spark: SparkSession, folder: str, cursor_path: str | None = None,

@@ -9,7 +9,7 @@ from millrace.functions.times import local_as_utc_instant, utc_instant_as_local
 from millrace.operators.running import keyed_running_total
 from millrace.operators.windows import count_window_sum as count_window_groups
 from millrace.operators.windows import window_sum
-from millrace.session import fresh_dir
+from millrace.session import job_folders
 from millrace.sources.tables import read_table, stream_table
 from millrace.streaming.runner import run_append
 from millrace.streaming.state_tables import count_window_batches, read_all_versions, running_total_batches
@@ -42,15 +42,16 @@ def keyed_sliding_sum(spark: SparkSession, folder: str, size: str = "10 seconds"
     return out.select("window_start", "window_end", "parity", "total")
 
 
-def count_window_sum(spark: SparkSession, folder: str, size: int = 5) -> DataFrame:
+def count_window_sum(spark: SparkSession, folder: str, size: int = 5, work: str | None = None) -> DataFrame:
     """Sums over consecutive groups of ``size`` ticks in arrival (tick_id) order; only complete groups.
 
     Runs as a stream: each micro-batch numbers its ticks after those already seen,
     emits the groups it completes and carries the unfinished tail in a state table.
     """
-    out, state = fresh_dir(spark, "count-windows"), fresh_dir(spark, "count-window-state")
+    place = job_folders(spark, "count-window-sum", work)
+    out, state = place("count-windows"), place("count-window-state")
     count_window_batches(stream_table(spark, folder, "number_ticks"), "tick_id", "num", size, out, state,
-                         fresh_dir(spark, "count-window-ckpt"), "tick_id bigint, num int")
+                         place("count-window-ckpt"), "tick_id bigint, num int")
     return read_all_versions(spark, out).select("group_no", "first_tick_id", "last_tick_id", "total")
 
 
@@ -84,7 +85,7 @@ def watermarked_sums(stream: DataFrame, time_col: str, value: str, size: str, de
 
 
 def watermarked_window_sum(spark: SparkSession, folder: str, size: str = "5 seconds",
-                           delay: str = "3 seconds") -> DataFrame:
+                           delay: str = "3 seconds", work: str | None = None) -> DataFrame:
     """Event-time window sums of a tick stream behind a watermark; only closed windows are emitted.
 
     The watermark trails the largest event time seen by ``delay``. A window is written
@@ -93,15 +94,17 @@ def watermarked_window_sum(spark: SparkSession, folder: str, size: str = "5 seco
     bounded however long the stream runs. Event time is the local birth time read
     as UTC, since watermarks need instants.
     """
+    place = job_folders(spark, "watermarked-window-sum", work)
     sums = watermarked_sums(stream_table(spark, folder, "number_ticks"), "birth_time", "num", size, delay)
-    return run_append(sums, fresh_dir(spark, "watermarked-sums"), fresh_dir(spark, "watermarked-sums-ckpt"))
+    return run_append(sums, place("watermarked-sums"), place("watermarked-sums-ckpt"))
 
 
-def running_sum(spark: SparkSession, folder: str) -> DataFrame:
+def running_sum(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Running totals per source over a stream of ticks; per-source totals carry across batches."""
-    out, state = fresh_dir(spark, "running-sum"), fresh_dir(spark, "running-sum-state")
+    place = job_folders(spark, "running-sum", work)
+    out, state = place("running-sum"), place("running-sum-state")
     running_total_batches(stream_table(spark, folder, "number_ticks"), ["source"], ["tick_id"], "num",
-                          "running_total", out, state, fresh_dir(spark, "running-sum-ckpt"), "source string")
+                          "running_total", out, state, place("running-sum-ckpt"), "source string")
     return read_all_versions(spark, out).select("tick_id", "source", "running_total")
 
 

@@ -14,10 +14,10 @@ from millrace.functions.times import parse_local_datetime
 from millrace.operators.dedupe import dedupe_records
 from millrace.operators.relational import as_insert_changelog, with_json
 from millrace.operators.windows import window_aggregate
-from millrace.session import fresh_dir
+from millrace.session import job_folders
 from millrace.sinks.tables import merge_new_rows, read_merged
 from millrace.sinks.topics import Topic
-from millrace.sources.tables import read_table, spread, stream_table
+from millrace.sources.tables import read_table, stream_table
 from millrace.streaming.runner import drain, run_update_aggregate
 from millrace.streaming.state_tables import read_all_versions, running_total_batches, write_version
 
@@ -119,20 +119,22 @@ def alert_records(records: DataFrame, threshold: float = ALERT_THRESHOLD, delay:
 
 
 def _alerts(spark: SparkSession, folder: str) -> DataFrame:
-    alerts = alert_records(spread(_records(spark, folder)))
+    alerts = alert_records(_records(spark, folder))
     return alerts.where(F.col("sensor_id").isNotNull() & F.col("create_time").isNotNull())
 
 
 # Entry points: (spark, folder) -> DataFrame
 
 
-def sensor_topic_decode(spark: SparkSession, folder: str, view: str = "sensor_readings") -> DataFrame:
+def sensor_topic_decode(spark: SparkSession, folder: str, view: str = "sensor_readings",
+                        work: str | None = None) -> DataFrame:
     """Decode the readings stream through a SQL view into a typed table; non-objects are quarantined.
 
     Each micro-batch is decoded once and written as its own version of the typed
     table and of the quarantine table, so a retried batch replaces its own output.
     """
-    table, quarantine = fresh_dir(spark, "sensor-readings"), fresh_dir(spark, "sensor-quarantine")
+    place = job_folders(spark, "sensor-topic-decode", work)
+    table, quarantine = place("sensor-readings"), place("sensor-quarantine")
     records = records_of(stream_table(spark, folder, "topic_messages"), SENSOR_TOPIC)
     decode_sensor(records).createOrReplaceTempView(view)
     decoded = spark.sql(f"SELECT partition, offset, msg_key, sensor_id, temperature, create_time, broker_time, "
@@ -144,7 +146,7 @@ def sensor_topic_decode(spark: SparkSession, folder: str, view: str = "sensor_re
         write_version(batch.where("NOT is_json_object").select("partition", "offset"), quarantine, batch_id)
         batch.unpersist()
 
-    drain(decoded.writeStream.foreachBatch(store), fresh_dir(spark, "sensor-readings-ckpt"))
+    drain(decoded.writeStream.foreachBatch(store), place("sensor-readings-ckpt"))
     return read_all_versions(spark, table)
 
 
@@ -169,33 +171,38 @@ def sensor_alert_sliding_count(spark: SparkSession, folder: str, size: str = "10
 
 
 def sensor_alerts(spark: SparkSession, folder: str, alert_topic: Topic | None = None,
-                  dedupe_delay: str | None = None) -> DataFrame:
+                  dedupe_delay: str | None = None, work: str | None = None) -> DataFrame:
     """Route readings above the threshold to an alert topic (stream), then read it back as a changelog."""
-    alert_topic = alert_topic or Topic("sensor-alerts", folder=fresh_dir(spark, "alert-topic"))
+    place = job_folders(spark, "sensor-alerts", work or (alert_topic and alert_topic.work_folder))
+    alert_topic = alert_topic or Topic("sensor-alerts", folder=place("alert-topic"))
     alerts = alert_records(stream_table(spark, folder, "topic_messages"), delay=dedupe_delay)
-    drain(alert_topic.write_stream(alert_message(alerts)), fresh_dir(spark, "sensor-alerts-ckpt"))
+    drain(alert_topic.write_stream(alert_message(alerts)), place("sensor-alerts-ckpt"))
     return read_alert_messages(alert_topic.read(spark))
 
 
-def stream_sensor_alert_count(spark: SparkSession, folder: str, dedupe_delay: str | None = None) -> DataFrame:
+def stream_sensor_alert_count(spark: SparkSession, folder: str, dedupe_delay: str | None = None,
+                              work: str | None = None) -> DataFrame:
     """Live alert totals per sensor; ``dedupe_delay`` bounds the redelivery state (exact when None)."""
+    place = job_folders(spark, "stream-sensor-alert-count", work)
     alerts = alert_records(stream_table(spark, folder, "topic_messages"), delay=dedupe_delay).where(
         F.col("sensor_id").isNotNull())
     counts = alerts.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("alerts"))
-    return run_update_aggregate(counts, ["sensor_id"], fresh_dir(spark, "alert-count-log"),
-                                fresh_dir(spark, "alert-count-ckpt"))
+    return run_update_aggregate(counts, ["sensor_id"], place("alert-count-log"),
+                                place("alert-count-ckpt"))
 
 
-def topic_message_count(spark: SparkSession, folder: str, dedupe_delay: str | None = None) -> DataFrame:
+def topic_message_count(spark: SparkSession, folder: str, dedupe_delay: str | None = None,
+                        work: str | None = None) -> DataFrame:
     """Live count per distinct text message; ``dedupe_delay`` bounds the redelivery state (exact when None)."""
+    place = job_folders(spark, "topic-message-count", work)
     records = records_of(stream_table(spark, folder, "topic_messages"), TEXT_TOPIC, dedupe_delay)
     counts = (records.where(F.col("value").isNotNull())
               .groupBy(F.col("value").alias("message")).agg(F.count(F.lit(1)).alias("count")))
-    return run_update_aggregate(counts, ["message"], fresh_dir(spark, "message-count-log"),
-                                fresh_dir(spark, "message-count-ckpt"))
+    return run_update_aggregate(counts, ["message"], place("message-count-log"),
+                                place("message-count-ckpt"))
 
 
-def topic_message_running_count(spark: SparkSession, folder: str) -> DataFrame:
+def topic_message_running_count(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """For every test-topic record, how many records with the same text have arrived so far.
 
     Records are taken once per identity, in broker-time order (then partition and
@@ -203,10 +210,11 @@ def topic_message_running_count(spark: SparkSession, folder: str) -> DataFrame:
     a state table, and each batch is counted with the skew-safe operator, so a message
     repeated very often is still spread over many tasks.
     """
-    out, state = fresh_dir(spark, "message-running"), fresh_dir(spark, "message-running-state")
+    place = job_folders(spark, "topic-message-running-count", work)
+    out, state = place("message-running"), place("message-running-state")
     records = records_of(stream_table(spark, folder, "topic_messages"), TEXT_TOPIC, columns=("timestamp", "value"))
     running_total_batches(records.where(F.col("value").isNotNull()), ["value"], ["timestamp", "partition", "offset"],
-                          None, "n", out, state, fresh_dir(spark, "message-running-ckpt"), "value string")
+                          None, "n", out, state, place("message-running-ckpt"), "value string")
     return read_all_versions(spark, out).select("partition", "offset", F.col("value").alias("message"), "n")
 
 
@@ -223,26 +231,29 @@ def _merge_stream(records: DataFrame, table: str, keys: list[str], checkpoint: s
     drain(records.writeStream.foreachBatch(merge_batch), checkpoint)
 
 
-def topic_archive_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def topic_archive_dedup(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Archive every record once, merging each micro-batch into the archive by record identity."""
-    archive = fresh_dir(spark, "topic-archive")
+    place = job_folders(spark, "topic-archive-dedup", work)
+    archive = place("topic-archive")
     _merge_stream(stream_table(spark, folder, "topic_messages"), archive, RECORD_KEYS,
-                  fresh_dir(spark, "topic-archive-ckpt"))
+                  place("topic-archive-ckpt"))
     return read_merged(spark, archive).select("topic", "partition", "offset", "timestamp", "key", "value")
 
 
-def recoverable_buffer(spark: SparkSession, folder: str) -> DataFrame:
+def recoverable_buffer(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Durable buffer of sensor records: merged once per identity, its size reported after each batch."""
-    buffer = fresh_dir(spark, "sensor-buffer")
+    place = job_folders(spark, "recoverable-buffer", work)
+    buffer = place("sensor-buffer")
     records = stream_table(spark, folder, "topic_messages").where(F.col("topic") == F.lit(SENSOR_TOPIC))
     _merge_stream(records.select("topic", "partition", "offset", "timestamp", "value"), buffer, RECORD_KEYS,
-                  fresh_dir(spark, "sensor-buffer-ckpt"), report=buffer + "-sizes")
+                  place("sensor-buffer-ckpt"), report=buffer + "-sizes")
     return read_merged(spark, buffer).select("partition", "offset", "timestamp", "value")
 
 
-def kpi_history_load(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_history_load(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Decode KPI snapshot messages and append good ones to a history table; bad ones are quarantined."""
-    history, quarantine = fresh_dir(spark, "kpi-history"), fresh_dir(spark, "kpi-quarantine")
+    place = job_folders(spark, "kpi-history-load", work)
+    history, quarantine = place("kpi-history"), place("kpi-quarantine")
     records = stream_table(spark, folder, "topic_messages").where(F.col("topic") == F.lit(KPI_TOPIC))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
@@ -253,7 +264,7 @@ def kpi_history_load(spark: SparkSession, folder: str) -> DataFrame:
         write_version(decoded.where(~F.col("is_good")).select("partition", "offset"), quarantine, batch_id)
         decoded.unpersist()
 
-    drain(records.writeStream.foreachBatch(load_batch), fresh_dir(spark, "kpi-history-ckpt"))
+    drain(records.writeStream.foreachBatch(load_batch), place("kpi-history-ckpt"))
     return read_merged(spark, history).select("partition", "offset", *KPI_FIELDS)
 
 

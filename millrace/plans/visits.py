@@ -10,8 +10,8 @@ from millrace.operators.relational import with_json
 from millrace.functions.text import after_marker, has_non_blank
 from millrace.functions.times import parse_visit_time
 from millrace.operators.running import keyed_running_total
-from millrace.session import fresh_dir
-from millrace.sources.tables import read_table, spread, stream_table
+from millrace.session import fresh_dir, job_folders
+from millrace.sources.tables import read_table, stream_table
 from millrace.streaming.runner import run_update_aggregate
 from millrace.streaming.state_tables import read_all_versions, running_total_batches
 
@@ -69,18 +69,18 @@ def url_maps_per_address(visits: DataFrame) -> DataFrame:
 
 def url_visit_count(spark: SparkSession, folder: str) -> DataFrame:
     """Visits per URL over all files; paths of files that are not a valid JSON array are listed aside."""
-    files = spread(read_table(spark, folder, "visit_files"))
+    files = read_table(spark, folder, "visit_files")
     invalid_files(files).write.parquet(fresh_dir(spark, "visit-invalid-files"))
     return visits_per_url(files)
 
 
 def url_visit_count_by_line(spark: SparkSession, folder: str) -> DataFrame:
-    return visits_per_url_by_line(spread(read_table(spark, folder, "visit_files")))
+    return visits_per_url_by_line(read_table(spark, folder, "visit_files"))
 
 
 def visit_records_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the typed visit table and return it; invalid files are listed in a side table."""
-    files = spread(read_table(spark, folder, "visit_files"))
+    files = read_table(spark, folder, "visit_files")
     out_dir = out_dir or fresh_dir(spark, "visit-records")
     visit_records(files).write.mode("errorifexists").parquet(out_dir)
     invalid_files(files).write.mode("errorifexists").parquet(out_dir + "-invalid-files")
@@ -94,26 +94,28 @@ def url_running_counts(files: DataFrame) -> DataFrame:
     return counted.select("path", "pos", "url", "n")
 
 
-def url_visit_running_count(spark: SparkSession, folder: str) -> DataFrame:
+def url_visit_running_count(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Per-visit url counts over a stream of visit files; per-url counters carry across batches.
 
     A site has few distinct URLs but very uneven traffic, so the counters are kept as a
     small state table and each micro-batch is counted with the skew-safe operator.
     """
-    out, state = fresh_dir(spark, "url-running"), fresh_dir(spark, "url-running-state")
+    place = job_folders(spark, "url-visit-running-count", work)
+    out, state = place("url-running"), place("url-running-state")
     visits = visits_with_url(stream_table(spark, folder, "visit_files"), keep=("path", "modified_at"))
     running_total_batches(visits, ["url"], ["modified_at", "path", "pos"], None, "n", out, state,
-                          fresh_dir(spark, "url-running-ckpt"), "url string")
+                          place("url-running-ckpt"), "url string")
     return read_all_versions(spark, out).select("path", "pos", "url", "n")
 
 
-def map_state_count(spark: SparkSession, folder: str) -> DataFrame:
+def map_state_count(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Per visiting address, a map url -> visits, kept as streaming state while files arrive."""
+    place = job_folders(spark, "map-state-count", work)
     files = stream_table(spark, folder, "visit_files")
     pairs = visits_with_url(files).where(F.col("remote_addr").isNotNull())
     counts = pairs.groupBy("remote_addr", "url").agg(F.count(F.lit(1)).alias("count"))
-    state = run_update_aggregate(counts, ["remote_addr", "url"], fresh_dir(spark, "visit-map-log"),
-                                 fresh_dir(spark, "visit-map-ckpt"))
+    state = run_update_aggregate(counts, ["remote_addr", "url"], place("visit-map-log"),
+                                 place("visit-map-ckpt"))
     return url_maps_per_address(state)
 
 

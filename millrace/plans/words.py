@@ -14,7 +14,7 @@ from millrace.functions.text import full_match, space_tokens
 from millrace.operators.distinct import distinct_estimate
 from millrace.operators.running import keyed_running_total
 from millrace.operators.windows import window_count
-from millrace.session import fresh_dir
+from millrace.session import fresh_dir, job_folders
 from millrace.sinks.files import save_text_lines
 from millrace.sources.tables import read_table, stream_table
 from millrace.streaming.keyed_state import running_totals_in_state
@@ -91,7 +91,8 @@ def line_running_counts(lines: DataFrame) -> DataFrame:
     return counted.select("path", "line_no", F.col("value").alias("line"), "n")
 
 
-def running_line_count(spark: SparkSession, folder: str, keyed_state: bool = False) -> DataFrame:
+def running_line_count(spark: SparkSession, folder: str, keyed_state: bool = False,
+                       work: str | None = None) -> DataFrame:
     """Per-line arrival counts over a landing stream; per-line counters carry across batches.
 
     By default each micro-batch is counted with the skew-safe operator and the
@@ -100,45 +101,49 @@ def running_line_count(spark: SparkSession, folder: str, keyed_state: bool = Fal
     Spark's streaming state store instead, which touches only the lines of a batch,
     at a higher cost per line; use it when the number of distinct lines keeps growing.
     """
+    place = job_folders(spark, "running-line-count", work)
     lines = stream_table(spark, folder, "text_lines")
     if keyed_state:
         counted = running_totals_in_state(lines, ["value"], ["arrived_at", "path", "line_no"], None, "n",
                                           ["path", "line_no", "value"])
-        table = run_append(counted, fresh_dir(spark, "line-running"), fresh_dir(spark, "line-running-ckpt"))
+        table = run_append(counted, place("line-running"), place("line-running-ckpt"))
     else:
-        out, state = fresh_dir(spark, "line-running"), fresh_dir(spark, "line-running-state")
+        out, state = place("line-running"), place("line-running-state")
         running_total_batches(lines, ["value"], ["arrived_at", "path", "line_no"], None, "n", out, state,
-                              fresh_dir(spark, "line-running-ckpt"), "value string")
+                              place("line-running-ckpt"), "value string")
         table = read_all_versions(spark, out)
     return table.select("path", "line_no", F.col("value").alias("line"), "n")
 
 
-def stream_line_count(spark: SparkSession, folder: str) -> DataFrame:
+def stream_line_count(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Live count per distinct whole line over a landing stream; returns the state after it drains."""
+    place = job_folders(spark, "stream-line-count", work)
     lines = stream_table(spark, folder, "text_lines")
-    return run_update_aggregate(count_lines(lines), ["line"], fresh_dir(spark, "line-count-log"),
-                                fresh_dir(spark, "line-count-ckpt"))
+    return run_update_aggregate(count_lines(lines), ["line"], place("line-count-log"),
+                                place("line-count-ckpt"))
 
 
-def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
+def stream_word_count(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Live count per word over a landing stream; returns the state after it drains."""
+    place = job_folders(spark, "stream-word-count", work)
     lines = stream_table(spark, folder, "text_lines")
-    return run_update_aggregate(count_words(lines), ["word"], fresh_dir(spark, "word-count-log"),
-                                fresh_dir(spark, "word-count-ckpt"))
+    return run_update_aggregate(count_words(lines), ["word"], place("word-count-log"),
+                                place("word-count-ckpt"))
 
 
-def stream_distinct_words_approx(spark: SparkSession, folder: str) -> DataFrame:
+def stream_distinct_words_approx(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Live estimate of the number of distinct words over a landing stream (a theta sketch in state)."""
+    place = job_folders(spark, "stream-distinct-words-approx", work)
     lines = stream_table(spark, folder, "text_lines")
     tokens = lines.select(F.explode(space_tokens("value")).alias("word"))
     estimate = tokens.agg(distinct_estimate("word").alias("distinct_words"))
     state = run_update_aggregate(estimate.withColumn("_one", F.lit(1)), ["_one"],
-                                 fresh_dir(spark, "distinct-words-log"), fresh_dir(spark, "distinct-words-ckpt"))
+                                 place("distinct-words-log"), place("distinct-words-ckpt"))
     return state.select("distinct_words")
 
 
 def lowercase_window_count(spark: SparkSession, folder: str, size: str = "5 seconds",
-                           watermark: str | None = None) -> DataFrame:
+                           watermark: str | None = None, work: str | None = None) -> DataFrame:
     """Per arrival-time window, the number of arriving all-lower-case lines (stream, drained).
 
     Without ``watermark`` every window stays in state, so lines arriving in any order
@@ -146,12 +151,13 @@ def lowercase_window_count(spark: SparkSession, folder: str, size: str = "5 seco
     delay are dropped from state and lines arriving later than that are ignored,
     which keeps state bounded on an endless stream.
     """
+    place = job_folders(spark, "lowercase-window-count", work)
     lines = lowercase_lines(stream_table(spark, folder, "text_lines"))
     if watermark:
         lines = lines.withWatermark("arrived_at", watermark)
     counts = window_count(lines, "arrived_at", size)
-    return run_update_aggregate(counts, ["window_start", "window_end"], fresh_dir(spark, "lowercase-log"),
-                                fresh_dir(spark, "lowercase-ckpt"))
+    return run_update_aggregate(counts, ["window_start", "window_end"], place("lowercase-log"),
+                                place("lowercase-ckpt"))
 
 
 # Reference SQL (DuckDB dialect) over the text_lines table, used by the tests.

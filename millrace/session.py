@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -59,3 +60,13 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder path under the working root, unique to this call."""
     return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job_folders(spark: SparkSession, name: str, work: str | None = None) -> Callable[[str], str]:
+    """Paths of a job's checkpoint, state and output, all inside one folder.
+
+    A job that is called again with the same ``work`` folder goes on where it stopped; without
+    one it starts anew in a fresh folder.
+    """
+    root = (work or fresh_dir(spark, name)).rstrip("/")
+    return lambda part: f"{root}/{part}"

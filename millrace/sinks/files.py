@@ -18,3 +18,11 @@ def save_text_lines(df: DataFrame, column: str, out_dir: str) -> None:
     if path_exists(df.sparkSession, out_dir):
         raise FileExistsError(f"output folder already exists: {out_dir}")
     df.select(column).write.mode("errorifexists").option("lineSep", "\n").text(out_dir)
+
+
+def keep_schema(df: DataFrame, path: str, partition: str) -> None:
+    """Put an empty file with the columns of ``df`` into partition -1 of a table, once.
+
+    A partitioned write of no rows leaves no file, and a table without files cannot be read.
+    """
+    df.drop(partition).limit(0).write.mode("ignore").parquet(f"{path}/{partition}=-1")

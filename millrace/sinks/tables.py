@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.sinks.files import path_exists
+from millrace.sinks.files import keep_schema, path_exists
 
 BUCKET_COL = "_bucket"
 
@@ -31,8 +31,8 @@ def merge_new_rows(batch: DataFrame, path: str, keys: Sequence[str], bucket=None
     hash bucket. Sources whose batches cover narrow key ranges (topic offsets) should
     pass a range bucket so a merge reads only the few buckets it touches. The batch is
     first reduced to one row per key (a plain distinct when copies of a key are
-    identical rows); stored keys are read only from touched buckets (a semi-join on
-    the partition column, which Spark prunes at the file level).
+    identical rows); stored keys are read only from the buckets it touches, which
+    are listed in the scan's partition filter.
     """
     spark = batch.sparkSession
     keys = list(keys)
@@ -40,11 +40,11 @@ def merge_new_rows(batch: DataFrame, path: str, keys: Sequence[str], bucket=None
     unique = batch.distinct() if copies_identical else batch.dropDuplicates(keys)
     fresh = unique.withColumn(BUCKET_COL, bucket)
     if path_exists(spark, path):
-        touched = fresh.select(BUCKET_COL).distinct()
-        stored = (spark.read.parquet(path).select(BUCKET_COL, *keys)
-                  .join(touched, on=BUCKET_COL, how="left_semi"))
+        touched = [r[0] for r in fresh.select(BUCKET_COL).distinct().collect()]
+        stored = spark.read.parquet(path).select(BUCKET_COL, *keys).where(F.col(BUCKET_COL).isin(touched))
         fresh = fresh.join(stored, on=[BUCKET_COL, *keys], how="left_anti")
     fresh.write.mode("append").partitionBy(BUCKET_COL).parquet(path)
+    keep_schema(fresh, path, BUCKET_COL)
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:

@@ -24,14 +24,19 @@ class Topic:
     bootstrap_servers: str | None = None
     options: dict = field(default_factory=dict)
 
+    @property
+    def work_folder(self) -> str | None:
+        """Where a job that streams into this topic's folder keeps its checkpoint, so that every run finds it."""
+        return self.folder and f"{self.folder.rstrip('/')}-work"
+
     def _records(self, df: DataFrame) -> DataFrame:
         key = F.col("key").cast("string") if "key" in df.columns else F.lit(None).cast("string")
         return df.select(F.lit(self.name).alias("topic"), key.alias("key"),
                          F.col("value").cast("string").alias("value"),
                          F.current_timestamp().alias("timestamp"))
 
-    def write(self, df: DataFrame) -> None:
-        """Publish a batch of ``key``/``value`` rows."""
+    def write(self, df: DataFrame) -> DataFrame:
+        """Publish a batch of ``key``/``value`` rows and return these."""
         records = self._records(df)
         if self.bootstrap_servers:
             (records.drop("timestamp").write.format("kafka")
@@ -39,6 +44,7 @@ class Topic:
              .options(**self.options).save())
         else:
             records.write.mode("append").parquet(self.folder)
+        return records.select("key", "value")
 
     def write_stream(self, df: DataFrame) -> DataStreamWriter:
         """Writer publishing a stream of ``key``/``value`` rows (add a checkpoint and start it)."""

@@ -41,19 +41,3 @@ def stream_folder(spark: SparkSession, folder: str, schema, fmt: str = "parquet"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a small-file input over the cluster's cores before CPU-heavy parsing.
-
-    A table stored as one small file is read by one task; regex and JSON parsing of
-    it would then use one core. When the input has fewer partitions than the
-    cluster's default parallelism, rows are redistributed round-robin. Large inputs
-    (many files) already have enough partitions and are left untouched, so this
-    adds no shuffle at scale. Streams are left as they are. Call it on a scan (as the
-    jobs do): counting the partitions of a plan with exchanges would run those stages.
-    """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.running import keyed_running_total
-from millrace.sinks.files import path_exists
+from millrace.sinks.files import keep_schema, path_exists
 from millrace.streaming.runner import drain
 
 VERSION_COL = "_version"
@@ -39,6 +39,7 @@ def write_version(df: DataFrame, path: str, batch_id: int) -> None:
          .write.mode("overwrite").partitionBy(VERSION_COL).parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    keep_schema(df, path, VERSION_COL)
 
 
 def read_version_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:

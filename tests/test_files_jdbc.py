@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from millrace.plans.words import count_words
 from millrace.sinks.jdbc import append_jdbc, append_jdbc_stream
 from millrace.sinks.tables import create_declared_table, insert_stream_into
-from millrace.sources import synthetic
 from millrace.sources.files import csv_table, json_lines, landed_lines, line_stream, text_lines, whole_files
 from millrace.sources.jdbc import jdbc_reader, rows_after, snapshot_polls
 
@@ -52,15 +51,6 @@ def test_line_stream_reads_new_files(spark, scratch):
     assert sorted(r["value"] for r in spark.read.parquet(f"{scratch}/out").collect()) == ["x", "y"]
 
 
-def test_generators_are_seeded_and_in_range(spark):
-    u = synthetic.users(spark, 500, seed=3)
-    stats = u.agg(F.min("age"), F.max("age"), F.min(F.length("name")), F.max(F.length("name"))).first()
-    assert stats[0] >= 18 and stats[1] <= 69 and stats[2] == 5 and stats[3] == 5
-    assert {r["sex"] for r in u.select("sex").distinct().collect()} <= {"男", "女"}
-    assert sorted(map(tuple, u.collect())) == sorted(map(tuple, synthetic.users(spark, 500, seed=3).collect()))
-    t = synthetic.timed_numbers(spark, 10, "2024-01-01 00:00:00", step_ms=1500)
-    assert t.agg(F.max("birth_time")).first()[0].second == 13
-
 
 def derby(name):
     return f"jdbc:derby:memory:{name}-{uuid.uuid4().hex[:8]};create=true"

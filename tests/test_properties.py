@@ -28,7 +28,7 @@ def test_space_tokens_match_java_split_on_generated_lines(spark):
 
 
 def python_parse(message: str):
-    m = re.match(COMBINED_LOG_PATTERN, message, re.ASCII)
+    m = re.match(COMBINED_LOG_PATTERN.replace(r"\z", r"\Z"), message, re.ASCII)
     if m is None:
         return None
     return [g if g else None for g in m.groups()]
