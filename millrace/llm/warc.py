@@ -164,7 +164,8 @@ def read_records(archives: DataFrame, segmented: bool) -> DataFrame:
                             rows, size = [], 0
                 yield _frame(rows)
 
-    return archives.select("file").repartition("file").mapInPandas(read, RECORD)
+    # a given number of partitions, as Spark would merge those that hold only a few names
+    return archives.select("file").repartition(max(1, archives.count())).mapInPandas(read, RECORD)
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
