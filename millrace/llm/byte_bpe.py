@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from collections import defaultdict
 from functools import lru_cache
 from heapq import heappop, heappush
 from struct import pack
@@ -27,19 +28,22 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}
 
 
 class RankQueue:
-    """Positions waiting under their merge ranks; the lowest rank, then position, comes first."""
+    """Positions waiting under their merge ranks; the lowest rank, then position, comes first.
+
+    An emptied queue can be used again; it keeps its buckets.
+    """
 
     def __init__(self):
-        self.summary, self.leaves, self.buckets = 0, {}, {}
+        self.summary, self.leaves, self.buckets = 0, defaultdict(int), defaultdict(list)
 
     def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
+        bucket = self.buckets[rank]
         if bucket:
             heappush(bucket, position)
             return
-        self.buckets[rank] = [position]
+        bucket.append(position)
         leaf = rank >> 8
-        self.leaves[leaf] = self.leaves.get(leaf, 0) | 1 << (rank & 255)
+        self.leaves[leaf] |= 1 << (rank & 255)
         self.summary |= 1 << leaf
 
     def pop(self) -> tuple[int, int]:
@@ -48,37 +52,42 @@ class RankQueue:
         low = bits & -bits
         rank = leaf << 8 | low.bit_length() - 1
         bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.leaves[leaf] = bits ^ low
-            if bits == low:
-                self.summary ^= 1 << leaf
-        return rank, position
+        if len(bucket) > 1:
+            return rank, heappop(bucket)
+        self.leaves[leaf] = bits ^ low
+        if bits == low:
+            self.summary ^= 1 << leaf
+        return rank, bucket.pop()
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+def merge(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
     """The token ids of one pre-token: the lowest-ranked neighbours merge first, ties from the left."""
-    whole = ranks.get(piece)
+    rank_of, push, pop = ranks.get, queue.push, queue.pop
+    whole = rank_of(piece)
     if whole is not None:
         return [whole]
-    n, queue = len(piece), RankQueue()
+    n = len(piece)
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))  # by the first byte of a run; a run ends where the next begins
-    for at in range(n - 1):
-        if (rank := ranks.get(piece[at:at + 2])) is not None:
-            queue.push(rank, at)
+    waiting = [rank_of(piece[at:at + 2]) for at in range(n - 1)] + [None]  # the rank at which a run merges with the next
+    for at, rank in enumerate(waiting):
+        if rank is not None:
+            push(rank, at)
     while queue.summary:
-        rank, at = queue.pop()
-        middle = after[at]
-        if not 0 < middle < n or ranks.get(piece[at:after[middle]]) != rank:
+        rank, at = pop()
+        if waiting[at] != rank:
             continue
+        middle = after[at]
         end = after[at] = after[middle]
-        after[middle] = 0
+        waiting[middle] = waiting[at] = None
         if end < n:
             before[end] = at
-            if (new := ranks.get(piece[at:after[end]])) is not None:
-                queue.push(new, at)
-        if (left := before[at]) >= 0 and (new := ranks.get(piece[left:end])) is not None:
-            queue.push(new, left)
+            if (new := rank_of(piece[at:after[end]])) is not None:
+                waiting[at] = new
+                push(new, at)
+        if (left := before[at]) >= 0:
+            new = waiting[left] = rank_of(piece[left:end])
+            if new is not None:
+                push(new, left)
     ids, at = [], 0
     while at < n:
         ids.append(ranks[piece[at:after[at]]])
@@ -86,6 +95,11 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+def is_word(part: str) -> bool:
+    """True for letters with at most a space before them, which always are one pre-token."""
+    return part[1:].isalpha() and (part[0] == " " or part[0].isalpha())
+
+
 class ByteBPE:
     """The vocabulary of a rank file (``base64 rank`` lines), with a memory of encoded words."""
 
@@ -93,13 +107,17 @@ class ByteBPE:
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        pieces = regex.compile(pattern).findall
+        pieces, queue = regex.compile(pattern).findall, RankQueue()
 
-        def encode(part: str) -> bytes:
-            whole = part[1:].isalpha() and (part[0] == " " or part[0].isalpha())  # one word is one pre-token
-            ids = [i for piece in ([part] if whole else pieces(part)) for i in merge(piece.encode(), self.ranks)]
+        def merged(piece: str) -> bytes:
+            ids = merge(piece.encode(), self.ranks, queue)
             return pack(f"<{len(ids)}I", *ids)
 
+        def encode(part: str) -> bytes:
+            if is_word(part):
+                return merged(part)
+            return b"".join([self.parts[piece] if is_word(piece) else merged(piece) for piece in pieces(part)])
+
         self.parts = TokenMemory(encode)
 
     def encode(self, text: str) -> bytes:

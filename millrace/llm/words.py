@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 MOST_PARTS = 1_200_000
 LONG_PART = 200
+MARKS = '.,;:!?"#$%&*+-/=@^_~'  # no apostrophes, which join to letters, and no brackets or bars, which end special tokens
 _CUT = "\0 "
 _two_blanks = re.compile(r"\s\s").search
 _lone_space = re.compile(r"(?<=\S) (?=\S)")
@@ -50,7 +51,7 @@ class TokenMemory(Memory):
     """
 
     def __missing__(self, part: str) -> bytes:
-        word = part.rstrip(".,;:!?")
+        word = part.rstrip(MARKS)
         if len(word) < len(part) and word[-1:].isalpha():
             return self[word] + self[part[len(word):]]
         if "\n" in part:
