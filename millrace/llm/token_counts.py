@@ -88,7 +88,16 @@ class PrefixCounter:
 
     def longest_prefix(self, text: str, budget: int) -> int:
         """How many characters of ``text`` fit into ``budget`` tokens."""
-        return int(np.flatnonzero(self.prefix_counts(text) <= budget)[-1])
+        total, start, parts = 0, -1, self._cut(text)  # the first space stands before the text
+        for part in parts:
+            after = total + self.totals[part]
+            if after >= budget:  # every later part adds at least one token
+                break
+            total, start = after, start + len(part)
+        else:
+            return len(text)
+        fitting = [start + i for i, n in enumerate(self.part_counts(part)) if total + n <= budget]
+        return max(0, fitting[-1])
 
     @staticmethod
     def _cut(text: str) -> list[str]:
