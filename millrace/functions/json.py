@@ -43,6 +43,30 @@ def json_value_of(items: Column | str) -> Column:
     return F.when(F.size(i) == F.lit(2), F.element_at(i, 1))
 
 
+def array_and_mark(text: Column | str) -> Column:
+    """The text parsed inside ``[`` ... ``,[mark]]``, as ARRAY<ARRAY<VARIANT>>; the mark is ``text_mark``.
+
+    Only single elements have to fit into a VARIANT, so an array may be much longer than its size limit.
+    Text is one valid JSON array exactly if the result is that array and the mark: content after
+    the array breaks the parse or keeps the mark from being the second element.
+    """
+    wrapped = F.concat(F.lit("["), _c(text), F.lit(",["), text_mark(text).cast("string"), F.lit("]]"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(wrapped, "array<array<variant>>", strict)
+
+
+def text_mark(text: Column | str) -> Column:
+    """A number that the text does not itself contain, short of chance: its hash."""
+    return F.xxhash64(_c(text))
+
+
+def marked_array(parsed: Column | str, mark: Column | str) -> Column:
+    """The array from ``array_and_mark`` as ARRAY<VARIANT>, NULL when the text was not one valid JSON array."""
+    p = _c(parsed)
+    found = F.try_variant_get(F.get(F.get(p, F.lit(1)), F.lit(0)), "$", "bigint")
+    return F.when((F.size(p) == F.lit(2)) & (found == _c(mark)), F.get(p, F.lit(0)))
+
+
 def json_kind(v: Column | str) -> Column:
     """The JSON type name of a VARIANT: OBJECT, ARRAY, STRING, BIGINT, DECIMAL, DOUBLE, BOOLEAN or VOID."""
     return F.regexp_extract(F.schema_of_variant(_c(v)), r"^([A-Z]+)", 1)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.json import json_items, json_value_of
+from millrace.functions.json import array_and_mark, json_items, json_value_of, marked_array, text_mark
 
 
 def require_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -60,3 +60,10 @@ def with_json(df: DataFrame, keep: Iterable[str], text: str, out: str = "v") ->
     keep = list(keep)
     staged = compute_once(df, keep, {"_items": json_items(text)})
     return staged.select(*keep, json_value_of("_items").alias(out))
+
+
+def with_json_array(df: DataFrame, keep: Iterable[str], text: str, out: str = "items") -> DataFrame:
+    """``keep`` columns plus ``out``, the elements of a JSON array of any length (ARRAY<VARIANT>), parsed once per row."""
+    keep = list(keep)
+    staged = compute_once(df, keep, {"_parsed": array_and_mark(text), "_mark": text_mark(text)})
+    return staged.select(*keep, marked_array("_parsed", "_mark").alias(out))

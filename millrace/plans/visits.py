@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.json import array_elements, is_object, string_field
-from millrace.operators.relational import with_json
+from millrace.functions.json import is_object, string_field
+from millrace.operators.relational import with_json_array
 from millrace.functions.text import after_marker, has_non_blank
 from millrace.functions.times import parse_visit_time
 from millrace.operators.running import keyed_running_total
@@ -21,15 +21,15 @@ URL_MARKER = '"url":'
 
 def visit_objects(files: DataFrame, keep: tuple[str, ...] = ("path",)) -> DataFrame:
     """One row per object element of each valid JSON-array file: keep..., pos, e (VARIANT)."""
-    parsed = with_json(files, keep, "content", out="_json")
-    exploded = parsed.select(*keep, F.posexplode(array_elements("_json")).alias("pos", "e"))
+    parsed = with_json_array(files, keep, "content")
+    exploded = parsed.select(*keep, F.posexplode("items").alias("pos", "e"))
     return exploded.where(is_object("e")).withColumn("pos", F.col("pos").cast("int"))
 
 
 def invalid_files(files: DataFrame) -> DataFrame:
     """Paths of files whose content is not a valid JSON array."""
-    parsed = with_json(files, ["path"], "content", out="_json")
-    return parsed.where(array_elements("_json").isNull()).select("path")
+    parsed = with_json_array(files, ["path"], "content")
+    return parsed.where(F.col("items").isNull()).select("path")
 
 
 def visit_records(files: DataFrame) -> DataFrame:

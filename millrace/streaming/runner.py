@@ -20,28 +20,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 BATCH_COL = "_batch_id"
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """Partitions for a new stream's state: the session's shuffle partitions, but no more
-    than twice the cluster's task slots (each partition costs a state-store commit per
-    micro-batch, so idle partitions only add latency)."""
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(shuffle, 2 * spark.sparkContext.defaultParallelism))
-
-
-def drain(writer: DataStreamWriter, checkpoint: str, partitions: int | None = None) -> StreamingQuery:
+def drain(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start the query on everything available now, wait for it to finish, and return it.
 
-    A query that starts without a checkpoint fixes its number of state partitions for
-    good; it is set to ``partitions`` (default ``state_partitions``). A query resuming
-    from its checkpoint keeps the number it started with.
+    A query that starts without a checkpoint fixes its number of state partitions for good: the
+    session's ``spark.sql.shuffle.partitions``. Set that for the size the state will grow to,
+    not for the cluster of the first run; each partition costs one state commit per micro-batch.
     """
-    spark = SparkSession.getActiveSession()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions or state_partitions(spark)))
-    try:
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.json import (array_elements, has_field, integer_field, is_object, json_kind,
                                      number_field, parse_json, string_field)
+from millrace.operators.relational import with_json_array
 
 
 def test_typed_fields(spark):
@@ -38,3 +39,12 @@ def test_trailing_content_is_not_valid_json(spark):
     assert [v for v in valid if not got[v]] == [] and [v for v in invalid if got[v]] == []
     kinds = {r["value"]: r["k"] for r in df.select("value", json_kind(parse_json("value")).alias("k")).collect()}
     assert kinds['{"a":1}'] == "OBJECT" and kinds["[1, 2]"] == "ARRAY" and kinds["null"] == "VOID"
+
+
+def test_json_arrays_are_read_only_when_nothing_follows_them(spark):
+    arrays = {"[]": 0, '[{"a":1},{"b":"x"}]': 2, ' [1, null] \n': 2, "[[1],[2]]": 2}
+    others = ['{"a":1}', "5", "null", "", " ", None, "[1,", "[1] x", '[{"a":1},0] junk', "[1]]", "[1]]junk", "[1][2]", "[1],[2]",
+              "[1],[2]] junk", "[1],0] junk", "[1],", '"[1]"', "['a']", "[NaN]"]
+    df = spark.createDataFrame([(t,) for t in [*arrays, *others]], "t string")
+    got = {r.t: r.n for r in with_json_array(df, ["t"], "t").selectExpr("t", "CASE WHEN items IS NOT NULL THEN size(items) END AS n").collect()}
+    assert got == {**arrays, **dict.fromkeys(others)}
