@@ -31,7 +31,7 @@ def held_out(id: str = "doc_id"):
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Toxicity:
     """Fitted on the labelled documents that are not held out."""
     known = labels.where(~held_out()).select("doc_id", "toxic")
-    return toxicity.fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.fit(docs.select("doc_id", "text").join(known, "doc_id"), id="doc_id")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,9 @@ STEMS = (4, 5, 6)
 PRIOR = 1.0
 DRIFT = 0.5
 GROWTHS = np.linspace(0.05, 3.0, 60)
+SEED = 1
+# any character that str.split does not take for white space
+NOT_BLANK = r"(?U)[^\s\x1c-\x1f]"
 _other = re.compile(r"[\W_]+").sub
 
 
@@ -126,16 +129,19 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(max(w[1], 1e-6))
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_rows: int = 20_000, least_documents: int = 2) -> Toxicity:
-    """Fit on labelled texts (label 0 or 1; rows with another or no label are left out).
+def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_rows: int = 20_000, least_documents: int = 2,
+        id: str | None = None) -> Toxicity:
+    """Fit on labelled texts (label 0 or 1; rows with another or no label are left out, and so are null and blank texts).
 
-    At most about ``sample_rows`` rows are used, chosen by a hash of the text, which bounds the model.
+    At most about ``sample_rows`` rows are used, which bounds the model. They are chosen by a hash of ``id``
+    and text, so every run takes the same ones; without ``id``, each row is drawn by itself.
     Units found in fewer than ``least_documents`` texts are left out, as their stems tell enough. Without
     both labels in the sample, nothing is known and every text gets the share of toxic ones.
     """
-    rows = labelled.where(F.col(label).isin(0, 1)).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
+    rows = labelled.where(F.col(label).isin(0, 1) & F.col(text).rlike(NOT_BLANK))
     share = min(1.0, sample_rows / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).checkpoint()
+    draw = F.rand(SEED) if id is None else F.pmod(F.xxhash64(id, text), F.lit(1 << 30)) / (1 << 30)
+    rows = rows.where(draw < share).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).checkpoint()
     sizes = {r[0]: r[1] for r in rows.groupBy("label").count().collect()}
     total, toxic = sum(sizes.values()), sizes.get(1, 0)
     model = Toxicity({}, min(max(toxic / max(total, 1), 1e-3), 1 - 1e-3))

@@ -77,3 +77,12 @@ def test_toxic_texts_are_told_apart_from_clean_ones(spark):
     for row in toxicity.rate_toxicity(docs, model).collect():
         assert (row.score >= 0.5) == (row.doc_id % 2 == 1), row
     assert 0 <= toxicity.fit(known.where("toxic = 0")).rate_text("any")[0] < 0.5
+
+
+def test_the_training_sample_is_bounded_and_free_of_blank_texts(spark):
+    # made-up labels: one text in many copies, a fifth of them toxic, beside as many rows without words
+    rows = [(i, "tea time", int(i % 5 == 0)) for i in range(4000)] + [(i, (None, "", " \n\u00a0\x1c")[i % 3], 0) for i in range(4000, 8000)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    for id in ("doc_id", None):
+        model = toxicity.fit(known, sample_rows=1000, id=id)
+        assert 850 < model.counts["tea"][0] < 1150 and 0.15 < model.rate < 0.25
