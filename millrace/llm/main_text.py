@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType
 _markup = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)>|<[!?][^>]*>", re.I | re.S)
-_names = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+_names = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _word = re.compile(r"[a-z]+")
 
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption
@@ -34,6 +34,11 @@ CONTENT_NAMES = frozenset("article content entry main post story".split())
 BOILERPLATE_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie
     cookies footer menu nav navbar navigation newsletter notice outbrain pagination popup promo promoted related respond
     share sharing sidebar social sponsor sponsored subscribe taboola toolbar widget""".split())
+# words that leave the meaning of a boilerplate name as it is: "related-posts" and "left-sidebar", but not "related-work"
+NAME_PARTS = frozenset("""area articles bar block body bottom box button buttons center column container footer form group header icons
+    inner item items left links list main media message outer page panel posts primary right section secondary signup site slot
+    stories top unit wrap wrapper x""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 FOLLOWS, SIBLINGS = 0.4, 0.6
 
 
@@ -51,21 +56,25 @@ class Block:
 def blocks(html: str) -> list[Block]:
     """The non-empty text blocks of a page in order; white space inside a block is single spaces.
 
-    ``bias`` sums up what the elements around a block say: above zero for content.
+    ``bias`` sums up what the elements around a block say: above zero for content. An element
+    around the page's largest article is no boilerplate, whatever its tag and names say.
     """
     found: list[Block] = []
-    open_tags: list[tuple[str, int, float]] = [("", 0, 0.0)]  # tag, number, bias of all around and this one
+    holders: list[int] = []  # for each block the number of the element that it is in
+    open_tags: list[tuple[str, int]] = [("", 0)]  # tag and number
+    elements: list[tuple[int, int, float]] = [(0, 0, 0.0)]  # by number: the one around it, the innermost article, own bias
     pieces: list[str] = []
-    linked = in_link = number = at = 0
+    linked = in_link = at = 0
 
     def close() -> None:
         nonlocal linked
         if pieces:
             text = " ".join(unescape("".join(pieces)).split())
             if text:
-                tag, own, bias = open_tags[-1]
+                tag, own = open_tags[-1]
                 parent = open_tags[-2][1] if len(open_tags) > 1 else own
-                found.append(Block(text, min(linked, len(text)), tag, parent, bias))
+                found.append(Block(text, min(linked, len(text)), tag, parent, 0.0))
+                holders.append(own)
             pieces.clear()
         linked = 0
 
@@ -93,24 +102,53 @@ def blocks(html: str) -> list[Block]:
                 del open_tags[1:]
             if tag == "hr":
                 continue
-            number += 1
-            open_tags.append((tag, number, open_tags[-1][2] + element_bias(tag, mark[4], open_tags)))
+            around, number = open_tags[-1][1], len(elements)
+            elements.append((around, number if tag in CONTENT_TAGS else elements[around][1], element_bias(tag, mark[4], open_tags)))
+            open_tags.append((tag, number))
     pieces.append(html[at:])
     close()
+    biases = summed_biases(elements, found, holders)
+    for block, holder in zip(found, holders):
+        block.bias = biases[holder]
     return found
 
 
-def element_bias(tag: str, attributes: str, around: list[tuple[str, int, float]]) -> float:
-    """What one element says about the text in it, by its tag and the words of its class, id and role."""
+def summed_biases(elements: list[tuple[int, int, float]], found: list[Block], holders: list[int]) -> list[float]:
+    """For each element its own bias and those of all around it, where none around the largest article is below zero."""
+    sizes: dict[int, int] = {}
+    for block, holder in zip(found, holders):
+        article = elements[holder][1]
+        sizes[article] = sizes.get(article, 0) + len(block.text) - block.linked
+    around, wrappers = max(sizes, key=sizes.__getitem__, default=0), set()
+    while around:
+        around = elements[around][0]
+        wrappers.add(around)
+    sums = [0.0]
+    for number, (outer, _, own) in enumerate(elements[1:], 1):
+        sums.append(sums[outer] + (max(own, 0.0) if number in wrappers else own))
+    return sums
+
+
+def element_bias(tag: str, attributes: str, around: list[tuple[str, int]]) -> float:
+    """What one element says about the text in it, by its tag and its class, id and role.
+
+    The id of a heading is made from its wording and says nothing.
+    """
     bias = CONTENT_TAGS.get(tag, 0.0) - BOILERPLATE_TAGS.get(tag, 0.0)
-    if tag == "header" and not any(t == "article" for t, _, _ in around):
+    if tag == "header" and not any(t == "article" for t, _ in around):
         bias -= 8.0
     if attributes and tag != "body":
-        words = {w for names in _names.findall(attributes) for w in _word.findall(names.lower())}
-        bias += 2.0 * bool(words & CONTENT_NAMES) - 10.0 * bool(words & BOILERPLATE_NAMES)
+        names = [set(_word.findall(name)) for kind, *values in _names.findall(attributes)
+                 if tag not in HEADINGS or kind.lower() != "id" for name in "".join(values).lower().split()]
+        bias += 2.0 * any(words & CONTENT_NAMES for words in names) - 10.0 * any(map(is_boilerplate, names))
     return bias
 
 
+def is_boilerplate(words: set[str]) -> bool:
+    """Whether the words of one class, id or role as a whole name boilerplate."""
+    return bool(words & BOILERPLATE_NAMES) and not words - BOILERPLATE_NAMES - NAME_PARTS
+
+
 def content_odds(block: Block) -> float:
     """Evidence that a block is content, before its neighbours are heard."""
     words = block.text.count(" ") + 1

@@ -19,6 +19,19 @@ def test_main_text_keeps_the_article_only():
         assert main_text.main_text(empty) == ""
 
 
+def test_main_text_survives_names_that_only_mention_boilerplate():
+    said = "The tea was grown on the hills above the river, and it was picked by hand in the early spring."
+    article = f'<h2 id="related-work">Related work</h2><p>{said}</p><h2 id="comments">Comments</h2><p>{said}</p><h3 id=social-effects>Social effects</h3><p>{said}</p>'
+    lines = ["Related work", said, "Comments", said, "Social effects", said]
+    aside = '<div class="left-sidebar"><p>Read this too, it is new.</p></div><div id="related-posts"><article><p>More about coffee, too.</p></article></div>'
+    for wrapper in ("<div>", '<div class="layout has-sidebar">', '<div class="sidebar right">', '<form id="page"><div class="widget">', '<main><div class="widget">'):
+        for inner in ("article", "main"):
+            page = f"<body>{wrapper}<{inner}>{article}</{inner}>{aside}</div></body>"
+            assert main_text.main_text(page).split("\n") == lines, (wrapper, inner)
+    comments = "".join(f'<article><p>{said}</p></article>' for _ in range(3))
+    assert main_text.main_text(f'<div class="post">{article}</div><div class="comments">{comments}</div>').split("\n") == lines
+
+
 def test_minimum_cut_equals_the_best_of_all_labellings():
     pick = random.Random(8)
     for _ in range(60):
