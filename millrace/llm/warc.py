@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from millrace.llm.files import create, open_stream
@@ -28,9 +28,9 @@ RECORD = "page_id long, record_id string, refers_to_record string, url string, s
 CHUNK = 1 << 15
 
 
-def record_id(page: int) -> str:
-    """The record of a page: the same on every run, so that other files can refer to it."""
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, str(page))}>"
+def record_id(page: int, digest: str) -> str:
+    """The record that has a page's payload: the same on every run, so that other files can refer to it."""
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, f'{page} {digest}')}>"
 
 
 def chunked(body: bytes) -> bytes:
@@ -68,15 +68,20 @@ def one_record(kind: str, fields: dict[str, object], block: bytes) -> bytes:
     return pack.compress(b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n") + pack.flush()
 
 
-def page_records(page: int | None, url: str | None, body: bytes, original: int | None, segment_bytes: int) -> Iterator[bytes]:
-    """The records of one page: a revisit, or a response in as many segments as it takes."""
-    own = record_id(page) if page is not None else f"<urn:uuid:{uuid.uuid4()}>"
-    digest = "sha1:" + base64.b32encode(hashlib.sha1(body).digest()).decode()
-    fields = {"WARC-Record-ID": own, "WARC-Target-URI": url, "WARC-Payload-Digest": digest, "Page-ID": page,
+def page_records(page: int | None, url: str | None, body: bytes, digest: str, named: bool, original: int | None,
+                 segment_bytes: int) -> Iterator[bytes]:
+    """The records of one page: a revisit, or a response in as many segments as it takes.
+
+    ``digest`` is the payload's SHA-1 in hex. Only a ``named`` page can be referred to; the others,
+    of which several may be equal, get random record ids.
+    """
+    own = record_id(page, digest) if named else f"<urn:uuid:{uuid.uuid4()}>"
+    fields = {"WARC-Record-ID": own, "WARC-Target-URI": url, "Page-ID": page,
+              "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode(),
               "Content-Type": "application/http; msgtype=response"}
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
     if original is not None:
-        yield one_record("revisit", fields | {"WARC-Profile": PROFILE, "WARC-Refers-To": record_id(original)}, head)
+        yield one_record("revisit", fields | {"WARC-Profile": PROFILE, "WARC-Refers-To": record_id(original, digest)}, head)
         return
     block = head + chunked(body)
     segments = [block[i:i + segment_bytes] for i in range(0, len(block), segment_bytes)]
@@ -93,29 +98,43 @@ def page_records(page: int | None, url: str | None, body: bytes, original: int |
 
 def write_archives(pages: DataFrame, folder: str, segment_bytes: int = 1 << 14, least_bytes: int = 0,
                    id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
-    """Write one archive for each partition of ``pages`` and return the list of files (``file``, ``pages``).
+    """Write ``pages`` into archives, one for each task, and return the list of files (``file``, ``pages``).
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with the smallest
-    id is written in full and the others refer to it. A null html is an empty payload. Pages
-    without an id are written in full unless another page with an id has their payload. Files
-    that a lost task left behind are not in the list.
+    id is written in full and the others refer to it; of equal rows with that id, one is. A null html is
+    an empty payload. Pages without an id are written in full unless another page with an id has their
+    payload. Files that a lost task left behind are not in the list.
     """
     bodies = pages.select(F.col(id).cast("long").alias("page"), F.col(url).alias("url"),
                           F.coalesce(html, F.lit("")).alias("html"), F.sha1(F.coalesce(html, F.lit(""))).alias("digest"))
-    repeated = (bodies.where(F.octet_length("html") >= least_bytes).groupBy("digest")
-                .agg(F.min("page").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    # ids travel as text: pandas would turn integers with nulls into rounded floats
-    planned = bodies.join(repeated, "digest", "left").select(
-        F.col("page").cast("string"), "url", "html",
-        F.when(~F.col("page").eqNullSafe(F.col("original")), F.col("original").cast("string")).alias("original"))
+    shared, row = F.octet_length("html") >= least_bytes, F.struct("page", "url")
+    known = F.when(F.col("page").isNotNull(), row)
+    repeated = (bodies.where(shared).groupBy("digest", "page", "url").agg(F.count("*").alias("n"))
+                .groupBy("digest").agg(F.min(known).alias("first"), F.min_by("n", known).alias("copies"), F.sum("n").alias("n"))
+                .where("n > 1 and first is not null").drop("n").checkpoint())
+
+    def plan(rows: DataFrame, full: Column) -> DataFrame:
+        # ids travel as text: pandas would turn integers with nulls into rounded floats
+        return rows.select(F.col("page").cast("string"), "url", F.when(full, F.col("html")).otherwise("").alias("html"), "digest",
+                           (full & shared & F.col("page").isNotNull()).alias("named"),
+                           F.when(~full, F.col("first.page").cast("string")).alias("original"))
+
+    marked, first = bodies.join(repeated, "digest", "left"), row.eqNullSafe(F.col("first"))
+    planned = plan(marked.where(~first | (F.coalesce("copies", F.lit(1)) == 1)), F.col("first").isNull() | first)
+    copied = repeated.where("copies > 1")
+    if not copied.isEmpty():
+        # nothing tells equal rows apart, so they are counted and dealt out anew
+        once = bodies.where(shared).groupBy("digest", "page", "url").agg(F.any_value("html").alias("html"))
+        numbered = once.join(copied, "digest").where(first).withColumn("number", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+        planned = planned.unionByName(plan(numbered, F.col("number") == 1))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, n = TaskContext.get(), 0
         uri = f"{folder}/part-{task.partitionId():06d}-{task.taskAttemptId()}.warc.gz"
         with create(uri) as out:
             for batch in batches:
-                for page, address, body, original in zip(*(batch[c] for c in planned_columns)):
-                    for record in page_records(_id(page), address, body.encode(), _id(original), segment_bytes):
+                for page, address, body, digest, named, original in zip(*(batch[c] for c in planned_columns)):
+                    for record in page_records(_id(page), address, body.encode(), digest, named, _id(original), segment_bytes):
                         out.write(record)
                 n += len(batch)
         yield pd.DataFrame({"file": [uri], "pages": [n]})

@@ -54,6 +54,19 @@ def test_archives_round_trip_with_segments_and_revisits(spark):
     assert {bytes(r.payload).decode() for r in warc.read_pages(archives).collect() if r.payload is not None} == {"same", long, "", "lone"}
 
 
+def test_repeated_page_rows_come_back_once_each(spark):
+    long = "<p>" + "text " * 900
+    rows = [(1, "u", "short")] * 3 + [(1, "v", "short"), (2, "u", "short"), (2, "u", "short")] + [(3, None, long)] * 3 + [(3, None, long + "new"), (4, "u", long)]
+    pages = spark.createDataFrame(rows + [(None, "u", long)] * 2, "page_id long, url string, html string").repartition(3)
+    sizes = [(i, len(html)) for i, _, html in rows] + [(None, len(long))] * 2
+    for least_bytes, responses in ((0, 3), (1000, 8), (10**6, 13)):
+        archives = warc.write_archives(pages, fresh_dir(spark, "warc"), segment_bytes=1000, least_bytes=least_bytes)
+        found = warc.resolved_pages(archives).collect()
+        assert sorted(((r.page_id, r.payload_bytes) for r in found), key=str) == sorted(sizes, key=str)
+        assert sum(r.record_type == "response" for r in found) == responses
+        assert warc.read_pages(archives).select("record_id").distinct().count() == len(sizes)
+
+
 def test_a_missing_segment_is_an_error(spark):
     pieces = spark.createDataFrame([(1, "r", None, "u", 1, None, b"ab"), (None, "r", None, "u", 3, 6, b"ef")], warc.RECORD)
     with pytest.raises(Exception, match="incomplete record r"):
