@@ -2,8 +2,9 @@
 
 Every run of ``K`` words is numbered among its equals in the text, and its hash with that number
 puts it into one of ``BINS`` bins. The ``TUPLE`` smallest of each bin are kept, put back into text
-order and hashed together. Moving, dropping or inserting a passage changes the bins that
-it touches, so the share of equal bins falls with the edit distance.
+order and hashed together. A bin with fewer runs has no order to keep, as most have in short texts; it gets the
+``TUPLE`` smallest of the whole text under a hash of its own. Moving, dropping or inserting a passage
+changes the bins that it touches, so the share of equal bins falls with the edit distance.
 """
 
 from __future__ import annotations
@@ -70,31 +71,38 @@ def numbered(runs: Column) -> Column:
 
 
 def tuples(ordered: Column) -> Column:
-    """From each bin of numbered runs the TUPLE smallest, hashed in text order, above the bin's number."""
-    def code(first: Column, kept: Column) -> Column:
-        mine = F.filter(F.slice(kept, first + 1, TUPLE), lambda v: _bin(v) == _bin(F.get(kept, first)))
-        in_order = F.array_sort(F.transform(mine, lambda v: F.struct(_position(v).alias("at"), _hash(v).alias("run"))))
+    """For each bin TUPLE numbered runs, hashed in text order, above the bin's number: its own
+    smallest, or if it has too few, those of the whole text by the bin's own hash."""
+    def code(runs: Column, bin: Column) -> Column:
+        in_order = F.array_sort(F.transform(runs, lambda v: F.struct(_position(v).alias("at"), _hash(v).alias("run"))))
         hash = F.xxhash64(F.transform(in_order, lambda v: v["run"])).bitwiseAND(F.lit((1 << 32 - BIN_BITS) - 1))
-        return F.shiftleft(hash, BIN_BITS).bitwiseOR(_bin(F.get(kept, first)))
+        return F.shiftleft(hash, BIN_BITS).bitwiseOR(bin)
 
-    smallest = F.filter(ordered, lambda v, i: (i < TUPLE) | (_bin(F.get(ordered, i - TUPLE)) != _bin(v)))
-    return let(smallest, lambda kept: F.transform(_starts(kept, _bin), lambda first: code(first, kept)))
+    def of_all(bin: Column) -> Column:
+        return code(F.slice(F.sort_array(F.transform(ordered, lambda v: _packed(F.xxhash64(_hash(v), bin), v))), 1, TUPLE), bin)
+
+    def codes(kept: Column) -> Column:
+        full = F.filter(F.sequence(F.lit(0), F.size(kept) - 1), lambda i: _bin(F.get(kept, i)) == _bin(F.get(kept, i + TUPLE - 1)))
+        return let(full, lambda firsts: F.concat(
+            F.transform(firsts, lambda first: code(F.slice(kept, first + 1, TUPLE), _bin(F.get(kept, first)))),
+            F.transform(F.array_except(F.sequence(F.lit(0).cast("long"), F.lit(BINS - 1).cast("long")),
+                                       F.transform(firsts, lambda first: _bin(F.get(kept, first)))), of_all)))
+
+    return let(F.filter(ordered, lambda v, i: (i < TUPLE) | (_bin(F.get(ordered, i - TUPLE)) != _bin(v))), codes)
 
 
 def order_minhash(text: Column) -> Column:
-    """The fingerprint: for each bin in use a number below 2^32 that ends in the bin's. Null and blank texts have none."""
+    """The fingerprint: for each bin a number below 2^32 that ends in the bin's. Null and blank texts have none."""
     return let(word_runs(text), lambda runs: F.when(F.size(runs) == 0, runs).otherwise(let(numbered(runs), tuples)))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of the bins in use that are equal in both fingerprints; 1 for two empty ones."""
-    bins = lambda print: F.transform(print, lambda v: v.bitwiseAND(F.lit(BINS - 1)))
-    used = F.size(F.array_union(bins(a), bins(b)))
-    return F.when(used == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / used)
+    """The share of the bins that are equal in both fingerprints; 1 for two empty ones."""
+    return F.when((F.array_size(a) == 0) & (F.array_size(b) == 0), F.lit(1.0)).otherwise(F.array_size(F.array_intersect(a, b)) / BINS)
 
 
 def printed(fingerprint: Column) -> Column:
-    """A fingerprint as text: eight hex digits for each bin in use."""
+    """A fingerprint as text: eight hex digits for each bin."""
     return F.array_join(F.transform(fingerprint, lambda v: F.lower(F.lpad(F.hex(v), 8, "0"))), "")
 
 

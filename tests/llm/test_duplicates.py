@@ -105,3 +105,14 @@ def test_fingerprints_follow_edits_and_order(spark):
     assert found[9].edited_text == "one" and found[None].near_next is None
     one = fingerprints.edit_likeness(docs.where("doc_id = 9")).first()
     assert one.near_next == 1 and fingerprints.edit_likeness(docs.limit(0)).count() == 0
+
+
+def test_fingerprints_of_short_texts_notice_swapped_halves(spark):
+    pick, texts = random.Random(11), []
+    for n in (20, 40, 77, 100) * 5:
+        words = [f"w{pick.randrange(10**6)}" for _ in range(n)]
+        texts += [" ".join(words), " ".join(words[n // 2:] + words[:n // 2])]
+    found = fingerprints.edit_likeness(documents(spark, enumerate(texts))).where("doc_id % 2 = 0").orderBy("doc_id").collect()
+    for k in range(4):
+        assert 0.25 < sum(r.near_next for r in found[k::4]) / 5 < 0.65
+    assert all(len(r.fingerprint) == 8 * fingerprints.BINS for r in found)
