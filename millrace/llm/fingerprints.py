@@ -9,8 +9,10 @@ changes the bins that it touches, so the share of equal bins falls with the edit
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec, functions as F
 
 from millrace.llm.columns import let
@@ -109,18 +111,22 @@ def printed(fingerprint: Column) -> Column:
 def beside_next(docs: DataFrame, id: str = "doc_id", text: str = "text", least_rows: int = 256) -> tuple[DataFrame, WindowSpec]:
     """``(id, text, bucket, guest, tie)`` and a window in which each row's next one follows it.
 
-    Ids fall into ranges of about the square root of the row count. Each range also gets the
+    Ids are cut at their quantiles into ranges of about the square root of the row count. Each range also gets the
     first row of the following range as a guest, and the last range that of the first. So texts are
     shuffled once, and no task needs more than a few ranges.
     """
-    count, least, most = docs.agg(F.count(id), F.min(id), F.max(id)).first()
-    width = max(1, ((most or 0) - (least or 0) + 1) * max(least_rows, int(count ** 0.5)) // max(count, 1))
-    bucket = F.floor((F.col(id) - F.lit(least or 0)) / F.lit(width)).cast("long")
-    firsts = docs.where(F.col(id).isNotNull()).groupBy(bucket.alias("own")).agg(F.min(id).alias("first"))
+    docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    count = docs.where("id is not null").count()
+    ranges = max(2, count // max(least_rows, int(count ** 0.5)))
+    cuts = docs.select(F.col("id").cast("double")).approxQuantile("id", [i / ranges for i in range(1, ranges)], 0.25 / ranges)
+    splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
+    docs = Bucketizer(splits=splits, inputCol="id", outputCol="range", handleInvalid="keep").transform(docs)
+    bucket = F.when(F.col("id").isNotNull(), F.col("range").cast("long"))
+    firsts = docs.where("id is not null").groupBy(bucket.alias("own")).agg(F.min("id").alias("first"))
     order = Window.orderBy("own")
     hosts = firsts.select("first", F.coalesce(F.lag("own").over(order), F.max("own").over(order.rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing))).alias("host"))
-    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), bucket.alias("own")).join(
+    rows = docs.select("id", "text", bucket.alias("own")).join(
         F.broadcast(hosts), F.col("id") == F.col("first"), "left")
     # rows without an id have no next one; they are only spread
     home = F.struct(F.coalesce("own", -1 - F.pmod(F.xxhash64("text"), F.lit(1 << 20))).alias("bucket"), F.lit(False).alias("guest"))

@@ -116,3 +116,10 @@ def test_fingerprints_of_short_texts_notice_swapped_halves(spark):
     for k in range(4):
         assert 0.25 < sum(r.near_next for r in found[k::4]) / 5 < 0.65
     assert all(len(r.fingerprint) == 8 * fingerprints.BINS for r in found)
+
+
+def test_ranges_of_uneven_ids_hold_about_equally_many_rows(spark):
+    docs = spark.range(3000).union(spark.createDataFrame([(10**15,), (None,)], "id long")).selectExpr("id as doc_id", "'x' as text")
+    placed, _ = fingerprints.beside_next(docs)
+    assert placed.groupBy("bucket").count().agg({"count": "max"}).first()[0] < 600
+    assert placed.where("not guest").count() == 3002
