@@ -7,22 +7,33 @@ next stage's input, so a lost executor never costs more than one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from millrace.llm import byte_bpe, decontamination, jobs, line_dedup, simhash, toxicity
+from millrace.llm.columns import free_names
 from millrace.session import fresh_dir
 from millrace.sources.tables import read_table
 
 
+def with_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame], *results: str) -> DataFrame:
+    """``step(docs)`` with the columns of ``docs`` only, also those named like one of the step's ``results``."""
+    own = [c for c in docs.columns if c.lower() in results]
+    aside = dict(zip(own, free_names(docs, *own)))
+    return step(docs.withColumnsRenamed(aside)).select(*(F.col(aside.get(c, c)).alias(c) for c in docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
-    rated = toxicity.rate_toxicity(docs, jobs.toxicity_model(docs, read_table(spark, sf_dir, "labels")))
-    return rated.where("score < 0.5").select(*docs.columns)
+    model = jobs.toxicity_model(docs, read_table(spark, sf_dir, "labels"))
+    return with_own_columns(docs, lambda rows: toxicity.rate_toxicity(rows, model).where("score < 0.5"), "score", "passages")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that an earlier one has."""
-    return line_dedup.drop_seen_lines(docs, jobs.indexed_lines(docs)).select(*docs.columns)
+    runs = jobs.indexed_lines(docs)
+    return with_own_columns(docs, lambda rows: line_dedup.drop_seen_lines(rows, runs), "n_lines", "n_dropped")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

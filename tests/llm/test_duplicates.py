@@ -1,6 +1,7 @@
 import random
 import re
 
+import corpus_pipeline
 from millrace.llm import decontamination, fingerprints, graph, line_dedup, simhash
 from millrace.session import fresh_dir
 
@@ -123,3 +124,12 @@ def test_ranges_of_uneven_ids_hold_about_equally_many_rows(spark):
     placed, _ = fingerprints.beside_next(docs)
     assert placed.groupBy("bucket").count().agg({"count": "max"}).first()[0] < 600
     assert placed.where("not guest").count() == 3002
+
+
+def test_stages_keep_columns_named_like_their_results(spark, scratch):
+    docs = spark.createDataFrame([(i, f"tea number {i}\nthe same long line", 7.5, 8, 9, 10) for i in range(4)],
+                                 "doc_id long, text string, Score double, passages int, n_lines int, n_dropped int")
+    spark.createDataFrame([(0, 0), (1, 0)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_repeated_lines):
+        kept = stage(spark, docs, scratch)
+        assert kept.columns == docs.columns and [tuple(r)[2:] for r in kept.collect()] == [(7.5, 8, 9, 10)] * 4
