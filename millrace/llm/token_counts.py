@@ -9,7 +9,9 @@ Truncation and budget questions are then look-ups.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -73,9 +75,14 @@ class PrefixCounter:
                     break
         return counts
 
+    def running_counts(self, text: str) -> tuple[list[str], list[int]]:
+        """The parts of a text and the number of tokens up to the end of each."""
+        parts = self._cut(text)
+        return parts, list(accumulate(map(self.totals.__getitem__, parts)))
+
     def count(self, text: str) -> int:
         """The number of tokens of the whole text."""
-        return sum(map(self.totals.__getitem__, self._cut(text)))
+        return (self.running_counts(text)[1] or [0])[-1]
 
     def prefix_counts(self, text: str) -> np.ndarray:
         """``result[i]`` is the number of tokens of ``text[:i]``, for i from 0 to the length."""
@@ -86,18 +93,19 @@ class PrefixCounter:
             total += counts[-1]
         return np.array(found)
 
+    def count_and_fit(self, text: str, budget: int) -> tuple[int, int]:
+        """The number of tokens of the whole text, and how many of its characters fit into ``budget`` tokens."""
+        parts, counts = self.running_counts(text)
+        if not counts or counts[-1] <= budget:
+            return counts[-1] if counts else 0, len(text)
+        k = bisect_left(counts, budget)  # every later part adds at least one token
+        before, start = counts[k - 1] if k else 0, sum(map(len, parts[:k])) - 1  # the first space stands before the text
+        fitting = [start + i for i, n in enumerate(self.part_counts(parts[k])) if before + n <= budget]
+        return counts[-1], max(0, fitting[-1])
+
     def longest_prefix(self, text: str, budget: int) -> int:
         """How many characters of ``text`` fit into ``budget`` tokens."""
-        total, start, parts = 0, -1, self._cut(text)  # the first space stands before the text
-        for part in parts:
-            after = total + self.totals[part]
-            if after >= budget:  # every later part adds at least one token
-                break
-            total, start = after, start + len(part)
-        else:
-            return len(text)
-        fitting = [start + i for i, n in enumerate(self.part_counts(part)) if total + n <= budget]
-        return max(0, fitting[-1])
+        return self.count_and_fit(text, budget)[1]
 
     @staticmethod
     def _cut(text: str) -> list[str]:
@@ -120,8 +128,8 @@ def count_tokens(docs: DataFrame, model: str, limit: int = 4096, text: str = "te
     def counts(texts: pd.Series) -> pd.DataFrame:
         counter, rows = load(model), []
         for text in texts.fillna(""):
-            n = counter.count(text)
-            rows.append((len(text.encode()), n, n > limit, len(text) if n <= limit else counter.longest_prefix(text, limit)))
+            n, fitting = counter.count_and_fit(text, limit)
+            rows.append((len(text.encode()), n, n > limit, fitting))
         return pd.DataFrame(rows, columns=["n_bytes", "n_tokens", "over_limit", "fitting_chars"])
 
     made = F.pandas_udf(counts, "n_bytes long, n_tokens long, over_limit boolean, fitting_chars long")(F.col(text))
