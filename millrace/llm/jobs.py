@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from millrace.llm import byte_bpe, decontamination, fingerprints, line_dedup, main_text, simhash, token_counts, token_records, toxicity, warc
+from millrace.llm import byte_bpe, decontamination, fingerprints, line_dedup, main_text, secrets, simhash, token_counts, token_records, toxicity, warc
 from millrace.session import fresh_dir
 from millrace.sources.tables import read_table
 
@@ -105,3 +105,11 @@ def page_archives(spark: SparkSession, folder: str, out: str | None = None) -> D
     """Writes every web page to WARC archives and reads them back."""
     archives = warc.write_archives(read_table(spark, folder, "pages"), out or fresh_dir(spark, "archives"))
     return warc.resolved_pages(archives)
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets of every document: those in plain sight counted and digested, and the spans of all."""
+    spans = read_table(spark, folder, "documents").select("doc_id", secrets.find_secrets(F.col("text")).alias("spans"))
+    plain = spans.withColumn("plain", F.filter("spans", lambda s: (s.layers == "") & s.kind.isin(*secrets.KINDS)))
+    counts = [F.size(F.array_remove(F.transform("plain", lambda s: s.kind == F.lit(kind)), False)).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS]
+    return plain.select("doc_id", *counts, F.sha2(secrets.span_list(F.col("plain")), 256).alias("base_sha256"), secrets.span_list(F.col("spans")).alias("spans"))
