@@ -17,9 +17,11 @@ import pandas as pd
 from pyspark.sql import Column, functions as F
 from pyspark.sql.types import StringType
 
+# each character of a tag can match in one way only, and a tag that the page's end cuts off ends there
+_ATTRIBUTES = r"""(?>[^>"']+|"[^"]*"|'[^']*'|["'])*+"""
 _markup = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)>|<[!?][^>]*>", re.I | re.S)
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|select)(?![\w-]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9-]*)({_ATTRIBUTES})(?:>|\Z)|<[!?][^>]*+(?:>|\Z)", re.I | re.S)
 _names = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _word = re.compile(r"[a-z]+")
 
@@ -65,9 +67,11 @@ def blocks(html: str) -> list[Block]:
     elements: list[tuple[int, int, float]] = [(0, 0, 0.0)]  # by number: the one around it, the innermost article, own bias
     pieces: list[str] = []
     linked = in_link = at = 0
+    control: int | None = None  # where the text of an open button or label begins in the pieces
 
     def close() -> None:
-        nonlocal linked
+        nonlocal linked, control
+        control = None
         if pieces:
             text = " ".join(unescape("".join(pieces)).split())
             if text:
@@ -86,8 +90,14 @@ def blocks(html: str) -> list[Block]:
         tag = (mark[3] or "").lower()
         if tag == "a":
             in_link = not mark[2]
-        elif tag in ("br", "img", "wbr", "input", "button", "label"):
+        elif tag in ("br", "img", "input"):
             pieces.append(" ")
+        elif tag in ("button", "label"):
+            if not mark[2]:
+                control = len(pieces)
+            elif control is not None:
+                pieces[control:] = " "
+                control = None
         elif tag in BLOCKS:
             close()
             in_link = 0

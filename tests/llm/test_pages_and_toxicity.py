@@ -32,6 +32,19 @@ def test_main_text_survives_names_that_only_mention_boilerplate():
     assert main_text.main_text(f'<div class="post">{article}</div><div class="comments">{comments}</div>').split("\n") == lines
 
 
+def test_main_text_of_broken_and_very_long_pages():
+    said = "The tea was grown on the hills above the river, and it was picked by hand in the early spring."
+    many = " ".join(f'data-{i}="x"' for i in range(1000))
+    for cut in (f'<div {many} title="cut o', f"<div {many}", "<a '>\" " * 50_000, "<!a " * 50_000, "<script " + many, "<p class='a"):
+        assert main_text.main_text(f"<article><p>{said}</p>{cut}").startswith(said), cut[:30]
+    assert main_text.main_text("<article>" + f"<p>{said}</p>" * 20_000) == "\n".join([said] * 20_000)
+
+
+def test_main_text_without_form_controls_and_break_hints():
+    page = "<article><p>A super<wbr>long word <button>Share <b>it</b></button>and <label for=x>Name</label><input id=x> more words stay here.</p><p>An <label>open label stays in the text.</p></article>"
+    assert main_text.main_text(page) == "A superlong word and more words stay here.\nAn open label stays in the text."
+
+
 def test_minimum_cut_equals_the_best_of_all_labellings():
     pick = random.Random(8)
     for _ in range(60):
