@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.accesslog import parse_access_log
 from millrace.operators.distinct import approx_distinct_by
 from millrace.operators.relational import require_columns
+from millrace.operators.successive import merge_successive
 from millrace.operators.windows import window_count
 from millrace.session import fresh_dir, job_folders
 from millrace.sinks.tables import create_declared_table, insert_by_name
@@ -17,6 +18,8 @@ from millrace.streaming.runner import drain, run_append
 
 LOG_KEYS = ("host", "path", "line_no")
 USER_URL_DDL = "user STRING, url STRING"
+# Seconds without a request after which a client's session is over.
+SESSION_PAUSE = 30 * 60
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -52,6 +55,23 @@ def user_requests(lines: DataFrame, user_name: str) -> DataFrame:
         F.col("auth").alias("user"), F.col("request").alias("url"))
 
 
+def shipped_once(lines: DataFrame) -> DataFrame:
+    """Parsed requests with a time, each once: a line shipped again has the same place and text.
+
+    The text is compared by its digest, so that it is not shuffled.
+    """
+    parsed = parse_access_log(lines.withColumn("line", F.md5("message")), "message", keep=(*LOG_KEYS, "line"))
+    return parsed.where(F.col("parse_ok") & F.col("ts").isNotNull()).select(*LOG_KEYS, "line", "clientip", "ts", "request", "bytes").distinct()
+
+
+def client_sessions(requests: DataFrame, pause: int = SESSION_PAUSE) -> DataFrame:
+    """Requests of one address with at most ``pause`` seconds between them, as one row per session."""
+    sessions = merge_successive(requests, ["clientip"], ["ts"], {
+        "requests": ("sum", F.lit(1)), "total_bytes": ("sum", F.coalesce("bytes", F.lit(0)))},
+        within=pause, start="session_start", end="session_end")
+    return sessions.drop("same")
+
+
 # Entry points: (spark, folder) -> DataFrame
 
 
@@ -82,6 +102,11 @@ def access_bytes_per_client(spark: SparkSession, folder: str) -> DataFrame:
     return bytes_per_client(_parsed(spark, folder))
 
 
+def access_sessions(spark: SparkSession, folder: str, pause: int = SESSION_PAUSE) -> DataFrame:
+    """Visits of each client address, ended by a pause of more than thirty minutes."""
+    return client_sessions(shipped_once(read_table(spark, folder, "access_lines")), pause)
+
+
 def approx_distinct_clients_hourly(spark: SparkSession, folder: str) -> DataFrame:
     ok = _parsed(spark, folder).where(F.col("parse_ok") & F.col("ts").isNotNull())
     est = approx_distinct_by(ok, [F.window("ts", "1 hour").alias("w")], "clientip", "clients")
@@ -168,6 +193,22 @@ FROM (SELECT floor(epoch_us(ts) / 3600000000) * 3600 AS s, clientip FROM ({PARSE
 GROUP BY s
 """
 
+SHIPPED_ONCE_SQL = f"""
+SELECT DISTINCT l.host, l.path, l.line_no, l.message, p.clientip, p.ts, p.request, p.bytes
+FROM (SELECT DISTINCT host, path, line_no, message FROM access_lines) l, LATERAL (
+  {PARSED_LOG_SQL.replace("FROM access_lines", "FROM (SELECT l.host, l.path, l.line_no, l.message)")}) p
+WHERE p.parse_ok AND p.ts IS NOT NULL
+"""
+
+SESSIONS_SQL = f"""
+WITH r AS (SELECT *, coalesce(ts - lag(ts) OVER w > INTERVAL 30 MINUTE, true) AS fresh
+           FROM ({SHIPPED_ONCE_SQL}) WINDOW w AS (PARTITION BY clientip ORDER BY ts)),
+s AS (SELECT *, sum(CAST(fresh AS INTEGER)) OVER (PARTITION BY clientip ORDER BY ts) AS n FROM r)
+SELECT clientip, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests,
+       CAST(coalesce(sum(bytes), 0) AS BIGINT) AS total_bytes
+FROM s GROUP BY clientip, n
+"""
+
 USER_URLS_SQL = f"""
 SELECT auth AS "user", request AS url FROM ({PARSED_LOG_SQL}) WHERE parse_ok AND auth = 'Mora'
 """
