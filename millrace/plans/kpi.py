@@ -14,12 +14,15 @@ needed, and a NULL or unknown user id simply never has a member row.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.distinct import approx_distinct_by
-from millrace.session import fresh_dir
+from millrace.plans.topics import decode_kpi
+from millrace.session import fresh_dir, job_folders
+from millrace.sinks.tables import merge_new_rows, read_merged, stored
 from millrace.sinks.topics import Topic, json_value
 from millrace.sources.tables import read_table
 
@@ -147,8 +150,28 @@ def kpi_feed_publish(spark: SparkSession, folder: str, as_of: dt.datetime = DEFA
                      topic: Topic | None = None) -> DataFrame:
     """One scheduled run: compute the KPI snapshot, publish it, and return the published message."""
     topic = topic or Topic(ORDER_TOPIC, folder=fresh_dir(spark, "order-topic"))
-    message = kpi_message(member_buy_rate(spark, folder, as_of))
-    return topic.write(message)
+    return topic.write(stored(kpi_message(member_buy_rate(spark, folder, as_of)), "kpi-message"))
+
+
+def kpi_feed_roundtrip(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, topic: Topic | None = None,
+                       work: str | None = None) -> DataFrame:
+    """Publish the KPI snapshot, load it from the topic into the history table and return the loaded row.
+
+    The message's key names the run, so earlier messages of the topic and rows of the history stay apart.
+    A loaded row that differs from the computed KPI, or is missing, is an error.
+    """
+    place = job_folders(spark, "kpi-feed", work)
+    topic = topic or Topic(ORDER_TOPIC, folder=place("order-topic"))
+    run, columns = uuid.uuid4().hex, [*KPI_COUNTS, "buy_rate", "current_dt"]
+    computed = stored(member_buy_rate(spark, folder, as_of), "kpi")
+    topic.write(kpi_message(computed).withColumn("key", F.lit(run)))
+
+    arrived = decode_kpi(topic.read(spark).where(F.col("key") == F.lit(run)), ids=("key",)).where("is_good")
+    merge_new_rows(arrived.select("key", *columns), place("kpi-history"), ["key"], copies_identical=True)
+    loaded = read_merged(spark, place("kpi-history")).where(F.col("key") == F.lit(run)).select(columns)
+    if loaded.collect() != computed.select(columns).collect():
+        raise ValueError(f"the KPI loaded from topic {topic.name!r} differs from the one published by run {run}")
+    return loaded
 
 
 # Reference SQL (DuckDB dialect) over the members and shop_orders tables, used by the tests.

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.text import tab_line
 from millrace.session import fresh_dir
-from millrace.sinks.tables import CursorStore, read_merged, upsert_rows
+from millrace.sinks.tables import CursorStore, read_merged, stored, upsert_rows
 from millrace.sinks.topics import Topic, json_value
 from millrace.sources.jdbc import rows_after
 from millrace.sources.tables import read_table
@@ -48,6 +49,26 @@ def publish_new_orders(orders_reader, topic: Topic, cursor: CursorStore, start=0
     return published
 
 
+def members_as_lines(members: DataFrame) -> DataFrame:
+    """user_id, reg_time, value = the five member columns as one tab-separated line."""
+    time = F.date_format("reg_time", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return members.select("user_id", "reg_time", tab_line(*map(F.col, ("user_id", "user_name", "sex", "age")), time).alias("value"))
+
+
+def publish_new_members(members_reader, topic: Topic, cursor: CursorStore) -> DataFrame:
+    """One incremental run: publish members registered after the saved cursor, then save the newest time.
+
+    The batch is fixed before it is sent, and the cursor is saved only after that succeeded: a run that
+    fails is repeated in full, and a run without new members leaves the cursor alone.
+    """
+    batch = stored(members_as_lines(rows_after(members_reader, "reg_time", cursor.load())), "members-batch")
+    topic.write(batch.select(F.col("user_id").cast("string").alias("key"), "value"))
+    newest = batch.agg(F.max("reg_time")).first()[0]
+    if newest is not None:
+        cursor.save(newest)
+    return batch.select("user_id", "value")
+
+
 def mirror_changes(orders_reader, mirror: str, cursor: CursorStore, staging_root: str) -> None:
     """One mirror run: upsert rows updated after the saved cursor, then save the newest update_time."""
     after = cursor.load(None)
@@ -69,7 +90,14 @@ def mirror_changes(orders_reader, mirror: str, cursor: CursorStore, staging_root
 
 def members_to_topic_json(spark: SparkSession, folder: str, topic: Topic | None = None) -> DataFrame:
     topic = topic or Topic("members", folder=fresh_dir(spark, "members-topic"))
-    return topic.write(members_as_messages(read_table(spark, folder, "members")))
+    return topic.write(stored(members_as_messages(read_table(spark, folder, "members")), "members-batch"))
+
+
+def table_to_topic_text(spark: SparkSession, folder: str, cursor_path: str | None = None, topic: Topic | None = None) -> DataFrame:
+    """Members registered since the last run as plain lines of text; without a saved cursor all of them."""
+    topic = topic or Topic("member-lines", folder=fresh_dir(spark, "member-lines-topic"))
+    cursor = CursorStore(spark, cursor_path or fresh_dir(spark, "member-lines-cursor"), "timestamp_ntz")
+    return publish_new_members(lambda: read_table(spark, folder, "members"), topic, cursor)
 
 
 def orders_to_topic_incremental(spark: SparkSession, folder: str, cursor_path: str | None = None,
@@ -100,6 +128,18 @@ SELECT CAST(user_id AS VARCHAR) AS key,
 FROM members
 """
 
+def _escaped(column: str) -> str:
+    for code, escape in ((92, "\\\\"), (9, "\\t"), (10, "\\n"), (13, "\\r")):
+        column = f"replace({column}, chr({code}), '{escape}')"
+    return f"coalesce({column}, '\\N')"
+
+
+MEMBER_LINES_SQL = f"""
+SELECT user_id, concat_ws(chr(9), user_id, {_escaped('user_name')}, {_escaped('sex')}, coalesce(CAST(age AS VARCHAR), '\\N'),
+                          strftime(reg_time, '%Y-%m-%d %H:%M:%S.%f')) AS value
+FROM members
+"""
+
 ORDER_MESSAGES_SQL = """
 SELECT order_id,
        CAST(json_object('order_id', order_id, 'order_sn', order_sn, 'user_id', user_id, 'order_status', order_status,

@@ -82,14 +82,14 @@ def read_alert_messages(messages: DataFrame) -> DataFrame:
     return as_insert_changelog(rows)
 
 
-def decode_kpi(records: DataFrame) -> DataFrame:
-    """partition, offset, five KPI fields and is_good (valid JSON object with all five fields)."""
-    staged = with_json(records, ["partition", "offset"], "value")
+def decode_kpi(records: DataFrame, ids: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """ids..., five KPI fields and is_good (valid JSON object with all five fields)."""
+    staged = with_json(records, ids, "value")
     good = is_object("v")
     for name in KPI_FIELDS:
         good = good & has_field("v", name)
     return staged.select(
-        "partition", "offset",
+        *ids,
         F.try_variant_get("v", "$.mem_total_nums", "bigint").alias("mem_total_nums"),
         F.try_variant_get("v", "$.mem_order_nums", "bigint").alias("mem_order_nums"),
         F.try_variant_get("v", "$.order_nums", "bigint").alias("order_nums"),

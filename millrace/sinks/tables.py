@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.session import fresh_dir
 from millrace.sinks.files import keep_schema, path_exists
 
 BUCKET_COL = "_bucket"
@@ -85,6 +86,13 @@ def upsert_rows(batch: DataFrame, path: str, keys: Sequence[str], version_col: s
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written to a new folder and read from there, so that every later use sees the same ones."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class CursorStore:
     """A saved cursor as an append-only table of (run, value); the latest run wins.
 

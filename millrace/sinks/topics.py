@@ -26,8 +26,14 @@ class Topic:
 
     @property
     def work_folder(self) -> str | None:
-        """Where a job that streams into this topic's folder keeps its checkpoint, so that every run finds it."""
-        return self.folder and f"{self.folder.rstrip('/')}-work"
+        """Where a job that streams into this topic's folder keeps its checkpoint, so that every run finds it.
+
+        A Kafka topic has no folder: without a ``work`` folder of its own such a job would start anew on every
+        call and send all rows again, so that is an error.
+        """
+        if self.folder is None:
+            raise ValueError(f"a job that streams into the Kafka topic {self.name!r} needs a work folder for its checkpoint")
+        return f"{self.folder.rstrip('/')}-work"
 
     def _records(self, df: DataFrame) -> DataFrame:
         key = F.col("key").cast("string") if "key" in df.columns else F.lit(None).cast("string")
@@ -36,7 +42,10 @@ class Topic:
                          F.current_timestamp().alias("timestamp"))
 
     def write(self, df: DataFrame) -> DataFrame:
-        """Publish a batch of ``key``/``value`` rows and return these."""
+        """Publish a batch of ``key``/``value`` rows and return these.
+
+        The returned rows are read from ``df`` again; pass ``stored`` rows where they must be the very ones sent.
+        """
         records = self._records(df)
         if self.bootstrap_servers:
             (records.drop("timestamp").write.format("kafka")

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from millrace.plans import access, games, kpi, orders, roster, ticks, topics, visits, words
+from millrace.plans import access, games, kpi, orders, roster, sales, sensors, ticks, topics, visits, words
 
 TABLES = ["members", "shop_orders", "teachers", "topic_messages", "access_lines", "visit_files",
           "game_responses", "text_lines", "number_ticks", "roster_lines"]
@@ -49,7 +49,12 @@ CASES = [
     (games.game_schedule_ingest, games.SCHEDULED_GAMES_SQL), (games.game_status_count, games.GAME_STATUS_COUNTS_SQL),
     (orders.members_to_topic_json, orders.MEMBER_MESSAGES_SQL),
     (orders.orders_to_topic_incremental, orders.ORDER_MESSAGES_SQL),
-    (orders.orders_mirror_upsert, orders.MIRRORED_ORDERS_SQL),
+    (orders.orders_mirror_upsert, orders.MIRRORED_ORDERS_SQL), (orders.table_to_topic_text, orders.MEMBER_LINES_SQL),
+    (kpi.kpi_feed_roundtrip, kpi.BUY_RATE_SQL), (access.access_sessions, access.SESSIONS_SQL),
+    (sensors.sensor_hot_periods, sensors.HOT_PERIODS_SQL), (sensors.sensor_latest_reading, sensors.LATEST_READINGS_SQL),
+    (sensors.sensor_hourly_history, sensors.HOURLY_FIGURES_SQL),
+    (sales.order_wide_table, sales.WIDE_ORDERS_SQL), (sales.daily_sales_report, sales.DAILY_SALES_SQL),
+    (sales.buyer_retention_weekly, sales.RETENTION_SQL), (sales.buyer_value_scores, sales.BUYER_SCORES_SQL),
 ]
 
 

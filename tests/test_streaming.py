@@ -31,15 +31,28 @@ def test_line_counts_resume_after_stop_without_recounting(spark, scratch):
     landing, log, ckpt = f"{scratch}/in", f"{scratch}/log", f"{scratch}/ckpt"
     land(landing, "a", ["x", "y", "x", ""])
     stream = stream_folder(spark, landing, LINE_SCHEMA, max_files_per_trigger=1)
-    drain(change_log_writer(count_lines(stream), log), ckpt)
+    drain(change_log_writer(count_lines(stream), log, ["line"]), ckpt)
     land(landing, "b", ["x", "", "z"])
     # a new query over the same checkpoint only reads the new file
     stream = stream_folder(spark, landing, LINE_SCHEMA, max_files_per_trigger=1)
-    drain(change_log_writer(count_lines(stream), log), ckpt)
+    drain(change_log_writer(count_lines(stream), log, ["line"]), ckpt)
     got = {r["line"]: r["count"] for r in latest_state(spark, log, ["line"]).collect()}
     assert got == {"x": 3, "y": 1, "": 2, "z": 1}
 
 
+def test_state_is_read_from_a_snapshot_and_the_batches_after_it(spark, scratch):
+    """However many batches a log has, only the last few are read; a cut-off snapshot does not count."""
+    landing, log = f"{scratch}/in", f"{scratch}/log"
+    for i in range(8):
+        land(landing, f"f{i}", ["every", f"only {i}"])
+    stream = stream_folder(spark, landing, LINE_SCHEMA, max_files_per_trigger=1)
+    drain(change_log_writer(count_lines(stream), log, ["line"], snapshot_every=3), f"{scratch}/ckpt")
+    os.makedirs(f"{log}/snapshot-999")
+    state = latest_state(spark, log, ["line"])
+    assert {r["line"]: r["count"] for r in state.collect()} == {"every": 8, **{f"only {i}": 1 for i in range(8)}}
+    assert {os.path.basename(os.path.dirname(f)) for f in state.inputFiles()} == {"snapshot-5", "changes-5"}
+
+
 def test_word_counts_over_several_batches_equal_batch_counts(spark, scratch):
     landing = f"{scratch}/in"
     files = [["a b", "a  b"], ["b c ", "  "], [""]]
