@@ -11,8 +11,9 @@ from millrace.operators.windows import count_window_sum as count_window_groups
 from millrace.operators.windows import window_sum
 from millrace.session import job_folders
 from millrace.sources.tables import read_table, stream_table
+from millrace.streaming.keyed_state import FILES_PER_BATCH, run_running_totals
 from millrace.streaming.runner import run_append
-from millrace.streaming.state_tables import count_window_batches, read_all_versions, running_total_batches
+from millrace.streaming.state_tables import count_window_batches, read_all_versions
 
 
 def parity(value: str) -> F.Column:
@@ -100,12 +101,10 @@ def watermarked_window_sum(spark: SparkSession, folder: str, size: str = "5 seco
 
 
 def running_sum(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Running totals per source over a stream of ticks; per-source totals carry across batches."""
+    """Running totals per source over a stream of ticks; each source's total is kept in the state store."""
     place = job_folders(spark, "running-sum", work)
-    out, state = place("running-sum"), place("running-sum-state")
-    running_total_batches(stream_table(spark, folder, "number_ticks"), ["source"], ["tick_id"], "num",
-                          "running_total", out, state, place("running-sum-ckpt"), "source string")
-    return read_all_versions(spark, out).select("tick_id", "source", "running_total")
+    return run_running_totals(stream_table(spark, folder, "number_ticks", FILES_PER_BATCH), ["source"], ["tick_id"], "num",
+                              "running_total", ["tick_id", "source"], place("running-sum"), place("running-sum-ckpt"))
 
 
 # Reference SQL (DuckDB dialect) over the number_ticks table, used by the tests.

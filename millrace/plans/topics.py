@@ -18,8 +18,9 @@ from millrace.session import job_folders
 from millrace.sinks.tables import merge_new_rows, read_merged
 from millrace.sinks.topics import Topic
 from millrace.sources.tables import read_table, stream_table
+from millrace.streaming.keyed_state import FILES_PER_BATCH, run_running_totals
 from millrace.streaming.runner import drain, run_update_aggregate
-from millrace.streaming.state_tables import read_all_versions, running_total_batches, write_version
+from millrace.streaming.state_tables import read_all_versions, write_version
 
 RECORD_KEYS = ["topic", "partition", "offset"]
 SENSOR_TOPIC = "sensor-readings"
@@ -206,16 +207,14 @@ def topic_message_running_count(spark: SparkSession, folder: str, work: str | No
     """For every test-topic record, how many records with the same text have arrived so far.
 
     Records are taken once per identity, in broker-time order (then partition and
-    offset); NULL values are skipped. Per-text counters carry across micro-batches in
-    a state table, and each batch is counted with the skew-safe operator, so a message
-    repeated very often is still spread over many tasks.
+    offset); NULL values are skipped. Each text's counter is kept in the state store.
     """
     place = job_folders(spark, "topic-message-running-count", work)
-    out, state = place("message-running"), place("message-running-state")
-    records = records_of(stream_table(spark, folder, "topic_messages"), TEXT_TOPIC, columns=("timestamp", "value"))
-    running_total_batches(records.where(F.col("value").isNotNull()), ["value"], ["timestamp", "partition", "offset"],
-                          None, "n", out, state, place("message-running-ckpt"), "value string")
-    return read_all_versions(spark, out).select("partition", "offset", F.col("value").alias("message"), "n")
+    stream = stream_table(spark, folder, "topic_messages", FILES_PER_BATCH)
+    records = records_of(stream, TEXT_TOPIC, columns=("timestamp", "value")).where(F.col("value").isNotNull())
+    table = run_running_totals(records, ["value"], ["timestamp", "partition", "offset"], None, "n", ["partition", "offset", "value"],
+                               place("message-running"), place("message-running-ckpt"))
+    return table.select("partition", "offset", F.col("value").alias("message"), "n")
 
 
 def _merge_stream(records: DataFrame, table: str, keys: list[str], checkpoint: str, report: str | None = None):

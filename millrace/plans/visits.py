@@ -12,8 +12,7 @@ from millrace.functions.times import parse_visit_time
 from millrace.operators.running import keyed_running_total
 from millrace.session import fresh_dir, job_folders
 from millrace.sources.tables import read_table, stream_table
-from millrace.streaming.runner import run_update_aggregate
-from millrace.streaming.state_tables import read_all_versions, running_total_batches
+from millrace.streaming.keyed_state import FILES_PER_BATCH, run_item_counts, run_running_totals
 
 # Marker of the url field when scanning lines without parsing JSON.
 URL_MARKER = '"url":'
@@ -58,12 +57,6 @@ def visits_per_url_by_line(files: DataFrame) -> DataFrame:
     return urls.groupBy("url").agg(F.count(F.lit(1)).alias("count"))
 
 
-def url_maps_per_address(visits: DataFrame) -> DataFrame:
-    """(remote_addr, url, count) rows folded into one map per address."""
-    return visits.groupBy("remote_addr").agg(
-        F.map_from_entries(F.collect_list(F.struct("url", "count"))).alias("visits"))
-
-
 # Entry points: (spark, folder) -> DataFrame
 
 
@@ -95,28 +88,18 @@ def url_running_counts(files: DataFrame) -> DataFrame:
 
 
 def url_visit_running_count(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Per-visit url counts over a stream of visit files; per-url counters carry across batches.
-
-    A site has few distinct URLs but very uneven traffic, so the counters are kept as a
-    small state table and each micro-batch is counted with the skew-safe operator.
-    """
+    """Per-visit url counts over a stream of visit files; each url's counter is kept in the state store."""
     place = job_folders(spark, "url-visit-running-count", work)
-    out, state = place("url-running"), place("url-running-state")
-    visits = visits_with_url(stream_table(spark, folder, "visit_files"), keep=("path", "modified_at"))
-    running_total_batches(visits, ["url"], ["modified_at", "path", "pos"], None, "n", out, state,
-                          place("url-running-ckpt"), "url string")
-    return read_all_versions(spark, out).select("path", "pos", "url", "n")
+    visits = visits_with_url(stream_table(spark, folder, "visit_files", FILES_PER_BATCH), keep=("path", "modified_at"))
+    return run_running_totals(visits, ["url"], ["modified_at", "path", "pos"], None, "n", ["path", "pos", "url"],
+                              place("url-running"), place("url-running-ckpt"))
 
 
 def map_state_count(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Per visiting address, a map url -> visits, kept as streaming state while files arrive."""
     place = job_folders(spark, "map-state-count", work)
-    files = stream_table(spark, folder, "visit_files")
-    pairs = visits_with_url(files).where(F.col("remote_addr").isNotNull())
-    counts = pairs.groupBy("remote_addr", "url").agg(F.count(F.lit(1)).alias("count"))
-    state = run_update_aggregate(counts, ["remote_addr", "url"], place("visit-map-log"),
-                                 place("visit-map-ckpt"))
-    return url_maps_per_address(state)
+    visits = visits_with_url(stream_table(spark, folder, "visit_files", FILES_PER_BATCH)).where(F.col("remote_addr").isNotNull())
+    return run_item_counts(visits, "remote_addr", "url", place("visit-map-ckpt"), "visits")
 
 
 # Reference SQL (DuckDB dialect) over the visit_files table, used by the tests.

@@ -17,9 +17,8 @@ from millrace.operators.windows import window_count
 from millrace.session import fresh_dir, job_folders
 from millrace.sinks.files import save_text_lines
 from millrace.sources.tables import read_table, stream_table
-from millrace.streaming.keyed_state import running_totals_in_state
-from millrace.streaming.runner import run_append, run_update_aggregate
-from millrace.streaming.state_tables import read_all_versions, running_total_batches
+from millrace.streaming.keyed_state import FILES_PER_BATCH, run_running_totals
+from millrace.streaming.runner import run_update_aggregate
 
 # Text written for each word count: (word,count)
 COUNT_LINE_FORMAT = "(%s,%d)"
@@ -91,27 +90,12 @@ def line_running_counts(lines: DataFrame) -> DataFrame:
     return counted.select("path", "line_no", F.col("value").alias("line"), "n")
 
 
-def running_line_count(spark: SparkSession, folder: str, keyed_state: bool = False,
-                       work: str | None = None) -> DataFrame:
-    """Per-line arrival counts over a landing stream; per-line counters carry across batches.
-
-    By default each micro-batch is counted with the skew-safe operator and the
-    counters are kept as a state table (fast, JVM-side; each batch rewrites the
-    counters of all lines seen so far). With ``keyed_state`` the counters live in
-    Spark's streaming state store instead, which touches only the lines of a batch,
-    at a higher cost per line; use it when the number of distinct lines keeps growing.
-    """
+def running_line_count(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Per-line arrival counts over a landing stream; each line's counter is kept in the state store."""
     place = job_folders(spark, "running-line-count", work)
-    lines = stream_table(spark, folder, "text_lines")
-    if keyed_state:
-        counted = running_totals_in_state(lines, ["value"], ["arrived_at", "path", "line_no"], None, "n",
-                                          ["path", "line_no", "value"])
-        table = run_append(counted, place("line-running"), place("line-running-ckpt"))
-    else:
-        out, state = place("line-running"), place("line-running-state")
-        running_total_batches(lines, ["value"], ["arrived_at", "path", "line_no"], None, "n", out, state,
-                              place("line-running-ckpt"), "value string")
-        table = read_all_versions(spark, out)
+    lines = stream_table(spark, folder, "text_lines", FILES_PER_BATCH)
+    table = run_running_totals(lines, ["value"], ["arrived_at", "path", "line_no"], None, "n", ["path", "line_no", "value"],
+                               place("line-running"), place("line-running-ckpt"))
     return table.select("path", "line_no", F.col("value").alias("line"), "n")
 
 

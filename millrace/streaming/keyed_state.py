@@ -1,26 +1,62 @@
-"""Per-row running totals kept in Spark's streaming state store.
-
-``applyInPandasWithState`` stores one small state per key (total so far, whether a
-non-NULL value was seen) in the state store, which reads and writes only the keys a
-micro-batch touches, however many keys exist. Within a micro-batch, a key's rows
-arrive in one call, are ordered, and get their running totals. A key's rows in one
-micro-batch are bounded by the trigger's batch size (``maxFilesPerTrigger``,
-``maxOffsetsPerTrigger``), so a frequent key costs one bounded call per batch.
-Use this form for sources with very many keys; ``state_tables.running_total_batches``
-suits few keys with very skewed volume.
+"""Per-key state in Spark's streaming state store: running totals and maps of counts.
+
+The state store reads and writes only the keys that a micro-batch touches, however many there are, and restores them
+from the checkpoint after a stop. The rows of a key in one micro-batch are handled together: bound the size of
+micro-batches at the source (``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``) so that a frequent key fits into memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StructField, StructType
 
-STATE_SCHEMA = "total long, seen boolean"
+from millrace.streaming.runner import drain, run_append
+
+PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Files that a job with per-key state takes into one micro-batch.
+FILES_PER_BATCH = 100
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession):
+    """Queries started inside keep their state in RocksDB, the only store with typed state variables."""
+    previous = spark.conf.get(PROVIDER_CONF)
+    spark.conf.set(PROVIDER_CONF, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(PROVIDER_CONF, previous)
+
+
+class RunningTotals(StatefulProcessor):
+    """Adds each row's running total to it; the state is one number and a mark per key."""
+
+    def __init__(self, names: list[str], order_cols: list[str], columns: list[str], out: str):
+        self.names, self.order_cols, self.columns, self.out = names, order_cols, columns, out  # computed columns arrive without their names
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.total = handle.getValueState("total", "total long, seen boolean")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).set_axis(self.names, axis=1).sort_values(self.order_cols, kind="stable")
+        total, seen = self.total.get() if self.total.exists() else (0, False)
+        running = np.cumsum(batch["_add"].to_numpy(dtype="int64")) + int(total)
+        counted = np.logical_or.accumulate(batch["_counts"].to_numpy(dtype="bool")) | bool(seen)
+        self.total.update((int(running[-1]), bool(counted[-1])))
+        result = batch[self.columns].copy()
+        result[self.out] = pd.arrays.IntegerArray(running, ~counted)
+        yield result
+
+    def close(self) -> None:
+        pass
 
 
 def running_totals_in_state(stream: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value: str | None,
@@ -28,30 +64,46 @@ def running_totals_in_state(stream: DataFrame, keys: Sequence[str], order_cols:
     """Streaming rows of ``columns`` plus ``out``: per key, the total of ``value`` (or the row
     count when ``value`` is None) over all rows so far, in arrival then ``order_cols`` order.
     NULL values add nothing; the total is NULL until the key's first non-NULL value."""
-    keys, order_cols, columns = list(keys), list(order_cols), list(columns)
-    needed = list(dict.fromkeys([*columns, *keys, *order_cols, *([value] if value else [])]))
-    schema = stream.select(*needed).schema
-    out_schema = StructType([schema[c] for c in columns] + [StructField(out, LongType(), True)])
-
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = list(chunks)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        if len(rows) > 1:
-            rows = rows.sort_values(order_cols, kind="stable")
-        total, seen = state.get if state.exists else (0, False)
-        if value:
-            vals = rows[value].to_numpy(dtype="float64", na_value=np.nan)
-            present = ~np.isnan(vals)
-            running = np.cumsum(np.where(present, vals, 0)).astype("int64") + int(total)
-            seen_so_far = (np.cumsum(present) > 0) | bool(seen)
-        else:
-            running = np.arange(int(total) + 1, int(total) + len(rows) + 1, dtype="int64")
-            seen_so_far = np.ones(len(rows), dtype=bool)
-        result = {c: rows[c].to_numpy() for c in columns}
-        result[out] = pd.array(np.where(seen_so_far, running, 0), dtype="Int64")
-        result[out][~seen_so_far] = pd.NA
-        state.update((int(running[-1]), bool(seen_so_far[-1])))
-        yield pd.DataFrame(result)
-
-    return stream.select(*needed).groupBy(*keys).applyInPandasWithState(
-        update, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    added = F.col(value).cast("bigint") if value else F.lit(1).cast("bigint")
+    needed = list(dict.fromkeys([*columns, *keys, *order_cols]))
+    rows = stream.select(*needed, F.coalesce(added, F.lit(0)).alias("_add"), added.isNotNull().alias("_counts"))
+    schema = StructType([rows.schema[c] for c in columns] + [StructField(out, LongType(), True)])
+    return rows.groupBy(*keys).transformWithStateInPandas(RunningTotals(rows.columns, list(order_cols), list(columns), out), schema, "Append", "None")
+
+
+def run_running_totals(stream: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value: str | None, out: str,
+                       columns: Sequence[str], table: str, checkpoint: str) -> DataFrame:
+    """Append the running totals of everything that has arrived to ``table`` and return it."""
+    with rocksdb_state(stream.sparkSession):
+        return run_append(running_totals_in_state(stream, keys, order_cols, value, out, columns), table, checkpoint)
+
+
+class ItemCounts(StatefulProcessor):
+    """Keeps a map of item (the second column) to number of rows for each key."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.counts = handle.getMapState("counts", "item string", "n long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        for batch in rows:
+            for item, n in batch.iloc[:, 1].value_counts().items():
+                before = self.counts.getValue((item,))[0] if self.counts.containsKey((item,)) else 0
+                self.counts.updateValue((item,), (before + int(n),))
+        yield pd.DataFrame({"key": [key[0]]})
+
+    def close(self) -> None:
+        pass
+
+
+def run_item_counts(stream: DataFrame, key: str, item: str, checkpoint: str, out: str) -> DataFrame:
+    """Count the stream's items per key in state maps; returns each ``key`` with its map, named ``out``.
+
+    The maps are read from the state store itself, so nothing is written besides the checkpoint.
+    """
+    spark = stream.sparkSession
+    counted = stream.select(key, item).groupBy(key).transformWithStateInPandas(ItemCounts(), "key string", "Update", "None")
+    with rocksdb_state(spark):
+        drain(counted.writeStream.format("noop").outputMode("update"), checkpoint)
+        state = spark.read.format("statestore").option("stateVarName", "counts").load(checkpoint)
+    entry = F.struct(F.col("user_map_key.item").alias("key"), F.col("user_map_value.n").alias("value"))
+    return state.groupBy(F.col(f"key.{key}").alias(key)).agg(F.map_from_entries(F.collect_list(entry)).alias(out))

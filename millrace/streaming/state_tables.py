@@ -1,18 +1,12 @@
-"""Stream state kept in tables, versioned by micro-batch id.
-
-Some stateful jobs need more than Spark's built-in streaming aggregates: a per-row
-running total in a given order, or count windows that carry an unfinished group.
-Holding such state per key in a Python state function would send all of a key's
-rows in a micro-batch to one task. These jobs instead run each micro-batch as an
-ordinary batch job (``foreachBatch``) with the skew-safe operators, and keep the
-state as a table:
-
-* version ``b`` of the state is written by batch ``b`` and read by batch ``b + 1``;
-* a batch's output and state are written with a dynamic partition overwrite of
-  partition ``b``, so a batch that is retried after a failure replaces its own
-  earlier attempt: output and state stay exactly once;
-* a restarted query resumes from its checkpoint and reads the newest state version
-  below the batch it runs.
+"""Outputs of micro-batches as versions of a table, and count windows over a stream.
+
+A batch writes its output as version ``b`` of a table with a dynamic partition overwrite, so a
+batch that is retried after a failure replaces its own earlier attempt.
+
+Count windows number the rows of all keys together, which no keyed state can do. Their batches run
+as ordinary jobs (``foreachBatch``) with the skew-safe operator, and hand on the few rows of the
+unfinished group. Only the last two versions of these are kept: a retried batch needs the
+one before its own.
 """
 
 from __future__ import annotations
@@ -42,60 +36,23 @@ def write_version(df: DataFrame, path: str, batch_id: int) -> None:
     keep_schema(df, path, VERSION_COL)
 
 
-def read_version_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """The newest version written by a batch before ``batch_id`` (empty when none)."""
+def hand_on(df: DataFrame, path: str, batch_id: int) -> None:
+    """Keep ``df`` for the next batch, in place of what the last batch but one left."""
+    write_version(df.withColumn("_batch", F.lit(batch_id).cast("bigint")), path, batch_id % 2)
+
+
+def handed_on(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """What the newest batch before ``batch_id`` handed on (empty when none)."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    versions = spark.read.parquet(path).where(F.col(VERSION_COL) < F.lit(batch_id))
-    latest = versions.agg(F.max(VERSION_COL)).first()[0]
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return versions.where(F.col(VERSION_COL) == F.lit(latest)).drop(VERSION_COL)
+    kept = spark.read.parquet(path).drop(VERSION_COL).where(F.col("_batch") < F.lit(batch_id))
+    return kept.where(F.col("_batch") == F.lit(kept.agg(F.max("_batch")).first()[0])).drop("_batch")
 
 
 def read_all_versions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(VERSION_COL)
 
 
-def running_total_batches(stream: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value: str | None,
-                          out: str, output: str, state: str, checkpoint: str, key_types: str) -> None:
-    """Per-row running totals per key over a stream, carried across micro-batches.
-
-    Rows of a later micro-batch follow all rows of earlier ones; within a batch they
-    are ordered by ``order_cols``. ``key_types`` is the DDL of the key columns, used
-    for the empty first state. The state holds, per key, the total so far and
-    whether a non-NULL value has been seen (so NULL-only keys stay NULL as in SQL).
-    """
-    keys = list(keys)
-    state_schema = f"{key_types}, _total bigint, _seen boolean"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        prev = read_version_before(spark, state, batch_id, state_schema)
-        local = keyed_running_total(batch, keys, order_cols, value, out="_local")
-        carry = prev.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_total", "_seen")
-        cond = [local[k].eqNullSafe(carry[f"_k{i}"]) for i, k in enumerate(keys)]
-        joined = local.join(carry, cond, "left")
-        total = F.when(F.col("_local").isNull() & ~F.coalesce(F.col("_seen"), F.lit(False)),
-                       F.lit(None).cast("bigint")).otherwise(
-            F.coalesce(F.col("_total"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0)))
-        rows = joined.withColumn(out, total).drop("_local", "_total", "_seen",
-                                                  *[f"_k{i}" for i in range(len(keys))])
-        write_version(rows, output, batch_id)
-
-        val = F.col(value).cast("bigint") if value else F.lit(1).cast("bigint")
-        added = batch.groupBy(*keys).agg(F.sum(val).alias("_add"), F.count(val).alias("_n"))
-        merged = prev.join(added, [prev[k].eqNullSafe(added[k]) for k in keys], "full_outer").select(
-            *[F.coalesce(prev[k], added[k]).alias(k) for k in keys],
-            (F.coalesce(prev["_total"], F.lit(0)) + F.coalesce(F.col("_add"), F.lit(0))).alias("_total"),
-            (F.coalesce(prev["_seen"], F.lit(False)) | (F.coalesce(F.col("_n"), F.lit(0)) > 0)).alias("_seen"))
-        write_version(merged, state, batch_id)
-        batch.unpersist()
-
-    drain(stream.writeStream.foreachBatch(process), checkpoint)
-
-
 def count_window_batches(stream: DataFrame, order_col: str, value: str, size: int, output: str, state: str,
                          checkpoint: str, row_types: str) -> None:
     """Sums over consecutive groups of ``size`` rows in arrival order, carried across micro-batches.
@@ -110,7 +67,7 @@ def count_window_batches(stream: DataFrame, order_col: str, value: str, size: in
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.select(order_col, value).persist()
-        prev = read_version_before(spark, state, batch_id, state_schema)
+        prev = handed_on(spark, state, batch_id, state_schema)
         seen = prev.where("_marker").agg(F.max("_pos")).first()[0] or 0
         tail = prev.where(~F.col("_marker")).drop("_marker")
         fresh = keyed_running_total(batch, [], [order_col], None, out="_pos")
@@ -125,7 +82,7 @@ def count_window_batches(stream: DataFrame, order_col: str, value: str, size: in
         done = (total_rows // size) * size
         marker = spark.createDataFrame([(None, None, total_rows, True)], state_schema)
         new_state = rows.where(F.col("_pos") > F.lit(done)).withColumn("_marker", F.lit(False)).unionByName(marker)
-        write_version(new_state, state, batch_id)
+        hand_on(new_state, state, batch_id)
         batch.unpersist()
 
     drain(stream.writeStream.foreachBatch(process), checkpoint)

@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 from millrace.operators.running import keyed_running_total
 from millrace.operators.windows import count_window_sum
 from millrace.sources.tables import stream_folder
-from millrace.streaming.state_tables import (count_window_batches, read_all_versions, read_version_before,
-                                             running_total_batches, write_version)
+from millrace.streaming.keyed_state import run_item_counts, run_running_totals
+from millrace.streaming.state_tables import count_window_batches, hand_on, handed_on, read_all_versions, write_version
 
 TICKS = "tick_id long, source string, num int"
 
@@ -35,22 +35,39 @@ def ticks(n, seed):
 
 
 def test_running_totals_carry_across_batches_and_restart(spark, scratch):
-    rows = ticks(230, 5)
-    landing, out, state, ckpt = (f"{scratch}/{x}" for x in ("in", "out", "state", "ckpt"))
-    land_ticks(landing, "a", rows[:100])
-    land_ticks(landing, "b", rows[100:150])
-    running_total_batches(stream_folder(spark, landing, TICKS, max_files_per_trigger=1), ["source"], ["tick_id"],
-                          "num", "running_total", out, state, ckpt, "source string")
-    land_ticks(landing, "c", rows[150:])  # arrives after a stop; the query resumes from its checkpoint
-    running_total_batches(stream_folder(spark, landing, TICKS, max_files_per_trigger=1), ["source"], ["tick_id"],
-                          "num", "running_total", out, state, ckpt, "source string")
-    got = sorted(tuple(r) for r in read_all_versions(spark, out).select("tick_id", "source", "running_total").collect())
+    """One source has most of the rows, one is NULL, and values may be NULL."""
+    rows = ticks(260, 21)
+    landing = f"{scratch}/in"
+
+    def run():
+        stream = stream_folder(spark, landing, TICKS, max_files_per_trigger=1)
+        return run_running_totals(stream, ["source"], ["tick_id"], "num", "running_total", ["tick_id", "source"], f"{scratch}/out", f"{scratch}/ckpt")
+
+    land_ticks(landing, "a", rows[:90])
+    land_ticks(landing, "b", rows[90:200])
+    run()
+    land_ticks(landing, "c", rows[200:])  # arrives after a stop; state is restored from the checkpoint
+    got = sorted(tuple(r) for r in run().select("tick_id", "source", "running_total").collect())
     whole = spark.createDataFrame(rows, TICKS)
     expected = sorted(tuple(r) for r in keyed_running_total(whole, ["source"], ["tick_id"], "num")
                       .select("tick_id", "source", "running_total").collect())
     assert got == expected
 
 
+def test_maps_of_counts_carry_across_batches_and_restart(spark, scratch):
+    rows = [(i, source, str(num)) for i, source, num in ticks(200, 3)]
+    landing, found = f"{scratch}/in", None
+    for name, part in (("a", rows[:50]), ("b", rows[50:60]), ("c", rows[60:])):
+        land_ticks(landing, name, [(i, source, None if num == "None" else int(num)) for i, source, num in part])
+        stream = stream_folder(spark, landing, TICKS, max_files_per_trigger=1).selectExpr("source", "coalesce(string(num), 'None') AS num")
+        found = run_item_counts(stream, "source", "num", f"{scratch}/ckpt", "counts")
+    expected = {}
+    for _, source, num in rows:
+        expected.setdefault(source, {}).setdefault(num, 0)
+        expected[source][num] += 1
+    assert {r.source: r.counts for r in found.collect()} == expected
+
+
 def test_count_windows_carry_tail_across_batches(spark, scratch):
     rows = ticks(103, 9)
     landing, out, state, ckpt = (f"{scratch}/{x}" for x in ("in", "out", "state", "ckpt"))
@@ -65,14 +82,16 @@ def test_count_windows_carry_tail_across_batches(spark, scratch):
     assert got == expected and len(got) == 20
 
 
-def test_retried_batch_replaces_its_own_output(spark, scratch):
-    path = f"{scratch}/state"
-    write_version(spark.createDataFrame([("k", 1)], "k string, v long"), path, 0)
-    write_version(spark.createDataFrame([("k", 2)], "k string, v long"), path, 1)
-    write_version(spark.createDataFrame([("k", 3)], "k string, v long"), path, 1)  # retry of batch 1
-    assert [tuple(r) for r in read_version_before(spark, path, 2, "k string, v long").collect()] == [("k", 3)]
-    assert [tuple(r) for r in read_version_before(spark, path, 1, "k string, v long").collect()] == [("k", 1)]
-    assert read_version_before(spark, path, 0, "k string, v long").count() == 0
+def test_retried_batch_replaces_its_own_output_and_state(spark, scratch):
+    row = lambda v: spark.createDataFrame([("k", v)], "k string, v long")
+    for batch_id, v in ((0, 1), (1, 2), (1, 3)):  # batch 1 is retried
+        write_version(row(v), f"{scratch}/out", batch_id)
+        hand_on(row(v), f"{scratch}/state", batch_id)
+    assert sorted(r.v for r in read_all_versions(spark, f"{scratch}/out").collect()) == [1, 3]
+    for batch_id, expected in ((0, []), (1, [("k", 1)]), (2, [("k", 3)])):
+        assert [tuple(r) for r in handed_on(spark, f"{scratch}/state", batch_id, "k string, v long").collect()] == expected
+    hand_on(row(4), f"{scratch}/state", 2)
+    assert spark.read.parquet(f"{scratch}/state").count() == 2
 
 
 def test_watermark_closes_windows_and_drops_rows_after_close(spark, scratch):
@@ -97,35 +116,3 @@ def test_watermark_closes_windows_and_drops_rows_after_close(spark, scratch):
                      f"{scratch}/out", f"{scratch}/ckpt")
     got = {int((r["window_start"] - t0).total_seconds()): r["total"] for r in out.collect()}
     assert got == {0: 21, 5: 74}
-
-
-def test_state_store_running_totals_across_batches_and_restart(spark, scratch):
-    from millrace.streaming.keyed_state import running_totals_in_state
-    from millrace.streaming.runner import run_append
-
-    rows = ticks(260, 21)
-    landing, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
-    land_ticks(landing, "a", rows[:90])
-    land_ticks(landing, "b", rows[90:200])
-
-    def run():
-        stream = stream_folder(spark, landing, TICKS, max_files_per_trigger=1)
-        totals = running_totals_in_state(stream, ["source"], ["tick_id"], "num", "running_total",
-                                         ["tick_id", "source"])
-        return run_append(totals, out, ckpt)
-
-    run()
-    land_ticks(landing, "c", rows[200:])  # arrives after a stop; state is restored from the checkpoint
-    got = sorted(tuple(r) for r in run().select("tick_id", "source", "running_total").collect())
-    whole = spark.createDataFrame(rows, TICKS)
-    expected = sorted(tuple(r) for r in keyed_running_total(whole, ["source"], ["tick_id"], "num")
-                      .select("tick_id", "source", "running_total").collect())
-    assert got == expected
-
-
-def test_running_line_count_forms_agree(spark, data_root):
-    from millrace.plans.words import running_line_count
-    folder = os.path.join(data_root, "sf0.001")
-    table = sorted(tuple(r) for r in running_line_count(spark, folder).collect())
-    keyed = sorted(tuple(r) for r in running_line_count(spark, folder, keyed_state=True).collect())
-    assert table == keyed and len(table) > 0
