@@ -67,6 +67,22 @@ def marked_array(parsed: Column | str, mark: Column | str) -> Column:
     return F.when((F.size(p) == F.lit(2)) & (found == _c(mark)), F.get(p, F.lit(0)))
 
 
+def object_and_mark(text: Column | str, fields: str) -> Column:
+    """Some fields of a JSON object of any size, from the text parsed inside ``[`` ... ``,{"_mark": mark}]``.
+
+    ``fields`` is their DDL. Only what is a VARIANT there has to fit into one. See ``marked_object``.
+    """
+    wrapped = F.concat(F.lit("["), _c(text), F.lit(',{"_mark":'), text_mark(text).cast("string"), F.lit("}]"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(wrapped, f"array<struct<{fields},_mark:bigint>>", strict)
+
+
+def marked_object(parsed: Column | str, mark: Column | str) -> Column:
+    """The object from ``object_and_mark``, NULL when the text was not one valid JSON object."""
+    p = _c(parsed)
+    return F.when((F.size(p) == F.lit(2)) & (F.get(p, F.lit(1))["_mark"] == _c(mark)), F.get(p, F.lit(0)))
+
+
 def json_kind(v: Column | str) -> Column:
     """The JSON type name of a VARIANT: OBJECT, ARRAY, STRING, BIGINT, DECIMAL, DOUBLE, BOOLEAN or VOID."""
     return F.regexp_extract(F.schema_of_variant(_c(v)), r"^([A-Z]+)", 1)

@@ -5,49 +5,77 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.json import array_elements, field, is_object, string_field
-from millrace.operators.relational import with_json
+from millrace.functions.json import array_elements, field, is_object, marked_object, object_and_mark, string_field, text_mark
 from millrace.functions.text import join_fields
-from millrace.session import fresh_dir
+from millrace.operators.relational import compute_once
+from millrace.session import fresh_dir, job_folders
+from millrace.sinks.tables import stored
+from millrace.sources.http import Fetch, fetch_urls, non_ok, urllib_fetch
 from millrace.sources.tables import read_table
 
 # Separator of the formatted game line: the full-width colon U+FF1A.
 GAME_LINE_SEP = "："
 
 
-def scheduled_games(responses: DataFrame) -> DataFrame:
-    """request_id, result_pos, item_pos, game_name, start_time, status_desc, line.
+def result_lists(responses: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
+    """keep..., lists: for each usable response the ``list`` of every ``results`` element (NULL where it has none).
 
-    Only status 200 bodies count; the whole body is one JSON document. Each
-    ``results`` element whose ``list`` is an array gives one row per object in it.
+    A response is usable when its status is 200 and its whole body is a JSON object with an array ``results``. Bodies may
+    be of any size: games are read one by one. Where ``results`` holds other things than objects, its elements are.
     """
     ok = responses.where(F.col("status") == F.lit(200))
-    parsed = with_json(ok, ["request_id"], "body", out="_json")
-    results = parsed.select("request_id", F.posexplode(array_elements(field("_json", "results")))
-                            .alias("result_pos", "r"))
-    items = results.select("request_id", "result_pos",
-                           F.posexplode(array_elements(field("r", "list"))).alias("item_pos", "g"))
-    games = items.where(is_object("g")).select(
-        "request_id", F.col("result_pos").cast("int").alias("result_pos"),
-        F.col("item_pos").cast("int").alias("item_pos"),
+    parsed = compute_once(ok, [*keep, "body"], {"_mark": text_mark("body"), "_games": object_and_mark("body", "results:array<struct<list:array<variant>>>")})
+    games = marked_object("_games", "_mark")["results"]["list"]
+    elements = marked_object(object_and_mark("body", "results:array<variant>"), "_mark")["results"]
+    others = F.transform(elements, lambda e: array_elements(field(e, "list")))
+    return compute_once(parsed, keep, {"lists": F.coalesce(games, others)}).where(F.col("lists").isNotNull())
+
+
+def games_in(lists: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
+    """keep..., result_pos, item_pos, game_name, start_time, status_desc: one row per object in the lists."""
+    results = lists.select(*keep, F.posexplode("lists").alias("result_pos", "r"))
+    items = results.select(*keep, "result_pos", F.posexplode("r").alias("item_pos", "g"))
+    return items.where(is_object("g")).select(
+        *keep, F.col("result_pos").cast("int").alias("result_pos"), F.col("item_pos").cast("int").alias("item_pos"),
         string_field("g", "gameName").alias("game_name"), string_field("g", "startTime").alias("start_time"),
         string_field("g", "statusDesc").alias("status_desc"))
-    return games.withColumn("line", join_fields(GAME_LINE_SEP, F.col("game_name"), F.col("start_time"),
-                                                F.col("status_desc")))
 
 
-def failed_responses(responses: DataFrame) -> DataFrame:
-    """Responses whose status is not 200, for reporting."""
-    return responses.where(F.col("status") != F.lit(200)).select("request_id", "url", "status")
+def scheduled_games(responses: DataFrame) -> DataFrame:
+    """request_id, result_pos, item_pos, game_name, start_time, status_desc, line."""
+    return games_in(result_lists(responses)).withColumn(
+        "line", join_fields(GAME_LINE_SEP, F.col("game_name"), F.col("start_time"), F.col("status_desc")))
+
+
+def current_games(responses: DataFrame) -> DataFrame:
+    """The games of each url's latest usable response; at equal times the larger request_id is the later one."""
+    ids = ("url", "fetched_at", "request_id")
+    usable = stored(result_lists(responses, ids), "usable-responses")
+    newest = usable.groupBy("url").agg(F.max(F.struct("fetched_at", "request_id")).alias("_n")).select("_n.request_id")
+    games = games_in(usable.join(newest, "request_id", "left_semi"), ids)
+    return games.select("url", "result_pos", "item_pos", "request_id", "fetched_at", "game_name", "start_time", "status_desc")
+
 
+def game_schedule_ingest(spark: SparkSession, folder: str, urls: DataFrame | None = None, fetch: Fetch = urllib_fetch,
+                         timeout: float = 10.0, work: str | None = None) -> DataFrame:
+    """One record per scheduled game, from stored responses or, given ``urls`` (request_id, url), from new ones.
 
-def game_schedule_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """One record per scheduled game; responses whose status is not 200 are reported aside."""
-    responses = read_table(spark, folder, "game_responses")
-    failed_responses(responses).write.parquet(fresh_dir(spark, "game-failed-responses"))
+    Each url is fetched once, within ``timeout`` seconds. Responses whose status is not 200 are
+    listed in ``failed-responses`` below ``work``.
+    """
+    place = job_folders(spark, "game-schedule", work)
+    responses = read_table(spark, folder, "game_responses") if urls is None else stored(fetch_urls(urls, fetch=fetch, timeout=timeout), "game-responses")
+    non_ok(responses).select("request_id", "url", "status").write.parquet(place("failed-responses"))
     return scheduled_games(responses)
 
 
+def game_schedule_current(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the schedule as each url last reported it to a new table and return it."""
+    out_dir = out_dir or fresh_dir(spark, "current-games")
+    current_games(read_table(spark, folder, "game_responses")).write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def game_status_count(spark: SparkSession, folder: str) -> DataFrame:
     games = game_schedule_ingest(spark, folder)
     return games.groupBy("status_desc").agg(F.count(F.lit(1)).alias("games"))
@@ -79,3 +107,11 @@ FROM (
 """
 
 GAME_STATUS_COUNTS_SQL = f"SELECT status_desc, count(*) AS games FROM ({SCHEDULED_GAMES_SQL}) GROUP BY status_desc"
+
+CURRENT_GAMES_SQL = f"""
+SELECT r.url, g.result_pos, g.item_pos, r.request_id, r.fetched_at, g.game_name, g.start_time, g.status_desc
+FROM ({SCHEDULED_GAMES_SQL}) g JOIN (
+  SELECT url, request_id, fetched_at FROM game_responses
+  WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.results') = 'ARRAY'
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, request_id DESC) = 1) r USING (request_id)
+"""

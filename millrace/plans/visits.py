@@ -11,6 +11,7 @@ from millrace.functions.text import after_marker, has_non_blank
 from millrace.functions.times import parse_visit_time
 from millrace.operators.running import keyed_running_total
 from millrace.session import fresh_dir, job_folders
+from millrace.sinks.tables import stored_apart
 from millrace.sources.tables import read_table, stream_table
 from millrace.streaming.keyed_state import FILES_PER_BATCH, run_item_counts, run_running_totals
 
@@ -18,29 +19,30 @@ from millrace.streaming.keyed_state import FILES_PER_BATCH, run_item_counts, run
 URL_MARKER = '"url":'
 
 
-def visit_objects(files: DataFrame, keep: tuple[str, ...] = ("path",)) -> DataFrame:
-    """One row per object element of each valid JSON-array file: keep..., pos, e (VARIANT)."""
+def file_visits(files: DataFrame, keep: tuple[str, ...] = ("path",)) -> DataFrame:
+    """keep..., ok, pos, e (VARIANT): the object elements of each file, or one row without them where ok is false.
+
+    A file is ok when its whole content is one valid JSON array; it may have no elements.
+    """
     parsed = with_json_array(files, keep, "content")
-    exploded = parsed.select(*keep, F.posexplode("items").alias("pos", "e"))
-    return exploded.where(is_object("e")).withColumn("pos", F.col("pos").cast("int"))
+    exploded = parsed.select(*keep, F.col("items").isNotNull().alias("ok"), F.posexplode_outer("items").alias("pos", "e"))
+    return exploded.where(is_object("e") | ~F.col("ok")).withColumn("pos", F.col("pos").cast("int"))
 
 
-def invalid_files(files: DataFrame) -> DataFrame:
-    """Paths of files whose content is not a valid JSON array."""
-    parsed = with_json_array(files, ["path"], "content")
-    return parsed.where(F.col("items").isNull()).select("path")
+def visit_columns(visits: DataFrame) -> DataFrame:
+    """path, ok, pos, visit_time, remote_addr, request, url: typed fields of each visit object."""
+    return visits.select("path", "ok", "pos", parse_visit_time(string_field("e", "@timestamp")).alias("visit_time"),
+                         string_field("e", "remote_addr").alias("remote_addr"),
+                         string_field("e", "request").alias("request"), string_field("e", "url").alias("url"))
 
 
 def visit_records(files: DataFrame) -> DataFrame:
     """path, pos, visit_time, remote_addr, request, url: one typed row per visit object."""
-    v = visit_objects(files)
-    return v.select("path", "pos", parse_visit_time(string_field("e", "@timestamp")).alias("visit_time"),
-                    string_field("e", "remote_addr").alias("remote_addr"),
-                    string_field("e", "request").alias("request"), string_field("e", "url").alias("url"))
+    return visit_columns(file_visits(files).where("ok")).drop("ok")
 
 
 def visits_with_url(files: DataFrame, keep: tuple[str, ...] = ("path",)) -> DataFrame:
-    v = visit_objects(files, keep)
+    v = file_visits(files, keep).where("ok")
     return v.select(*keep, "pos", string_field("e", "url").alias("url"),
                     string_field("e", "remote_addr").alias("remote_addr")).where(F.col("url").isNotNull())
 
@@ -49,6 +51,12 @@ def visits_per_url(files: DataFrame) -> DataFrame:
     return visits_with_url(files).groupBy("url").agg(F.count(F.lit(1)).alias("count"))
 
 
+def visits_and_invalid_files(files: DataFrame) -> DataFrame:
+    """ok, url, path, count: the visits of each url, and a row for each path that is no valid JSON array."""
+    visits = file_visits(files).select("ok", F.when(F.col("ok"), string_field("e", "url")).alias("url"), F.when(~F.col("ok"), F.col("path")).alias("path"))
+    return visits.where(~F.col("ok") | F.col("url").isNotNull()).groupBy("ok", "url", "path").agg(F.count(F.lit(1)).alias("count"))
+
+
 def visits_per_url_by_line(files: DataFrame) -> DataFrame:
     """Scan lines for the url marker; the url is the text after it with quotes removed."""
     lines = files.select(F.explode(F.split("content", "\n", -1)).alias("line"))
@@ -60,11 +68,10 @@ def visits_per_url_by_line(files: DataFrame) -> DataFrame:
 # Entry points: (spark, folder) -> DataFrame
 
 
-def url_visit_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Visits per URL over all files; paths of files that are not a valid JSON array are listed aside."""
-    files = read_table(spark, folder, "visit_files")
-    invalid_files(files).write.parquet(fresh_dir(spark, "visit-invalid-files"))
-    return visits_per_url(files)
+def url_visit_count(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Visits per URL over all files; paths that are no valid JSON array are listed in ``ok=false`` below ``work``."""
+    counts = visits_and_invalid_files(read_table(spark, folder, "visit_files"))
+    return stored_apart(counts, job_folders(spark, "url-visit-count", work)("counts"))[0].select("url", "count")
 
 
 def url_visit_count_by_line(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,12 +79,9 @@ def url_visit_count_by_line(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def visit_records_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the typed visit table and return it; invalid files are listed in a side table."""
-    files = read_table(spark, folder, "visit_files")
+    """Write the typed visit table and return it; files that are no valid JSON array are listed in ``ok=false`` beside it."""
     out_dir = out_dir or fresh_dir(spark, "visit-records")
-    visit_records(files).write.mode("errorifexists").parquet(out_dir)
-    invalid_files(files).write.mode("errorifexists").parquet(out_dir + "-invalid-files")
-    return spark.read.parquet(out_dir)
+    return stored_apart(visit_columns(file_visits(read_table(spark, folder, "visit_files"))), out_dir)[0]
 
 
 def url_running_counts(files: DataFrame) -> DataFrame:

@@ -93,6 +93,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stored_apart(df: DataFrame, path: str, flag: str = "ok") -> tuple[DataFrame, DataFrame]:
+    """Write the rows once and return those where ``flag`` is true and those where it is false.
+
+    Each kind lies in a folder of its own, ``<path>/ok=true`` and ``<path>/ok=false``. ``flag`` must not be NULL.
+    """
+    df.write.partitionBy(flag).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    return table.where(F.col(flag)).drop(flag), table.where(~F.col(flag)).drop(flag)
+
+
 class CursorStore:
     """A saved cursor as an append-only table of (run, value); the latest run wins.
 

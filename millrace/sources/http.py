@@ -14,8 +14,8 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructType, TimestampType
 
-FETCH_SCHEMA = "url string, status int, body string, fetched_at timestamp"
 Fetch = Callable[[str, float], tuple[int, str]]
 
 
@@ -31,16 +31,18 @@ def urllib_fetch(url: str, timeout: float) -> tuple[int, str]:
 
 
 def fetch_urls(urls: DataFrame, url_col: str = "url", fetch: Fetch = urllib_fetch, timeout: float = 10.0) -> DataFrame:
-    """url, status, body, fetched_at for every row of ``urls``."""
+    """The rows of ``urls`` with the status, body and time of their responses.
+
+    Every use of the result fetches again; store it first where it is used more than once.
+    """
+    schema = StructType(list(urls.schema.fields)).add("status", IntegerType()).add("body", StringType()).add("fetched_at", TimestampType())
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = [fetch(u, timeout) for u in pdf[url_col]]
-            yield pd.DataFrame({"url": pdf[url_col], "status": [s for s, _ in out],
-                                "body": [b for _, b in out],
-                                "fetched_at": pd.Timestamp.now(tz="UTC")})
+            yield pdf.assign(status=[s for s, _ in out], body=[b for _, b in out], fetched_at=pd.Timestamp.now(tz="UTC"))
 
-    return urls.select(url_col).mapInPandas(run, FETCH_SCHEMA)
+    return urls.mapInPandas(run, schema)
 
 
 def non_ok(responses: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 import datetime as dt
 import random
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from millrace.operators.distinct import approx_distinct_by
 from millrace.plans.games import scheduled_games
 from millrace.plans.roster import parse_people_json, parse_people_text, parse_user_csv
 from millrace.plans.topics import decode_sensor, sensor_alerts_of
-from millrace.plans.visits import invalid_files, visit_records, visits_per_url, visits_per_url_by_line
+from millrace.plans.visits import file_visits, visit_records, visits_per_url, visits_per_url_by_line
 
 LINES = "path string, line_no long, value string"
 
@@ -23,21 +25,18 @@ def test_user_csv_lines(spark):
 
 
 def test_people_text_lines(spark):
-    rows = [("p.txt", 1, "Michael, 29"), ("p.txt", 2, " Andy ,\t30 "), ("p.txt", 3, "Justin"),
-            ("p.txt", 4, "X, 4l"), ("p.txt", 5, "Y, 20, extra")]
-    got = {r["line_no"]: (r["name"], r["age"], r["ok"]) for r in
-           parse_people_text(spark.createDataFrame(rows, LINES)).collect()}
-    assert got == {1: ("Michael", 29, True), 2: (" Andy ", 30, True), 3: ("Justin", None, False),
-                   4: ("X", None, False), 5: ("Y", 20, True)}
+    """Names stay as they are, ages are trimmed; without an age that is a number a line is rejected."""
+    rows = [("p.txt", 7, "Ines,41"), ("p.txt", 8, "  Otto B.  ,\t 7\t"), ("p.txt", 9, "no comma"), ("p.txt", 10, "Lu, forty"), ("p.txt", 11, "Mo,-3,more,fields")]
+    got = {r["line_no"]: (r["name"], r["age"], r["ok"]) for r in parse_people_text(spark.createDataFrame(rows, LINES)).collect()}
+    assert got == {7: ("Ines", 41, True), 8: ("  Otto B.  ", 7, True), 9: ("no comma", None, False), 10: ("Lu", None, False), 11: ("Mo", -3, True)}
 
 
 def test_people_json_lines(spark):
-    rows = [("p.json", 1, '{"name":"Michael","age":29}'), ("p.json", 2, '{"name":"Andy","age":"30"}'),
-            ("p.json", 3, '{"name":"J"'), ("p.json", 4, '{"age":31,"x":[1]}'), ("p.json", 5, '{"name":5,"age":40.0}')]
-    got = {r["line_no"]: (r["name"], r["age"], r["ok"]) for r in
-           parse_people_json(spark.createDataFrame(rows, LINES)).collect()}
-    assert got == {1: ("Michael", 29, True), 2: ("Andy", None, True), 3: (None, None, False),
-                   4: (None, 31, True), 5: (None, None, True)}
+    """Only JSON strings are names and only JSON integers are ages; lines that are no object are rejected."""
+    rows = [("p.json", 1, '{"age": 52, "name": "Ines"}'), ("p.json", 2, '{"name":"Otto","age":"52"}'), ("p.json", 3, '{"name":"cut off'),
+            ("p.json", 4, '{"city":{"name":"Bonn"},"age":8}'), ("p.json", 5, '{"name":["Lu"],"age":8.5}'), ("p.json", 6, '"Ines"')]
+    got = {r["line_no"]: (r["name"], r["age"], r["ok"]) for r in parse_people_json(spark.createDataFrame(rows, LINES)).collect()}
+    assert got == {1: ("Ines", 52, True), 2: ("Otto", None, True), 3: (None, None, False), 4: (None, 8, True), 5: (None, None, True), 6: (None, None, False)}
 
 
 def test_game_responses(spark):
@@ -49,10 +48,33 @@ def test_game_responses(spark):
         (4, 200, '{"code":0}'),
         (5, 200, '{\n "results": [\n {"list": [{"gameName": "D", "startTime": "t", "statusDesc": "s"}]}]\n}'),
     ]
+    bodies += [(i, 200, '{"results": [{"list": [{"gameName": "E"}]}]}' + end) for i, end in enumerate((" x", "]", ",{}", '{"a":1}'), 6)]
+    bodies += [(10, 200, '{"results": [5, "{}", null, {"list": [{"gameName": "F"}]}, [1]]}'), (11, 200, '[{"list": [{"gameName": "G"}]}]'), (12, 200, "null")]
     df = spark.createDataFrame(bodies, "request_id long, status int, body string")
     got = sorted(tuple(r) for r in scheduled_games(df).collect())
     assert got == [(1, 0, 0, "A", "t1", "ok", "A：t1：ok"), (1, 0, 1, "B", None, None, "B：："),
-                   (1, 4, 1, "C", None, None, "C：："), (5, 0, 0, "D", "t", "s", "D：t：s")]
+                   (1, 4, 1, "C", None, None, "C：："), (5, 0, 0, "D", "t", "s", "D：t：s"), (10, 3, 0, "F", None, None, "F：：")]
+
+
+LARGE_BODY = """
+from pyspark.sql import functions as F
+from millrace.plans.games import scheduled_games
+from millrace.session import build_session
+
+spark = build_session("local[2]", 2, **{"spark.driver.memory": "6g"})
+game = '{"gameName":"' + "x" * 100 + '","startTime":"10:00","statusDesc":"on"}'
+for end, games in (("]}]}", 1_000_000), ("]}]} x", 0)):
+    body = F.concat(F.lit('{"results":[{"list":['), F.repeat(F.concat(F.lit(game), F.substring(F.lit(",,"), F.col("id") + 1, F.lit(1))), 999_999), F.lit(game + end))
+    response = spark.range(1).select(F.lit(1).alias("request_id"), F.lit(200).alias("status"), body.alias("body"))
+    assert response.select(F.length("body")).first()[0] > 145_000_000 and scheduled_games(response).count() == games
+print("read in full")
+"""
+
+
+def test_games_of_a_body_of_150_megabytes():
+    """A made-up schedule far larger than one parsed JSON value may be; it needs a session with more memory."""
+    run = subprocess.run([sys.executable, "-c", LARGE_BODY], capture_output=True, text=True, timeout=600)
+    assert "read in full" in run.stdout, run.stderr[-3000:]
 
 
 VISITS = ('[{\n\t"@timestamp":"10/Oct/2023:13:55:36",\n\t"remote_addr":"1.1.1.1",\n\t"request":"GET",'
@@ -62,7 +84,7 @@ VISITS = ('[{\n\t"@timestamp":"10/Oct/2023:13:55:36",\n\t"remote_addr":"1.1.1.1"
 def test_visit_files(spark):
     files = spark.createDataFrame([("f1", VISITS), ("f2", "[]"), ("f3", ""), ("f4", '[{"url":"/api/a"'),
                                    ("f5", VISITS)], "path string, content string")
-    assert sorted(r["path"] for r in invalid_files(files).collect()) == ["f3", "f4"]
+    assert sorted(r["path"] for r in file_visits(files).where("NOT ok").collect()) == ["f3", "f4"]
     assert {r["url"]: r["count"] for r in visits_per_url(files).collect()} == {"/api/a": 2, "/api/b?q=中": 2}
     by_line = {r["url"]: r["count"] for r in visits_per_url_by_line(files).collect()}
     assert by_line == {"/api/a": 3, "/api/b?q=中": 2, "null": 2}

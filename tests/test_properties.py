@@ -79,7 +79,7 @@ def _strict_json(text):
 def test_visit_parsing_matches_python_json_on_corrupted_files(spark, data_root):
     from collections import Counter
 
-    from millrace.plans.visits import invalid_files, visits_per_url
+    from millrace.plans.visits import file_visits, visits_per_url
 
     files = [(r["path"], r["content"]) for r in spark.read.parquet(
         os.path.join(data_root, "sf0.01", "visit_files.parquet")).select("path", "content").collect()]
@@ -107,5 +107,5 @@ def test_visit_parsing_matches_python_json_on_corrupted_files(spark, data_root):
         for e in value:
             if isinstance(e, dict) and isinstance(e.get("url"), str):
                 expected_urls[e["url"]] += 1
-    assert {r["path"] for r in invalid_files(df).collect()} == expected_invalid
+    assert {r["path"] for r in file_visits(df).where("NOT ok").collect()} == expected_invalid
     assert {r["url"]: r["count"] for r in visits_per_url(df).collect()} == dict(expected_urls)

@@ -86,3 +86,36 @@ def test_fetch_urls_offline(spark):
     assert got == {"http://h/1": 200, "http://h/2": 503}
     assert non_ok(fetch_urls(urls, fetch=fake)).count() == 1
     assert urls.select(F.lit(1)).count() == 2
+
+
+def test_schedule_from_fetched_urls_keeps_failures_apart(spark, scratch):
+    """Status 200, another status and a timeout, with a made-up service that is asked once per url."""
+    from millrace.plans.games import game_schedule_ingest
+
+    def fake(url, timeout):
+        with open(f"{scratch}/asked", "a") as asked:
+            asked.write(url + "\n")
+        answers = {"a": (200, '{"results": [{"list": [{"gameName": "Chess"}]}]}'), "b": (404, "<html>"), "c": (-1, "timed out")}
+        return answers[url] if timeout == 2.5 else (200, "")
+
+    urls = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "request_id long, url string")
+    games = game_schedule_ingest(spark, scratch, urls, fake, timeout=2.5, work=f"{scratch}/work")
+    assert [(r.request_id, r.game_name) for r in games.collect()] == [(1, "Chess")] and games.count() == 1
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/work/failed-responses").collect())) == [(2, "b", 404), (3, "c", -1)]
+    assert sorted(open(f"{scratch}/asked").read().split()) == ["a", "b", "c"]
+
+
+def test_rejected_lines_and_files_can_be_read_back(spark, scratch):
+    from millrace.plans import roster, visits
+
+    lines = [("u.csv", 1, "userid,username,age"), ("u.csv", 2, "1,Ines,30"), ("u.csv", 3, "one,Otto,30"), ("p.txt", 1, "Lu, 33"), ("p.txt", 2, "Lu"),
+             ("p.json", 1, '{"age": 21}'), ("p.json", 2, "{")]
+    spark.createDataFrame(lines, "path string, line_no long, value string").write.parquet(f"{scratch}/roster_lines.parquet")
+    spark.createDataFrame([("good", '[{"url": "/a"}]'), ("empty", "[]"), ("bad", "[{")], "path string, content string").write.parquet(f"{scratch}/visit_files.parquet")
+    for job, rejects in ((roster.csv_user_table, ("u.csv", 3)), (roster.people_over_age, ("p.txt", 2)), (roster.json_people_over_age, ("p.json", 2))):
+        assert job(spark, scratch, work=f"{scratch}/{job.__name__}").count() == 1
+        assert [(r.path, r.line_no) for r in spark.read.parquet(f"{scratch}/{job.__name__}/lines/ok=false").collect()] == [rejects]
+    assert [tuple(r) for r in visits.url_visit_count(spark, scratch, work=f"{scratch}/count").collect()] == [("/a", 1)]
+    assert visits.visit_records_table(spark, scratch, f"{scratch}/visits").count() == 1
+    for folder in ("count/counts", "visits"):
+        assert [r.path for r in spark.read.parquet(f"{scratch}/{folder}/ok=false").collect()] == ["bad"]
