@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import tab_line
 from millrace.session import fresh_dir
-from millrace.sinks.tables import CursorStore, read_merged, stored, upsert_rows
+from millrace.sinks.changes import append_changes, latest_state
+from millrace.sinks.files import path_exists
+from millrace.sinks.tables import CursorStore, stored
 from millrace.sinks.topics import Topic, json_value
 from millrace.sources.jdbc import rows_after
 from millrace.sources.tables import read_table
 
 ORDER_COLUMNS = ["order_id", "order_sn", "user_id", "order_status", "goods_amount", "add_time", "update_time"]
-# Orders per mirror bucket: order ids rise with time and changes hit recent orders most,
-# so a run rewrites few buckets.
-ORDERS_PER_BUCKET = 1_000_000
 
 
 def members_as_messages(members: DataFrame) -> DataFrame:
@@ -69,20 +68,18 @@ def publish_new_members(members_reader, topic: Topic, cursor: CursorStore) -> Da
     return batch.select("user_id", "value")
 
 
-def mirror_changes(orders_reader, mirror: str, cursor: CursorStore, staging_root: str) -> None:
-    """One mirror run: upsert rows updated after the saved cursor, then save the newest update_time."""
-    after = cursor.load(None)
-    changed = rows_after(orders_reader, "update_time", after)
-    spark = changed.sparkSession
-    staged = fresh_dir(spark, "mirror-batch")
-    changed.write.parquet(staged)
-    batch = spark.read.parquet(staged)
+def mirror_changes(orders_reader, mirror: str, cursor: CursorStore) -> None:
+    """One mirror run: store the rows updated after the saved cursor, then save the newest update_time.
+
+    Changed rows are appended, never written over stored ones. A run that fails before its cursor is saved is
+    repeated under the same number.
+    """
+    batch = stored(rows_after(orders_reader, "update_time", cursor.load()), "mirror-batch")
     newest = batch.agg(F.max("update_time")).first()[0]
-    if newest is None:
-        return
-    upsert_rows(batch, mirror, ["order_id"], "update_time", staging=fresh_dir(spark, "mirror-stage"),
-                bucket=F.floor(F.col("order_id") / F.lit(ORDERS_PER_BUCKET)))
-    cursor.save(newest)
+    if newest is not None or not path_exists(batch.sparkSession, mirror):
+        append_changes(batch, mirror, ["order_id"], cursor.next_run() - 1)
+    if newest is not None:
+        cursor.save(newest)
 
 
 # Entry points: (spark, folder) -> DataFrame
@@ -112,11 +109,10 @@ def orders_mirror_upsert(spark: SparkSession, folder: str, mirror: str | None =
                          cursor_path: str | None = None, runs: int = 2) -> DataFrame:
     """Run the mirror merge ``runs`` times (later runs find no changes) and return the mirror."""
     mirror = mirror or fresh_dir(spark, "orders-mirror")
-    root = fresh_dir(spark, "orders-mirror-work")
-    cursor = CursorStore(spark, cursor_path or root + "/cursor", "timestamp_ntz")
+    cursor = CursorStore(spark, cursor_path or fresh_dir(spark, "orders-mirror-cursor"), "timestamp_ntz")
     for _ in range(runs):
-        mirror_changes(lambda: read_table(spark, folder, "shop_orders"), mirror, cursor, root)
-    return read_merged(spark, mirror).select(*ORDER_COLUMNS)
+        mirror_changes(lambda: read_table(spark, folder, "shop_orders"), mirror, cursor)
+    return latest_state(spark, mirror, ["order_id"]).select(*ORDER_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect) over the members and shop_orders tables, used by the tests.

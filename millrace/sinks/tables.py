@@ -2,16 +2,15 @@
 
 ``merge_new_rows`` inserts only rows whose identity is not yet stored, so replaying a
 batch (after a failure, or a redelivered record) leaves the table unchanged.
-``upsert_rows`` replaces stored rows by key. Both work on plain Parquet folders: the
-table is partitioned by a hash bucket of the key, and a merge rewrites only the
-buckets a batch touches.
+The table is a plain Parquet folder, partitioned by a bucket of the key, and a merge
+reads only the buckets a batch touches. Tables whose rows change are kept by ``sinks.changes``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.session import fresh_dir
@@ -52,40 +51,6 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET_COL)
 
 
-def upsert_rows(batch: DataFrame, path: str, keys: Sequence[str], version_col: str, staging: str,
-                bucket=None, buckets: int = 64) -> None:
-    """Insert new keys and replace stored rows with the batch's row for the same key.
-
-    Rows of the touched buckets are recombined (stored rows not in the batch, plus
-    the newest batch row per key), staged, then swapped in with a dynamic partition
-    overwrite, so untouched buckets are never rewritten. ``bucket`` computes a row's
-    bucket from its keys (a hash bucket by default); a range of a rising key keeps
-    the changes of one run in few buckets. Applying the same batch twice gives the
-    same table.
-    """
-    spark = batch.sparkSession
-    keys = list(keys)
-    newest = Window.partitionBy(*keys).orderBy(F.col(version_col).desc())
-    bucket = key_bucket(keys, buckets) if bucket is None else bucket
-    incoming = (batch.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).drop("_rn")
-                .withColumn(BUCKET_COL, bucket))
-    if path_exists(spark, path):
-        stored = spark.read.parquet(path)
-        touched = incoming.select(BUCKET_COL).distinct()
-        kept = (stored.join(touched, on=BUCKET_COL, how="left_semi")
-                .join(incoming.select(BUCKET_COL, *keys), on=[BUCKET_COL, *keys], how="left_anti"))
-        merged = kept.unionByName(incoming)
-    else:
-        merged = incoming
-    merged.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.read.parquet(staging).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows written to a new folder and read from there, so that every later use sees the same ones."""
     path = fresh_dir(df.sparkSession, name)

@@ -14,15 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.sinks.files import folder_names, path_exists
-
-BATCH_COL = "_batch_id"
-# Micro-batches between two snapshots of an aggregate's state.
-SNAPSHOT_EVERY = 50
+from millrace.sinks.changes import SNAPSHOT_EVERY, append_changes, latest_state
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
@@ -39,45 +34,15 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return query
 
 
-def newest_snapshot(spark: SparkSession, log_path: str) -> int:
-    """The last batch that a complete snapshot of a change log covers; -1 without one."""
-    done = [int(name.split("-")[1]) for name in folder_names(spark, log_path) if name.startswith("snapshot-")
-            and path_exists(spark, f"{log_path}/{name}/_SUCCESS")]
-    return max(done, default=-1)
-
-
 def change_log_writer(updates: DataFrame, log_path: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY) -> DataStreamWriter:
-    """Writer that appends each micro-batch of an update-mode aggregate to the change log at ``log_path``.
-
-    Every ``snapshot_every`` batches the latest row of each key is written out as a snapshot, and later changes go
-    to a new folder. So the state is always read from one snapshot and the few batches after it.
-    """
+    """Writer that appends each micro-batch of an update-mode aggregate to the change log at ``log_path``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        base = newest_snapshot(spark, log_path)
-        batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{log_path}/changes-{base}")
-        if batch_id - base >= snapshot_every:
-            latest_changes(spark, log_path, keys).write.mode("overwrite").parquet(f"{log_path}/snapshot-{batch_id}")
+        append_changes(batch, log_path, keys, batch_id, snapshot_every)
 
     return updates.writeStream.outputMode("update").foreachBatch(write_batch)
 
 
-def latest_changes(spark: SparkSession, log_path: str, keys: Sequence[str]) -> DataFrame:
-    """For each key its last row and the batch that wrote it."""
-    base = newest_snapshot(spark, log_path)
-    parts = [f"{log_path}/{name}" for name in (f"snapshot-{base}", f"changes-{base}") if path_exists(spark, f"{log_path}/{name}")]
-    log = spark.read.parquet(*parts)
-    values = [c for c in log.columns if c not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_s"))
-    return latest.select(*keys, *[F.col("_s")[v].alias(v) for v in values])
-
-
-def latest_state(spark: SparkSession, log_path: str, keys: Sequence[str]) -> DataFrame:
-    """Current state from a change log: for each key, its row from the latest batch."""
-    return latest_changes(spark, log_path, keys).drop(BATCH_COL)
-
-
 def run_update_aggregate(updates: DataFrame, keys: Sequence[str], log_path: str, checkpoint: str) -> DataFrame:
     """Run an update-mode aggregate to completion and return its current state."""
     drain(change_log_writer(updates, log_path, keys), checkpoint)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from millrace.plans.orders import mirror_changes, publish_new_orders
 from millrace.plans.words import read_word_counts, write_word_counts
-from millrace.sinks.tables import CursorStore, create_declared_table, insert_by_name, read_merged
+from millrace.sinks.changes import latest_state
+from millrace.sinks.tables import CursorStore, create_declared_table, insert_by_name
 from millrace.sinks.topics import Topic, json_value
 from millrace.sources.http import fetch_urls, non_ok
 from millrace.sources.jdbc import snapshot_polls
@@ -46,18 +47,26 @@ def test_incremental_publish_cursor(spark, scratch):
     assert topic.read(spark).count() == 2
 
 
-def test_mirror_upsert_replaces_and_inserts(spark, scratch):
+def test_mirror_follows_changes_and_survives_a_crash_before_the_cursor_is_saved(spark, scratch, monkeypatch):
     import datetime as dt
     t = dt.datetime(2024, 1, 1)
     v1 = orders(spark, [(1, "a", t), (2, "b", t)])
     v2 = orders(spark, [(1, "a", t), (2, "B", t + dt.timedelta(hours=1)), (3, "c", t + dt.timedelta(hours=2))])
+    v3 = orders(spark, [(1, "a", t), (2, "B", t + dt.timedelta(hours=1)), (3, "C", t + dt.timedelta(hours=3))])
     mirror, cursor = f"{scratch}/mirror", CursorStore(spark, f"{scratch}/cursor", "timestamp_ntz")
-    mirror_changes(lambda: v1, mirror, cursor, scratch)
-    mirror_changes(lambda: v2, mirror, cursor, scratch)
-    mirror_changes(lambda: v2, mirror, cursor, scratch)  # no changes: mirror and cursor unchanged
-    got = sorted((r["order_id"], r["order_sn"]) for r in read_merged(spark, mirror).collect())
-    assert got == [(1, "a"), (2, "B"), (3, "c")]
-    assert cursor.load() == t + dt.timedelta(hours=2)
+    mirrored = lambda: sorted((r["order_id"], r["order_sn"]) for r in latest_state(spark, mirror, ["order_id"]).collect())
+    mirror_changes(lambda: v1.limit(0), mirror, cursor)
+    assert mirrored() == [] and cursor.load() is None
+    mirror_changes(lambda: v1, mirror, cursor)
+    with monkeypatch.context() as crash:
+        crash.setattr(CursorStore, "save", lambda self, value: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            mirror_changes(lambda: v2, mirror, cursor)
+    assert cursor.load() == t
+    for version, expected in ((v2, [(1, "a"), (2, "B"), (3, "c")]), (v2, [(1, "a"), (2, "B"), (3, "c")]), (v3, [(1, "a"), (2, "B"), (3, "C")])):
+        mirror_changes(lambda: version, mirror, cursor)
+        assert mirrored() == expected
+    assert cursor.load() == t + dt.timedelta(hours=3)
 
 
 def test_declared_table_binds_by_name(spark, scratch):
