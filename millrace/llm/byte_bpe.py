@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import BinaryType
 
+from millrace.llm.columns import free_names
 from millrace.llm.words import TokenMemory, spaced_parts
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -167,5 +168,5 @@ def token_digests(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
         return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     made = F.pandas_udf(digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")(F.col(text))
-    own = [c for c in docs.columns if c.lower() not in ("n_tokens", "ids_sha256", "decoded_sha256")]
-    return docs.select(*own, made.alias("_made")).select(*own, "_made.*")
+    own, [result] = [c for c in docs.columns if c.lower() not in ("n_tokens", "ids_sha256", "decoded_sha256")], free_names(docs, "_made")
+    return docs.select(*own, made.alias(result)).select(*own, f"{result}.*")

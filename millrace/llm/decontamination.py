@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from millrace.llm.columns import ascii_lower, free_names
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-BROADCAST_WINDOWS = 2_000_000
+BROADCAST_BYTES = 300_000_000
 
 
 def normal_words(text: Column) -> Column:
@@ -41,13 +41,12 @@ def passage_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, id: st
     ``(hit_id, hit_key, n_hit, items)``, where ``hit_key`` is the hash of its text, ``n_hit`` the
     number of words inside an occurrence and ``items`` the sorted ids of the items that occur.
 
-    The set of windows is broadcast up to ``BROADCAST_WINDOWS`` entries (about 300 MB) and
-    joined by a shuffle beyond that.
+    The set of windows is broadcast up to ``BROADCAST_BYTES`` and joined by a shuffle beyond that. Then
+    each window of a document travels as its own words only, not with the whole text.
     """
-    known = benchmark_windows(benchmark, window, item, item_text).persist()
+    known = benchmark_windows(benchmark, window, item, item_text).checkpoint()
     lengths = [r[0] for r in known.select("length").distinct().orderBy("length").collect()]
-    if known.count() <= BROADCAST_WINDOWS:
-        known = F.broadcast(known)
+    size = known.agg(F.sum(F.octet_length("passage") + 50 + 30 * F.size("items"))).first()[0] or 0
     words = docs.select(F.col(id).alias("hit_id"), F.xxhash64(F.col(text)).alias("hit_key"),
                         normal_words(F.col(text)).alias("words"))
     # explode_outer: with explode, Spark would split each text once more to skip empty ones
@@ -56,9 +55,12 @@ def passage_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, id: st
     of = F.lit(lengths[0]) if len(lengths) == 1 else F.explode(F.array(*map(F.lit, lengths)).cast("array<int>"))
     starts = starts.withColumn("of", of).where(F.col("at") + F.col("of") - 1 <= F.size("words"))
     passage = F.slice("words", F.col("at"), F.col("of"))
-    found = starts.withColumn("window_key", F.xxhash64(passage)).join(
-        known, (F.col("window_key") == known["key"]) & (F.col("of") == known["length"])
-        & (F.concat_ws(" ", passage) == known["passage"]))
+    starts, found_passage = starts.withColumn("window_key", F.xxhash64(passage)), F.concat_ws(" ", passage)
+    if size <= BROADCAST_BYTES:
+        known = F.broadcast(known)
+    else:
+        starts, found_passage = starts.withColumn("found", found_passage).drop("words"), F.col("found")
+    found = starts.join(known, (F.col("window_key") == known["key"]) & (F.col("of") == known["length"]) & (found_passage == known["passage"]))
     covered = F.explode(F.sequence(F.col("at"), F.col("at") + F.col("of") - 1))
     return (found.select("hit_id", "hit_key", "items", covered.alias("word"))
             .groupBy("hit_id", "hit_key")

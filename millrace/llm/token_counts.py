@@ -9,15 +9,15 @@ Truncation and budget questions are then look-ups.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from array import array
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, functions as F
 
+from millrace.llm.columns import free_names
 from millrace.llm.words import Memory
 
 SPACE = "▁"
@@ -39,7 +39,7 @@ class PrefixCounter:
             raise ValueError("only models without normalisation and without spaces inside pieces can be counted by parts")
         self.longest = max(map(len, self.score))
         self.stable = Memory(lambda pair: self._merge(pair[0] + pair[1]) == [t for t in pair if t])
-        self.totals = Memory(self._total)
+        self.packed = Memory(self._packed)
         self.marks = "".join(m for m in ".,;:!?" if not any(a.isalpha() and b == m for p in self.score for a, b in zip(p, p[1:])))
         self.breaks = not any("\n" in p for p in self.score)
 
@@ -53,14 +53,19 @@ class PrefixCounter:
             i = min(pairs)[1]
             run[i:i + 2] = [run[i] + run[i + 1]]
 
-    def _total(self, part: str) -> int:
-        """The count of one part, put together where no piece crosses a line break or the border to closing marks."""
+    def _packed(self, part: str) -> bytes:
+        """The counts of a part's prefixes, put together where no piece crosses a line break or the border to closing marks."""
+        word, pieces = part.rstrip(self.marks) if self.marks else part, [part]
         if self.breaks and "\n" in part:
-            return sum(self.totals[line] for line in part.split("\n") if line) + part.count("\n")
-        word = part.rstrip(self.marks) if self.marks else part
-        if len(word) < len(part) and word[-1:].isalpha():
-            return self.totals[word] + self.totals[part[len(word):]]
-        return self.part_counts(part)[-1]
+            pieces = [p for p in re.split("(\n)", part) if p]
+        elif len(word) < len(part) and word[-1:].isalpha():
+            pieces = [word, part[len(word):]]
+        counts = array("I")
+        for piece in pieces:
+            before = counts[-1] if counts else 0
+            own = self.part_counts(part)[1:] if len(pieces) == 1 else [1] if piece == "\n" else array("I", self.packed[piece])
+            counts.extend([before + n for n in own])
+        return counts.tobytes()
 
     def part_counts(self, part: str) -> list[int]:
         """Token counts of the prefixes of one part, from the empty one on."""
@@ -75,33 +80,26 @@ class PrefixCounter:
                     break
         return counts
 
-    def running_counts(self, text: str) -> tuple[list[str], list[int]]:
-        """The parts of a text and the number of tokens up to the end of each."""
-        parts = self._cut(text)
-        return parts, list(accumulate(map(self.totals.__getitem__, parts)))
+    def prefix_counts(self, text: str) -> np.ndarray:
+        """``result[i]`` is the number of tokens of ``text[:i]``, for i from 0 to the length."""
+        if not text:
+            return np.zeros(1, np.int64)
+        packed = list(map(self.packed.__getitem__, self._cut(text)))
+        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        counts = np.frombuffer(b"".join(packed), np.uint32).astype(np.int64)
+        totals = counts[np.cumsum(lengths) - 1]
+        counts += np.repeat(np.cumsum(totals) - totals, lengths)
+        counts[0] = 0  # the first space stands before the text
+        return counts
 
     def count(self, text: str) -> int:
         """The number of tokens of the whole text."""
-        return (self.running_counts(text)[1] or [0])[-1]
-
-    def prefix_counts(self, text: str) -> np.ndarray:
-        """``result[i]`` is the number of tokens of ``text[:i]``, for i from 0 to the length."""
-        total, found = 0, [0]
-        for k, part in enumerate(self._cut(text)):
-            counts = self.part_counts(part)
-            found += [total + n for n in counts[1 + (k == 0):]]  # the first space stands before the text
-            total += counts[-1]
-        return np.array(found)
+        return int(self.prefix_counts(text)[-1])
 
     def count_and_fit(self, text: str, budget: int) -> tuple[int, int]:
         """The number of tokens of the whole text, and how many of its characters fit into ``budget`` tokens."""
-        parts, counts = self.running_counts(text)
-        if not counts or counts[-1] <= budget:
-            return counts[-1] if counts else 0, len(text)
-        k = bisect_left(counts, budget)  # every later part adds at least one token
-        before, start = counts[k - 1] if k else 0, sum(map(len, parts[:k])) - 1  # the first space stands before the text
-        fitting = [start + i for i, n in enumerate(self.part_counts(parts[k])) if before + n <= budget]
-        return counts[-1], max(0, fitting[-1])
+        counts = self.prefix_counts(text)
+        return int(counts[-1]), len(text) if counts[-1] <= budget else int(np.flatnonzero(counts <= budget)[-1])
 
     def longest_prefix(self, text: str, budget: int) -> int:
         """How many characters of ``text`` fit into ``budget`` tokens."""
@@ -133,5 +131,5 @@ def count_tokens(docs: DataFrame, model: str, limit: int = 4096, text: str = "te
         return pd.DataFrame(rows, columns=["n_bytes", "n_tokens", "over_limit", "fitting_chars"])
 
     made = F.pandas_udf(counts, "n_bytes long, n_tokens long, over_limit boolean, fitting_chars long")(F.col(text))
-    own = [c for c in docs.columns if c.lower() not in ("n_bytes", "n_tokens", "over_limit", "fitting_chars")]
-    return docs.select(*own, made.alias("_made")).select(*own, "_made.*")
+    own, [result] = [c for c in docs.columns if c.lower() not in ("n_bytes", "n_tokens", "over_limit", "fitting_chars")], free_names(docs, "_made")
+    return docs.select(*own, made.alias(result)).select(*own, f"{result}.*")

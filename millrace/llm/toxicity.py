@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from millrace.llm.columns import free_names
 from millrace.llm.words import Memory
 
 STEMS = (4, 5, 6)
@@ -193,5 +194,5 @@ def rate_toxicity(docs: DataFrame, model: Toxicity, text: str = "text") -> DataF
     def rated(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.rate_text(t) for t in texts], columns=["score", "passages"])
 
-    own = [c for c in docs.columns if c.lower() not in ("score", "passages")]
-    return docs.select(*own, F.pandas_udf(rated, "score double, passages int")(F.col(text)).alias("_rated")).select(*own, "_rated.*")
+    own, [result] = [c for c in docs.columns if c.lower() not in ("score", "passages")], free_names(docs, "_rated")
+    return docs.select(*own, F.pandas_udf(rated, "score double, passages int")(F.col(text)).alias(result)).select(*own, f"{result}.*")

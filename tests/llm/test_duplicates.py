@@ -73,6 +73,19 @@ def test_benchmark_windows_mark_words_and_remove_documents(spark):
     assert decontamination.without_benchmark_documents(docs, items.limit(0)).count() == 8
 
 
+def test_benchmark_windows_too_many_to_broadcast(spark, monkeypatch):
+    """The same hits, and no exchange carries the words of a whole text."""
+    item = " ".join(f"w{i}" for i in range(30))
+    items, docs = spark.createDataFrame([("a", item)], "item_id string, text string"), documents(spark, [(1, "x " + item), (2, "no hit"), (3, item[:-9])])
+    expected = sorted(map(tuple, decontamination.mark_benchmark_passages(docs, items).select("doc_id", "n_hit", "items").collect()))
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", 0)
+    hits = decontamination.passage_hits(docs, items)
+    plan = hits._jdf.queryExecution().optimizedPlan().toString()
+    joined = plan[plan.index("Join Inner"):].split("\n")[1]
+    assert "Project" in joined and "words#" not in joined.split("AS ")[-1] and "found#" in joined
+    assert sorted(map(tuple, decontamination.mark_benchmark_passages(docs, items).select("doc_id", "n_hit", "items").collect())) == expected
+
+
 def test_lines_stay_only_in_their_first_document(spark):
     pick = random.Random(6)
     lines = ["", "short", "a line that repeats", "A LINE that repeats \t", "another long line", "Übergrößen sind da", "übergrößen sind da", "0123456789", "012345678"]

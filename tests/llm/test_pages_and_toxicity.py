@@ -113,7 +113,7 @@ def test_toxic_texts_are_told_apart_from_clean_ones(spark):
     known = spark.createDataFrame([(text(i % 4 == 0), int(i % 4 == 0)) for i in range(400)] + [(None, 0), ("x", None)], "text string, toxic int")
     model = toxicity.fit(known)
     docs = spark.createDataFrame([(i, text(i % 2), 0.5) for i in range(60)] + [(100, None, 0.5), (102, "", 0.5)], "doc_id long, text string, SCORE double")
-    for row in toxicity.rate_toxicity(docs, model).collect():
+    for row in toxicity.rate_toxicity(docs.withColumn("_rated", docs["doc_id"]), model).collect():
         assert (row.score >= 0.5) == (row.doc_id % 2 == 1), row
     assert 0 <= toxicity.fit(known.where("toxic = 0")).rate_text("any")[0] < 0.5
 
