@@ -136,8 +136,9 @@ def sensor_topic_decode(spark: SparkSession, folder: str, view: str = "sensor_re
     """
     place = job_folders(spark, "sensor-topic-decode", work)
     table, quarantine = place("sensor-readings"), place("sensor-quarantine")
-    records = records_of(stream_table(spark, folder, "topic_messages"), SENSOR_TOPIC)
-    decode_sensor(records).createOrReplaceTempView(view)
+    messages = stream_table(spark, folder, "topic_messages").where(F.col("topic") == F.lit(SENSOR_TOPIC))
+    # copies decode alike, so the typed columns are shuffled to find them instead of the messages
+    dedupe_records(decode_sensor(messages, keep_topic=True), RECORD_KEYS).createOrReplaceTempView(view)
     decoded = spark.sql(f"SELECT partition, offset, msg_key, sensor_id, temperature, create_time, broker_time, "
                         f"is_json_object FROM {view}")
 

@@ -7,7 +7,7 @@ aggregate before the shuffle, so very frequent words cost one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.text import full_match, space_tokens
@@ -24,6 +24,7 @@ from millrace.streaming.runner import run_update_aggregate
 COUNT_LINE_FORMAT = "(%s,%d)"
 COUNT_LINE_PATTERN = r"(?s)\A\((.*),(-?\d+)\)\z"
 LOWERCASE_WORD = "[a-z]+"
+KEYWORDS = 10
 
 
 def line_tokens(lines: DataFrame, keep: tuple[str, ...] = ("path", "line_no"), value: str = "value") -> DataFrame:
@@ -65,6 +66,23 @@ def lowercase_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.where(full_match(F.col(value), LOWERCASE_WORD))
 
 
+def keywords(lines: DataFrame, most: int = KEYWORDS) -> DataFrame:
+    """path, position, word, occurrences, files, weight: the words that set each file apart from the others.
+
+    A word weighs more the more often a file has it and the fewer files do; a word of every file weighs nothing.
+    Equal weights are ordered by the words' code points. Only a file's best words of each task are shuffled.
+    """
+    total = lines.select("path").distinct().count()
+    tokens = lines.select("path", F.explode(space_tokens("value")).alias("word")).where(F.col("word") != F.lit(""))
+    counts = tokens.groupBy("path", "word").agg(F.count(F.lit(1)).alias("occurrences"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files")).where(F.col("files") < F.lit(total))
+    weight = F.round(F.col("occurrences") * F.log(F.lit(total) / F.col("files")), 6)
+    weighed = counts.join(spread, "word").withColumn("weight", weight).where(F.col("weight") > 0)
+    best = Window.partitionBy("path").orderBy(F.desc("weight"), "word")
+    return weighed.withColumn("position", F.row_number().over(best)).where(F.col("position") <= F.lit(most)).select(
+        "path", "position", "word", "occurrences", "files", "weight")
+
+
 # Entry points: (spark, folder) -> DataFrame
 
 
@@ -84,6 +102,10 @@ def distinct_word_total(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_words(read_table(spark, folder, "text_lines"))
 
 
+def file_keywords(spark: SparkSession, folder: str, most: int = KEYWORDS) -> DataFrame:
+    return keywords(read_table(spark, folder, "text_lines"), most)
+
+
 def line_running_counts(lines: DataFrame) -> DataFrame:
     """For every line in arrival order, how many times that exact line has arrived so far."""
     counted = keyed_running_total(lines, ["value"], ["arrived_at", "path", "line_no"], None, out="n")
@@ -159,6 +181,14 @@ WORD_COUNTS_SQL = f"SELECT token AS word, count(*) AS count FROM ({TOKENS_SQL})
 
 DISTINCT_WORDS_SQL = f"SELECT count(DISTINCT token) AS distinct_words FROM ({TOKENS_SQL})"
 
+KEYWORDS_SQL = f"""
+WITH c AS (SELECT path, token AS word, count(*) AS occurrences FROM ({TOKENS_SQL}) WHERE token <> '' GROUP BY ALL),
+w AS (SELECT *, round(occurrences * ln((SELECT count(DISTINCT path) FROM text_lines) / files), 6) AS weight
+      FROM c JOIN (SELECT word, count(*) AS files FROM c GROUP BY word) USING (word))
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY weight DESC, word) AS INTEGER) AS "position", word, occurrences, files, weight
+FROM w WHERE weight > 0 QUALIFY "position" <= 10
+"""
+
 LINE_COUNTS_SQL = "SELECT value AS line, count(*) AS count FROM text_lines GROUP BY value"
 
 RUNNING_LINE_COUNTS_SQL = """
