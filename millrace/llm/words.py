@@ -1,13 +1,15 @@
 """Cut texts at spaces that no tokenizer rule looks across, and remember what each part gave.
 
 Words repeat far more often than they are new, so a tokenizer need only run on the new
-ones. The memory is bounded: it is emptied when it reaches its limit.
+ones. All memories of a process share one limit and are emptied when they reach it: a
+Python worker outlives its stage, so what earlier stages remembered still takes up room.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from weakref import WeakValueDictionary
 
 MOST_PARTS = 1_200_000
 LONG_PART = 200
@@ -15,6 +17,7 @@ MARKS = '.,;:!?"#$%&*+-/=@^_~'  # no apostrophes, which join to letters, and no
 _CUT = "\0 "
 _two_blanks = re.compile(r"\s\s").search
 _lone_space = re.compile(r"(?<=\S) (?=\S)")
+_memories: WeakValueDictionary[int, Memory] = WeakValueDictionary()
 
 
 def spaced_parts(text: str) -> list[str]:
@@ -33,12 +36,14 @@ class Memory(dict):
     def __init__(self, make: Callable):
         super().__init__()
         self.make = make
+        _memories[id(self)] = self
 
     def __missing__(self, part):
         made = self.make(part)
         if len(part) <= LONG_PART:
-            if len(self) >= MOST_PARTS:
-                self.clear()
+            if sum(map(len, _memories.values())) >= MOST_PARTS:
+                for memory in list(_memories.values()):
+                    memory.clear()
             self[part] = made
         return made
 
