@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from operator import eq
+from weakref import proxy
 
 import numpy as np
 import pandas as pd
@@ -51,7 +52,8 @@ class Toxicity:
     scores: Memory = field(init=False, repr=False)
 
     def __post_init__(self):
-        self.scores = Memory(self.score)
+        model = proxy(self)  # no cycle, so that a worker frees a model as soon as it is done with it
+        self.scores = Memory(lambda token: model.score(token))
 
     def __reduce__(self):
         return Toxicity, (self.counts, self.rate, self.growth, self.chance, self.curve)

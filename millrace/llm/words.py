@@ -1,8 +1,8 @@
 """Cut texts at spaces that no tokenizer rule looks across, and remember what each part gave.
 
 Words repeat far more often than they are new, so a tokenizer need only run on the new
-ones. All memories of a process share one limit and are emptied when they reach it: a
-Python worker outlives its stage, so what earlier stages remembered still takes up room.
+ones. All memories of a process share one limit, as a Python worker outlives its stage and
+would keep what earlier stages remembered. Parts not met for long are forgotten first.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable
 from weakref import WeakValueDictionary
 
-MOST_PARTS = 1_200_000
+MOST_PARTS = 800_000
 LONG_PART = 200
 MARKS = '.,;:!?"#$%&*+-/=@^_~'  # no apostrophes, which join to letters, and no brackets or bars, which end special tokens
 _CUT = "\0 "
@@ -31,18 +31,25 @@ def spaced_parts(text: str) -> list[str]:
 
 
 class Memory(dict):
-    """``memory[part]`` is ``make(part)``, kept for the next time unless the part is very long."""
+    """``memory[part]`` is ``make(part)``, kept for the next time unless the part is very long.
+
+    When all memories together hold half of ``MOST_PARTS``, their parts become ``older``, and what
+    was older until then is forgotten. An older part that is met again is taken over, not made anew.
+    """
 
     def __init__(self, make: Callable):
         super().__init__()
-        self.make = make
+        self.make, self.older = make, {}
         _memories[id(self)] = self
 
     def __missing__(self, part):
-        made = self.make(part)
+        made = self.older.pop(part, None)
+        if made is None:
+            made = self.make(part)
         if len(part) <= LONG_PART:
-            if sum(map(len, _memories.values())) >= MOST_PARTS:
+            if 2 * sum(map(len, _memories.values())) >= MOST_PARTS:
                 for memory in list(_memories.values()):
+                    memory.older = dict(memory)
                     memory.clear()
             self[part] = made
         return made

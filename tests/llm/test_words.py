@@ -1,16 +1,31 @@
+from collections import Counter
+
 from millrace.llm import words
 
 
-def test_memories_share_one_limit(monkeypatch):
+def empty_memories():
     for memory in list(words._memories.values()):
         memory.clear()
+
+
+def test_memories_share_one_limit(monkeypatch):
+    empty_memories()
     monkeypatch.setattr(words, "MOST_PARTS", 10)
     lengths, capitals = words.Memory(len), words.Memory(str.upper)
     for n in range(50):
         word = "a" * (n % 7) + str(n)
         assert lengths[word] == len(word) and capitals[word] == word.upper()
-        assert len(lengths) + len(capitals) <= 10
-    assert lengths["b"] == 1 and "b" in lengths
+        assert sum(len(m) + len(m.older) for m in (lengths, capitals)) <= 10
+
+
+def test_frequent_parts_are_made_once(monkeypatch):
+    empty_memories()
+    monkeypatch.setattr(words, "MOST_PARTS", 20)
+    made = Counter()
+    memory = words.Memory(lambda part: made.update([part]) or len(part))
+    for n in range(200):
+        assert memory["often"] == 5 and memory[f"once {n}"] == len(f"once {n}")
+    assert made["often"] == 1 and len(made) == 201
 
 
 def test_long_parts_are_not_kept():
