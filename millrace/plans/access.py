@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.accesslog import parse_access_log
@@ -20,6 +22,8 @@ LOG_KEYS = ("host", "path", "line_no")
 USER_URL_DDL = "user STRING, url STRING"
 # Seconds without a request after which a client's session is over.
 SESSION_PAUSE = 30 * 60
+# The pages of a purchase, in order.
+CHECKOUT_STEPS = ("/api/goods", "/api/cart", "/api/order", "/api/pay")
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -72,6 +76,36 @@ def client_sessions(requests: DataFrame, pause: int = SESSION_PAUSE) -> DataFram
     return sessions.drop("same")
 
 
+def session_funnel(parsed: DataFrame, steps: Sequence[str], pause: int = SESSION_PAUSE) -> DataFrame:
+    """How many sessions reached each of ``steps`` (URL paths), one row per step.
+
+    A session reaches a step with a request for it at or after the time it reached the step before;
+    other requests may lie between. Log times are whole seconds, so a client's requests are first
+    merged into one row per second: a client with a third of all requests stays small, and lines
+    shipped again change nothing.
+    """
+    if not steps or len(set(steps)) < len(steps):
+        raise ValueError("a funnel needs one or more steps, each only once")
+    asked, reached = [f"asked_{k}" for k in range(len(steps))], [f"reached_{k}" for k in range(len(steps))]
+    path = F.coalesce(F.substring_index("request", "?", 1), F.lit(""))
+    seconds = parsed.where(F.col("parse_ok") & F.col("ts").isNotNull()).groupBy("clientip", "ts").agg(
+        *[F.max(path == F.lit(step)).alias(name) for step, name in zip(steps, asked)])
+    in_order = Window.partitionBy("clientip").orderBy("ts")
+    silence = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(in_order))
+    visits = (seconds.withColumn("opens", F.coalesce(silence > F.lit(pause * 1_000_000), F.lit(True)).cast("long"))
+              .withColumn("session", F.sum("opens").over(in_order)))
+    so_far = Window.partitionBy("clientip", "session").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.lit(True)
+    for name, result in zip(asked, reached):
+        visits = visits.withColumn(result, F.max(F.col(name) & before).over(so_far))
+        before = F.col(result)
+    sessions = visits.groupBy("clientip", "session").agg(*[F.max(c).alias(c) for c in reached])
+    counts = sessions.agg(*[F.count_if(c).alias(c) for c in reached])
+    table = F.array(*[F.struct(F.lit(k).alias("step_no"), F.lit(step).alias("url_path"), F.col(c).alias("sessions"), F.col(reached[0]).alias("first"))
+                      for k, (step, c) in enumerate(zip(steps, reached), 1)])
+    return counts.select(F.inline(table)).select("step_no", "url_path", "sessions", F.when(F.col("first") > 0, F.col("sessions") / F.col("first")).alias("share"))
+
+
 # Entry points: (spark, folder) -> DataFrame
 
 
@@ -107,6 +141,11 @@ def access_sessions(spark: SparkSession, folder: str, pause: int = SESSION_PAUSE
     return client_sessions(shipped_once(read_table(spark, folder, "access_lines")), pause)
 
 
+def checkout_funnel(spark: SparkSession, folder: str, steps: Sequence[str] = CHECKOUT_STEPS) -> DataFrame:
+    """How many visits get from a product to the cart, to an order and to payment."""
+    return session_funnel(_parsed(spark, folder), steps)
+
+
 def approx_distinct_clients_hourly(spark: SparkSession, folder: str) -> DataFrame:
     ok = _parsed(spark, folder).where(F.col("parse_ok") & F.col("ts").isNotNull())
     est = approx_distinct_by(ok, [F.window("ts", "1 hour").alias("w")], "clientip", "clients")
@@ -200,15 +239,32 @@ FROM (SELECT DISTINCT host, path, line_no, message FROM access_lines) l, LATERAL
 WHERE p.parse_ok AND p.ts IS NOT NULL
 """
 
-SESSIONS_SQL = f"""
+SESSION_REQUESTS_SQL = f"""
 WITH r AS (SELECT *, coalesce(ts - lag(ts) OVER w > INTERVAL 30 MINUTE, true) AS fresh
            FROM ({SHIPPED_ONCE_SQL}) WINDOW w AS (PARTITION BY clientip ORDER BY ts)),
 s AS (SELECT *, sum(CAST(fresh AS INTEGER)) OVER (PARTITION BY clientip ORDER BY ts) AS n FROM r)
+"""
+
+SESSIONS_SQL = f"""{SESSION_REQUESTS_SQL}
 SELECT clientip, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests,
        CAST(coalesce(sum(bytes), 0) AS BIGINT) AS total_bytes
 FROM s GROUP BY clientip, n
 """
 
+# The earliest time at which each session reaches each step, step after step.
+CHECKOUT_FUNNEL_SQL = f"""{SESSION_REQUESTS_SQL},
+p AS (SELECT clientip, n, ts, split_part(request, '?', 1) AS url_path FROM s),
+goods AS (SELECT clientip, n, min(ts) AS t FROM p WHERE url_path = '/api/goods' GROUP BY ALL),
+cart AS (SELECT clientip, n, min(ts) AS t FROM p JOIN goods g USING (clientip, n) WHERE url_path = '/api/cart' AND ts >= g.t GROUP BY ALL),
+ordered AS (SELECT clientip, n, min(ts) AS t FROM p JOIN cart c USING (clientip, n) WHERE url_path = '/api/order' AND ts >= c.t GROUP BY ALL),
+paid AS (SELECT clientip, n, min(ts) AS t FROM p JOIN ordered o USING (clientip, n) WHERE url_path = '/api/pay' AND ts >= o.t GROUP BY ALL),
+steps AS (SELECT 1 AS step_no, '/api/goods' AS url_path, count(*) AS sessions FROM goods
+          UNION ALL SELECT 2, '/api/cart', count(*) FROM cart
+          UNION ALL SELECT 3, '/api/order', count(*) FROM ordered
+          UNION ALL SELECT 4, '/api/pay', count(*) FROM paid)
+SELECT step_no, url_path, sessions, sessions / nullif((SELECT count(*) FROM goods), 0) AS share FROM steps
+"""
+
 USER_URLS_SQL = f"""
 SELECT auth AS "user", request AS url FROM ({PARSED_LOG_SQL}) WHERE parse_ok AND auth = 'Mora'
 """

@@ -51,6 +51,7 @@ CASES = [
     (orders.orders_to_topic_incremental, orders.ORDER_MESSAGES_SQL),
     (orders.orders_mirror_upsert, orders.MIRRORED_ORDERS_SQL), (orders.table_to_topic_text, orders.MEMBER_LINES_SQL),
     (kpi.kpi_feed_roundtrip, kpi.BUY_RATE_SQL), (words.file_keywords, words.KEYWORDS_SQL), (games.game_schedule_current, games.CURRENT_GAMES_SQL), (access.access_sessions, access.SESSIONS_SQL),
+    (access.checkout_funnel, access.CHECKOUT_FUNNEL_SQL),
     (sensors.sensor_hot_periods, sensors.HOT_PERIODS_SQL), (sensors.sensor_latest_reading, sensors.LATEST_READINGS_SQL),
     (sensors.sensor_hourly_history, sensors.HOURLY_FIGURES_SQL),
     (sales.order_wide_table, sales.WIDE_ORDERS_SQL), (sales.daily_sales_report, sales.DAILY_SALES_SQL),
