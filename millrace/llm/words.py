@@ -18,6 +18,7 @@ _CUT = "\0 "
 _two_blanks = re.compile(r"\s\s").search
 _lone_space = re.compile(r"(?<=\S) (?=\S)")
 _memories: WeakValueDictionary[int, Memory] = WeakValueDictionary()
+_newer = 0  # parts that all memories took in since some were last forgotten
 
 
 def spaced_parts(text: str) -> list[str]:
@@ -33,7 +34,7 @@ def spaced_parts(text: str) -> list[str]:
 class Memory(dict):
     """``memory[part]`` is ``make(part)``, kept for the next time unless the part is very long.
 
-    When all memories together hold half of ``MOST_PARTS``, their parts become ``older``, and what
+    When all memories together took in half of ``MOST_PARTS``, their parts become ``older``, and what
     was older until then is forgotten. An older part that is met again is taken over, not made anew.
     """
 
@@ -43,14 +44,17 @@ class Memory(dict):
         _memories[id(self)] = self
 
     def __missing__(self, part):
+        global _newer
         made = self.older.pop(part, None)
         if made is None:
             made = self.make(part)
         if len(part) <= LONG_PART:
-            if 2 * sum(map(len, _memories.values())) >= MOST_PARTS:
+            if 2 * _newer >= MOST_PARTS:
                 for memory in list(_memories.values()):
                     memory.older = dict(memory)
                     memory.clear()
+                _newer = 0
+            _newer += 1
             self[part] = made
         return made
 

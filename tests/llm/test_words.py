@@ -3,14 +3,9 @@ from collections import Counter
 from millrace.llm import words
 
 
-def empty_memories():
-    for memory in list(words._memories.values()):
-        memory.clear()
-
-
 def test_memories_share_one_limit(monkeypatch):
-    empty_memories()
     monkeypatch.setattr(words, "MOST_PARTS", 10)
+    monkeypatch.setattr(words, "_newer", 0)
     lengths, capitals = words.Memory(len), words.Memory(str.upper)
     for n in range(50):
         word = "a" * (n % 7) + str(n)
@@ -19,8 +14,8 @@ def test_memories_share_one_limit(monkeypatch):
 
 
 def test_frequent_parts_are_made_once(monkeypatch):
-    empty_memories()
     monkeypatch.setattr(words, "MOST_PARTS", 20)
+    monkeypatch.setattr(words, "_newer", 0)
     made = Counter()
     memory = words.Memory(lambda part: made.update([part]) or len(part))
     for n in range(200):
