@@ -1,13 +1,14 @@
 import os
 import random
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from millrace.operators.running import keyed_running_total
 from millrace.operators.windows import count_window_sum
 from millrace.sources.tables import stream_folder
-from millrace.streaming.keyed_state import run_item_counts, run_running_totals
+from millrace.streaming.keyed_state import RunningTotals, run_item_counts, run_running_totals
 from millrace.streaming.state_tables import count_window_batches, hand_on, handed_on, read_all_versions, write_version
 
 TICKS = "tick_id long, source string, num int"
@@ -54,6 +55,25 @@ def test_running_totals_carry_across_batches_and_restart(spark, scratch):
     assert got == expected
 
 
+class KeptInMemory(dict):
+    """Stands in for a state map and its handle."""
+
+    getValue, updateValue = dict.get, dict.__setitem__
+
+    def getMapState(self, *_):
+        return self
+
+
+def test_one_call_keeps_the_totals_of_many_keys():
+    names, state = ["id", "_add", "_counts", "_key"], KeptInMemory()
+    totals = RunningTotals(names, ["id"], ["id"], "total")
+    totals.init(state)
+    [first] = totals.handleInputRows((0,), iter([pd.DataFrame([(2, 5, True, "a"), (1, 1, True, "b"), (3, 0, False, "c")])]), None)
+    [then] = totals.handleInputRows((0,), iter([pd.DataFrame([(5, 2, True, "b"), (4, 7, True, "a"), (6, 1, True, "b")])]), None)
+    assert first["total"].tolist() == [1, 5, pd.NA] and then["total"].tolist() == [12, 3, 4]
+    assert state == {("a",): (12, True), ("b",): (4, True), ("c",): (0, False)}
+
+
 def test_maps_of_counts_carry_across_batches_and_restart(spark, scratch):
     rows = [(i, source, str(num)) for i, source, num in ticks(200, 3)]
     landing, found = f"{scratch}/in", None
