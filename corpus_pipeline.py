@@ -49,8 +49,7 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids as packed unsigned 32-bit integers, and the SHA-256 of what they decode to."""
     ranks = jobs.tokenizer_file("byte_bpe_50k.tiktoken")
-    ids = docs.select("doc_id", byte_bpe.encoded(docs["text"], ranks).alias("ids"))
-    return ids.withColumn("decoded_sha256", F.sha2(byte_bpe.decoded(ids["ids"], ranks), 256))
+    return docs.select("doc_id", byte_bpe.encoded_and_decoded(docs["text"], ranks).alias("made")).select("doc_id", "made.*")
 
 
 STAGES = [

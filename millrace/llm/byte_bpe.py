@@ -17,9 +17,9 @@ from struct import pack
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import BinaryType
 
 from millrace.llm.columns import free_names
 from millrace.llm.words import TokenMemory, spaced_parts
@@ -135,23 +135,21 @@ def load(path: str) -> ByteBPE:
     return ByteBPE(path)
 
 
-def encoded(text: Column, ranks: str) -> Column:
-    """The token ids of a text column (null: empty) as packed unsigned 32-bit integers.
+def encoded_and_decoded(text: Column, ranks: str) -> Column:
+    """A struct of a text column's token ids (null: none) and the SHA-256 of what they decode to.
 
-    ``ranks`` is the path of the rank file, present on every executor.
+    ``ids`` are packed unsigned 32-bit integers. Both fields come from one function, as Spark would encode
+    every text once more for a second one, and decoded texts never leave it. ``ranks`` is the path of the
+    rank file, present on every executor.
     """
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.fillna("").map(load(ranks).encode)
-
-    return F.pandas_udf(encode, BinaryType())(text)
-
-
-def decoded(ids: Column, ranks: str) -> Column:
-    """The bytes that packed token ids stand for (null: none)."""
-    def decode(packed: pd.Series) -> pd.Series:
-        return packed.map(lambda ids: load(ranks).decode(ids or b""))
+    def encode(texts: pa.Array) -> pa.Array:
+        bpe, packed, digests = load(ranks), [], []
+        for text in texts:
+            packed.append(bpe.encode(text.as_py() or ""))
+            digests.append(hashlib.sha256(bpe.decode(packed[-1])).hexdigest())
+        return pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(digests, pa.string())], ["ids", "decoded_sha256"])
 
-    return F.pandas_udf(decode, BinaryType())(ids)
+    return F.arrow_udf(encode, "ids binary, decoded_sha256 string")(text)
 
 
 def token_digests(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
