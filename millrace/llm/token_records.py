@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from struct import pack
 
@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from millrace.llm.files import create, open_random
-from millrace.llm.words import TokenMemory, spaced_parts
+from millrace.llm.words import TokenMemory, encode_texts
 
 MAGIC = {2: b"TOKREC02", 4: b"TOKREC04"}
 FRAME = 16
@@ -55,15 +55,26 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.known = TokenMemory(lambda part: self._pack(self.tokenizer.encode(part, add_special_tokens=False).ids))
+        tokenizer = Tokenizer.from_file(path)
+        self.width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+        split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        letters_stay = tokenizer.normalizer is None and not any(t.content.strip().isalpha() for t in tokenizer.get_added_tokens_decoder().values())
+
+        def encode(part: str) -> bytes:
+            if letters_stay and part.removeprefix(" ").isalpha():  # no normalizing and no added tokens: the last two steps are all
+                pieces = [part.replace(" ", "\u0120")] if part.isascii() else [piece for piece, _ in split(part)]
+                return self._pack([token.id for piece in pieces for token in merge(piece)])
+            return self._pack(tokenizer.encode(part, add_special_tokens=False).ids)
+
+        self.known = TokenMemory(encode)
 
     def _pack(self, ids: list[int]) -> bytes:
         return pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
-    def encode(self, text: str, end: int) -> bytes:
-        return b"".join(map(self.known.__getitem__, spaced_parts(text))) + self._pack([end])
+    def encode(self, texts: Iterable[str | None], end: int) -> Iterator[bytes]:
+        """The packed ids of each text (None: empty), with the id ``end`` behind them."""
+        last = self._pack([end])
+        return (ids + last for ids in encode_texts((text or "" for text in texts), self.known))
 
 
 @lru_cache(maxsize=2)
@@ -91,8 +102,8 @@ def write_records(docs: DataFrame, tokenizer: str, folder: str, end: int = 2, id
             out.write(MAGIC[encoder.width])
             for batch in batches:
                 rows = []
-                for key, text in zip(batch[id], batch["_text"]):
-                    record = frame(encoder.encode(text or "", end))
+                for key, ids in zip(batch[id], encoder.encode(batch["_text"], end)):
+                    record = frame(ids)
                     out.write(record)
                     rows.append((key, part, uri, offset, len(record)))
                     offset += len(record)

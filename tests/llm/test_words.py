@@ -27,3 +27,17 @@ def test_long_parts_are_not_kept():
     lengths = words.Memory(len)
     assert lengths["a" * (words.LONG_PART + 1)] == words.LONG_PART + 1
     assert not lengths
+
+
+def test_lines_after_a_space_are_put_together_from_words():
+    made = []
+    memory = words.TokenMemory(lambda part: made.append(part) or part.encode())
+    assert memory[" is.\nThen"] == b" is.\nThen" and memory["\n"] == b"\n"
+    assert sorted(made) == ["\n", " is", ".", "Then"]
+
+
+def test_texts_share_the_look_up_of_their_words(monkeypatch):
+    monkeypatch.setattr(words, "CHARS_AT_ONCE", 20)
+    texts = ["a b b", "", " b  b ", "b\0 a", "a b"] * 5
+    assert list(words.encode_texts(texts, words.TokenMemory(str.encode))) == [text.encode() for text in texts]
+    assert list(words.encode_texts([], words.TokenMemory(str.encode))) == []
