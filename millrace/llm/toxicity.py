@@ -132,6 +132,16 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(max(w[1], 1e-6))
 
 
+def labelled_units(batches: Iterator[pd.DataFrame], texts_at_once: int = 100) -> Iterator[pd.DataFrame]:
+    """A row for each different unit of each text, a few texts at a time, as a whole batch may have millions."""
+    for batch in batches:
+        for at in range(0, len(batch), texts_at_once):
+            some = batch.iloc[at:at + texts_at_once]
+            made = [(unit, label) for text, label in zip(some["text"], some["label"])
+                    for unit in {u for token in set((text or "").lower().split()) for u in units(token)}]
+            yield pd.DataFrame(made, columns=["unit", "label"])
+
+
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_rows: int = 20_000, least_documents: int = 2,
         id: str | None = None) -> Toxicity:
     """Fit on labelled texts (label 0 or 1; rows with another or no label are left out, and so are null and blank texts).
@@ -151,13 +161,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_ro
     if not 0 < toxic < total:
         return Toxicity({}, model.rate, curve=(math.log(model.rate / (1 - model.rate)), 0.0))
 
-    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            made = [(unit, label) for text, label in zip(batch["text"], batch["label"])
-                    for unit in {u for token in set((text or "").lower().split()) for u in units(token)}]
-            yield pd.DataFrame(made, columns=["unit", "label"])
-
-    counts = (rows.mapInPandas(found, "unit string, label int").groupBy("unit")
+    counts = (rows.mapInPandas(labelled_units, "unit string, label int").groupBy("unit")
               .agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
               .where((F.col("n") >= least_documents) & ((F.col("toxic") > 0) | (F.col("n") >= 5 * least_documents))))
     model = Toxicity({r[0]: (r[1], int(r[2])) for r in counts.collect()}, model.rate)

@@ -2,6 +2,7 @@ import itertools
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from millrace.llm import main_text, toxicity, warc
@@ -125,3 +126,11 @@ def test_the_training_sample_is_bounded_and_free_of_blank_texts(spark):
     for id in ("doc_id", None):
         model = toxicity.fit(known, sample_rows=1000, id=id)
         assert 850 < model.counts["tea"][0] < 1150 and 0.15 < model.rate < 0.25
+
+
+def test_units_are_handed_on_a_few_texts_at_a_time():
+    batch = pd.DataFrame({"text": [f"word{n}" for n in range(250)], "label": [n % 2 for n in range(250)]})
+    frames = list(toxicity.labelled_units(iter([batch])))
+    assert [frame["label"].sum() > 0 for frame in frames] == [True] * 3
+    made = {(unit, label) for frame in frames for unit, label in zip(frame["unit"], frame["label"])}
+    assert made == {(unit, n % 2) for n in range(250) for unit in toxicity.units(f"word{n}")}
