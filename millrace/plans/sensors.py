@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import exact_part, other_part, steady_sum
 from millrace.operators.dedupe import dedupe_records
+from millrace.operators.relational import compute_once
 from millrace.operators.successive import merge_successive
 from millrace.plans.topics import ALERT_THRESHOLD, DECODED_SENSOR_SQL, SENSOR_TOPIC, decode_sensor
 from millrace.session import job_folders
@@ -21,12 +22,16 @@ READING = ["partition", "offset", "broker_time", "sensor_id", "temperature", "cr
 
 
 def typed_readings(records: DataFrame) -> DataFrame:
-    """Readings that name their sensor, temperature and time; redelivered copies included."""
+    """Readings that name their sensor, temperature and time; redelivered copies included.
+
+    Whether a reading is complete is computed once from its decoded fields: a filter on the fields themselves
+    would decode every message twice.
+    """
     decoded = decode_sensor(records.where(F.col("topic") == F.lit(SENSOR_TOPIC)))
     filled = F.col("is_json_object")
     for name in ("sensor_id", "temperature", "create_time"):
         filled = filled & F.col(name).isNotNull()
-    return decoded.where(filled).select(*READING)
+    return compute_once(decoded, READING, {"_filled": filled}).where("_filled").select(*READING)
 
 
 def complete_readings(records: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import pytest
 
 from millrace.plans import access, kpi, ticks, topics, visits, words
+from millrace.plans.sensors import typed_readings
 from millrace.plans.topics import decode_kpi
 from millrace.sinks.topics import Topic
 
@@ -40,6 +41,18 @@ def test_filters_and_projections_reach_the_scan(spark, small):
     assert "EqualTo(topic,sensor-readings)" in plan and "value" not in plan.split("ReadSchema:")[1].split(">")[0]
 
 
+def test_readings_are_decoded_once_and_incomplete_ones_left_out(spark):
+    """Made-up messages; a redelivered copy stays."""
+    full = '{"sensorId": "a", "temperature": "31", "create_time": "2024-01-05 10:00:00"}'
+    texts = [full, full, full.replace('"a"', "null"), full.replace('"31"', '"warm"'), full.replace("10:00", "25:00"), f"[{full}]", "{}", "{cut", "", None]
+    data = [("sensor-readings", 0, max(i, 1), dt.datetime(2024, 1, 5), None, text) for i, text in enumerate(texts)]
+    data.append(("test-topic", 0, 99, dt.datetime(2024, 1, 5), None, full))
+    found = typed_readings(spark.createDataFrame(data, "topic string, partition int, offset long, timestamp timestamp, key string, value string"))
+    assert [(r.offset, r.sensor_id, r.temperature) for r in found.collect()] == [(1, "a", 31.0)] * 2
+    filters = [node for node in physical(found).splitlines() if "Filter " in node]
+    assert filters and not any("variant" in node for node in filters)
+
+
 def test_kpi_needs_no_join(spark, small):
     plan = physical(kpi.member_buy_rate(spark, small))
     assert "Join" not in plan and "CartesianProduct" not in plan
