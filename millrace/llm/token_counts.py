@@ -21,6 +21,7 @@ from millrace.llm.columns import free_names
 from millrace.llm.words import Memory
 
 SPACE = "▁"
+NO_PIECE = float("-inf")  # below the score of every piece
 _parts = re.compile(" +[^ ]*").findall
 
 
@@ -47,10 +48,11 @@ class PrefixCounter:
         """BPE of a few characters."""
         run = list(text)
         while True:
-            pairs = [(-self.score[a + b], i) for i, (a, b) in enumerate(zip(run, run[1:])) if a + b in self.score]
-            if not pairs:
+            scores = [self.score.get(a + b, NO_PIECE) for a, b in zip(run, run[1:])]
+            best = max(scores, default=NO_PIECE)
+            if best == NO_PIECE:
                 return run
-            i = min(pairs)[1]
+            i = scores.index(best)
             run[i:i + 2] = [run[i] + run[i + 1]]
 
     def _packed(self, part: str) -> bytes:
@@ -60,24 +62,33 @@ class PrefixCounter:
             pieces = [p for p in re.split("(\n)", part) if p]
         elif len(word) < len(part) and word[-1:].isalpha():
             pieces = [word, part[len(word):]]
+        if len(pieces) == 1:
+            return array("I", self.part_counts(part)[1:]).tobytes()
         counts = array("I")
         for piece in pieces:
             before = counts[-1] if counts else 0
-            own = self.part_counts(part)[1:] if len(pieces) == 1 else [1] if piece == "\n" else array("I", self.packed[piece])
+            own = [1] if piece == "\n" else array("I", self.packed[piece])
             counts.extend([before + n for n in own])
         return counts.tobytes()
 
     def part_counts(self, part: str) -> list[int]:
-        """Token counts of the prefixes of one part, from the empty one on."""
+        """Token counts of the prefixes of one part, from the empty one on.
+
+        Only one token fits at the end of a prefix. Most often it is the last token of the prefix before with
+        one more character, so this is tried first, then all tokens from the shortest on.
+        """
         n, score, stable = len(part), self.score, self.stable
         counts, last = [0] * (n + 1), [""] * (n + 1)
         for end in range(1, n + 1):
-            for start in range(end - 1, max(0, end - self.longest) - 1, -1):  # only one token fits; most are short
-                token = part[start:end]
-                if (token in score or start == end - 1) and stable[last[start], token]:
-                    counts[end] = counts[start] + (1 if token in score else len(token.encode()))
-                    last[end] = token
-                    break
+            start = end - 1 - len(last[end - 1])
+            token = part[start:end]
+            if token not in score or not stable[last[start], token]:
+                for start in range(end - 1, max(0, end - self.longest) - 1, -1):
+                    token = part[start:end]
+                    if (token in score or start == end - 1) and stable[last[start], token]:
+                        break
+            counts[end] = counts[start] + (1 if token in score else len(token.encode()))
+            last[end] = token
         return counts
 
     def prefix_counts(self, text: str) -> np.ndarray:
