sensor_hot_periods: read JSON type names without a regex

Symptom: two thirds of the job's CPU time go into decoding sensor messages, before any period is formed.
Evidence: the decoding stage took 22 of about 31 task seconds. Each field's JSON type was cut out of its schema text by a regex; decoding 430,000 messages took 3.4 s at best with the regex and 2.7 s without it, in six runs each.
Fix: json_kind takes what stands before the first bracket of the schema text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 952 -> 590 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 63 -> 35 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4866 -> 2329 s, shuffle 7.48 -> 7.48 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 126 -> 48 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 988 -> 560 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 65 -> 26 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -84,8 +84,11 @@ def marked_object(parsed: Column | str, mark: Column | str) -> Column:
 
 
 def json_kind(v: Column | str) -> Column:
-    """The JSON type name of a VARIANT: OBJECT, ARRAY, STRING, BIGINT, DECIMAL, DOUBLE, BOOLEAN or VOID."""
-    return F.regexp_extract(F.schema_of_variant(_c(v)), r"^([A-Z]+)", 1)
+    """The JSON type name of a VARIANT: OBJECT, ARRAY, STRING, BIGINT, DECIMAL, DOUBLE, BOOLEAN or VOID.
+
+    It is what stands before the first bracket of the schema; a regex would take longer than reading the field.
+    """
+    return F.substring_index(F.substring_index(F.schema_of_variant(_c(v)), "<", 1), "(", 1)
 
 
 def is_object(v: Column | str) -> Column:

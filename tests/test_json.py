@@ -30,6 +30,14 @@ def test_number_field_rejects_non_numbers(spark):
     assert df.select(F.lit(1)).count() == 4
 
 
+def test_kinds_are_read_from_the_schema_without_a_regex(spark):
+    kinds = {'{"a(b<": 1.5}': "OBJECT", "{}": "OBJECT", "[1.5]": "ARRAY", "[]": "ARRAY", '[{"a": 1}, "x"]': "ARRAY", '"OBJECT<"': "STRING", "7": "BIGINT",
+             "1" * 25: "DECIMAL", "30.5": "DECIMAL", "1e300": "DOUBLE", "true": "BOOLEAN", "null": "VOID", "{cut": None, "": None, None: None}
+    df = spark.createDataFrame([(v,) for v in kinds], "value string").select("value", json_kind(parse_json("value")).alias("k"))
+    assert {r["value"]: r["k"] for r in df.collect()} == kinds
+    assert "regexp" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_trailing_content_is_not_valid_json(spark):
     valid = ['{"a":1}', ' {"a":1}\n', '[1, 2]', '"s"', "null", "3.5", '{"a":[1,{"b":null}]}']
     invalid = ['{"a":1}x', '{"a":1} x', '{"a":1}}', '{"a":1}]', '[1]]', '[1] [2]', '{"a":1},{"b":2}',
